@@ -11,9 +11,16 @@ stage-and-swap writes, and return what they wrote, as read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketlens.plans import reports
-from marketlens.sources.tables import load_tables
+from marketlens.model import TABLES
+from marketlens.plans import audit, cleaning, estimates, insights, keys, locations, reports, views
+from marketlens.session import new_run_dir
+from marketlens.sources import sinks
+from marketlens.sources.store import TableStore
+from marketlens.sources.tables import load_tables, table_counts
+from marketlens.streaming import jobs as streams
+from marketlens.streaming.sources import read_table_stream
 
 
 def _tables(spark: SparkSession, location: str, *names: str):
@@ -55,3 +62,364 @@ def top_customers_by_payment(spark: SparkSession, location: str) -> DataFrame:
 
 def avg_delivery_days_by_state(spark: SparkSession, location: str) -> DataFrame:
     return reports.avg_delivery_days_by_state(_tables(spark, location, "shop_order", "shop_customer"))
+
+
+# -- helpers for jobs that write ---------------------------------------------------
+
+def new_store(spark: SparkSession, label: str) -> TableStore:
+    """A new, empty table store under the session's shared folder."""
+    return TableStore(spark, new_run_dir(spark, label))
+
+
+def cleaned_store(spark: SparkSession, location: str, label: str) -> TableStore:
+    """A new store holding the cleaned tables of ``location``."""
+    store = new_store(spark, label)
+    cleaning.clean_tables(load_tables(spark, location), store)
+    return store
+
+
+def cleaned_tables(spark: SparkSession, location: str, *names: str):
+    """The cleaned tables as lazy plans (nothing written)."""
+    raw = load_tables(spark, location, names or TABLES)
+    return {n: cleaning.cleaned(raw, n) for n in raw}
+
+
+# -- loading and cleaning --------------------------------------------------------
+
+def load_raw_tables(spark: SparkSession, location: str) -> DataFrame:
+    """Row and column counts of the eight tables, read under their declared schemas."""
+    return table_counts(spark, load_tables(spark, location))
+
+
+def _dedupe(spark: SparkSession, location: str, name: str) -> DataFrame:
+    store = new_store(spark, f"dedupe-{name}")
+    return cleaning.dedupe_table(load_tables(spark, location, [name]), store, name)
+
+
+def dedupe_customers(spark: SparkSession, location: str) -> DataFrame:
+    return _dedupe(spark, location, "shop_customer")
+
+
+def dedupe_orders(spark: SparkSession, location: str) -> DataFrame:
+    return _dedupe(spark, location, "shop_order")
+
+
+def dedupe_order_items(spark: SparkSession, location: str) -> DataFrame:
+    return _dedupe(spark, location, "order_item")
+
+
+def dedupe_payments(spark: SparkSession, location: str) -> DataFrame:
+    return _dedupe(spark, location, "order_payment")
+
+
+def dedupe_reviews(spark: SparkSession, location: str) -> DataFrame:
+    return _dedupe(spark, location, "order_review")
+
+
+def dedupe_products(spark: SparkSession, location: str) -> DataFrame:
+    return _dedupe(spark, location, "product")
+
+
+def dedupe_sellers(spark: SparkSession, location: str) -> DataFrame:
+    return _dedupe(spark, location, "seller")
+
+
+def dedupe_geo_locations(spark: SparkSession, location: str) -> DataFrame:
+    return _dedupe(spark, location, "geo_location")
+
+
+def duplicate_review_ids(spark: SparkSession, location: str) -> DataFrame:
+    return cleaning.duplicate_review_ids(_tables(spark, location, "order_review"))
+
+
+def drop_conflicting_review_ids(spark: SparkSession, location: str) -> DataFrame:
+    store = new_store(spark, "reviews")
+    return store.write("order_review",
+                       cleaning.drop_conflicting_review_ids(_tables(spark, location, "order_review")))
+
+
+def duplicate_item_keys(spark: SparkSession, location: str) -> DataFrame:
+    return cleaning.duplicate_item_keys(_tables(spark, location, "order_item"))
+
+
+def duplicate_payment_keys(spark: SparkSession, location: str) -> DataFrame:
+    return cleaning.duplicate_payment_keys(_tables(spark, location, "order_payment"))
+
+
+def clean_tables(spark: SparkSession, location: str) -> DataFrame:
+    """Clean all eight tables into a new store; rows before and after per table."""
+    return cleaning.clean_tables(load_tables(spark, location), new_store(spark, "clean"))
+
+
+def prepare_database(spark: SparkSession, location: str) -> DataFrame:
+    return keys.prepare_database(load_tables(spark, location), new_store(spark, "prepare"))
+
+
+# -- keys ---------------------------------------------------------------------------
+
+def validate_constraints(spark: SparkSession, location: str) -> DataFrame:
+    return keys.validate_constraints(load_tables(spark, location))
+
+
+def primary_key_violations(spark: SparkSession, location: str) -> DataFrame:
+    return keys.primary_key_violations(cleaned_tables(spark, location))
+
+
+def foreign_key_orphans(spark: SparkSession, location: str) -> DataFrame:
+    return keys.foreign_key_orphans(cleaned_tables(spark, location))
+
+
+def add_geolocation_ids(spark: SparkSession, location: str) -> DataFrame:
+    store = new_store(spark, "geo-ids")
+    store.write("geo_location", keys.add_geolocation_ids(_tables(spark, location, "geo_location")))
+    return store.spark.read.parquet(store.path("geo_location"))
+
+
+def delete_customers_cascade(spark: SparkSession, location: str) -> DataFrame:
+    """Erase the person owning the most accounts (ties: smallest id), with cascade."""
+    store = cleaned_store(spark, location, "erase-person")
+    c = store.read("shop_customer")
+    doomed = c.join(keys.most_accounts_person(c), "customer_unique_id", "left_semi").select("customer_id")
+    return keys.delete_with_cascade(store, "shop_customer", doomed, report=("order_payment",))
+
+
+def delete_orders_cascade(spark: SparkSession, location: str) -> DataFrame:
+    """Delete orders with status exactly 'canceled', with their items and reviews."""
+    store = cleaned_store(spark, location, "delete-canceled")
+    return keys.delete_with_cascade(store, "shop_order", F.col("order_status") == "canceled",
+                                    report=("order_payment",))
+
+
+def product_delete_blockers(spark: SparkSession, location: str) -> DataFrame:
+    """Item lines that forbid deleting the products without a category."""
+    store = cleaned_store(spark, location, "delete-products")
+    return keys.delete_restricted(store, "product", F.col("product_category_name").isNull(),
+                                  "order_item", "product_id").select("order_id", "order_item_id", "product_id")
+
+
+def seller_delete_blockers(spark: SparkSession, location: str) -> DataFrame:
+    """Item lines that forbid deleting sellers without a known location."""
+    store = cleaned_store(spark, location, "delete-sellers")
+    prefixes = store.read("geo_location").select(
+        F.col("geolocation_zip_code_prefix").alias("seller_zip_code_prefix")).distinct()
+    located = store.read("seller").join(prefixes, "seller_zip_code_prefix", "left_semi").select("seller_id")
+    unlocated = store.read("seller").join(located, "seller_id", "left_anti").select("seller_id")
+    return (keys.delete_restricted(store, "seller", unlocated, "order_item", "seller_id")
+            .select("order_id", "order_item_id", "seller_id"))
+
+
+# Bounds of the region the shop delivers to; points outside are bad data.
+LAT_RANGE = (-40.0, 5.0)
+LNG_RANGE = (-75.0, -30.0)
+
+
+def delete_locations_set_null(spark: SparkSession, location: str) -> DataFrame:
+    """Delete location points outside the delivery region; clear prefixes that used them."""
+    store = cleaned_store(spark, location, "delete-locations")
+    lat, lng = F.col("geolocation_lat"), F.col("geolocation_lng")
+    outside = ~lat.between(*LAT_RANGE) | ~lng.between(*LNG_RANGE)
+    return keys.set_null_cascade(store, "geo_location", outside)
+
+
+def rekey_orders(spark: SparkSession, location: str) -> DataFrame:
+    """Upper-case the ids of orders purchased before 2017 and carry them to children."""
+    store = cleaned_store(spark, location, "rekey-orders")
+    old = store.read("shop_order").where(F.col("order_purchase_timestamp") < F.lit("2017-01-01").cast("timestamp_ntz"))
+    return keys.rekey(store, "shop_order", "order_id", keys.upper_case_mapping(old, "order_id"),
+                      report=("order_payment",))
+
+
+def rekey_customers(spark: SparkSession, location: str) -> DataFrame:
+    """Upper-case the account ids of the person owning the most accounts."""
+    store = cleaned_store(spark, location, "rekey-customers")
+    c = store.read("shop_customer")
+    mine = c.join(keys.most_accounts_person(c), "customer_unique_id", "left_semi")
+    return keys.rekey(store, "shop_customer", "customer_id", keys.upper_case_mapping(mine, "customer_id"))
+
+
+def rekey_products(spark: SparkSession, location: str) -> DataFrame:
+    """Upper-case the ids of products without a category."""
+    store = cleaned_store(spark, location, "rekey-products")
+    p = store.read("product").where(F.col("product_category_name").isNull())
+    return keys.rekey(store, "product", "product_id", keys.upper_case_mapping(p, "product_id"))
+
+
+def rekey_sellers(spark: SparkSession, location: str) -> DataFrame:
+    """Upper-case the id of the seller with the most item lines."""
+    store = cleaned_store(spark, location, "rekey-sellers")
+    top = keys.busiest_seller(store.read("order_item"))
+    return keys.rekey(store, "seller", "seller_id", keys.upper_case_mapping(top, "seller_id"))
+
+
+def rekey_zip_prefixes(spark: SparkSession, location: str) -> DataFrame:
+    """Prefix zip codes that start with '0' with 'X', in locations, sellers and customers."""
+    store = cleaned_store(spark, location, "rekey-zips")
+    z = F.col("geolocation_zip_code_prefix")
+    mapping = (store.read("geo_location").where(z.startswith("0")).select(z.alias("old")).distinct()
+               .select("old", F.concat(F.lit("X"), "old").alias("new")))
+    return keys.rekey(store, "geo_location", "geolocation_zip_code_prefix", mapping, unique=False)
+
+
+# -- locations ------------------------------------------------------------------------
+
+def zip_centroids(spark: SparkSession, location: str) -> DataFrame:
+    return locations.zip_centroids(_tables(spark, location, "geo_location"))
+
+
+def sellers_within_radius(spark: SparkSession, location: str) -> DataFrame:
+    return locations.sellers_within_radius(_tables(spark, location, "seller", "geo_location"))
+
+
+def sellers_within_radius_of_zip(spark: SparkSession, location: str) -> DataFrame:
+    return locations.sellers_within_radius_of_zip(_tables(spark, location, "seller", "geo_location"))
+
+
+_SHIPPING = ("order_item", "shop_order", "shop_customer", "seller", "geo_location")
+
+
+def item_shipping_distance(spark: SparkSession, location: str) -> DataFrame:
+    return locations.item_shipping_distance(_tables(spark, location, *_SHIPPING))
+
+
+def avg_shipping_distance_by_state(spark: SparkSession, location: str) -> DataFrame:
+    return locations.avg_shipping_distance_by_state(_tables(spark, location, *_SHIPPING))
+
+
+# -- order health -----------------------------------------------------------------------
+
+def seller_scorecard(spark: SparkSession, location: str) -> DataFrame:
+    return insights.seller_scorecard(_tables(spark, location, "seller", "order_item", "order_review"))
+
+
+def late_orders_by_state(spark: SparkSession, location: str) -> DataFrame:
+    return insights.late_orders_by_state(_tables(spark, location, "shop_order", "shop_customer"))
+
+
+def order_payment_reconciliation(spark: SparkSession, location: str) -> DataFrame:
+    return insights.order_payment_reconciliation(
+        _tables(spark, location, "shop_order", "order_item", "order_payment"))
+
+
+def person_rollup(spark: SparkSession, location: str) -> DataFrame:
+    return insights.person_rollup(
+        _tables(spark, location, "shop_customer", "shop_order", "order_item", "order_payment"))
+
+
+def orders_missing_children(spark: SparkSession, location: str) -> DataFrame:
+    return insights.orders_missing_children(
+        _tables(spark, location, "shop_order", "order_item", "order_payment", "order_review"))
+
+
+def delivery_time_anomalies(spark: SparkSession, location: str) -> DataFrame:
+    return insights.delivery_time_anomalies(_tables(spark, location, "shop_order"))
+
+
+# -- publishing ----------------------------------------------------------------------------
+
+def publish_bi_extract(spark: SparkSession, location: str) -> DataFrame:
+    """Publish the six BI tables, cleaned, to a new extract folder; returns the manifest."""
+    target = new_run_dir(spark, "bi-extract")
+    return sinks.publish_bi_extract(cleaned_tables(spark, location), target)
+
+
+def write_clustered_tables(spark: SparkSession, location: str) -> DataFrame:
+    target = new_run_dir(spark, "clustered")
+    return sinks.write_clustered_tables(cleaned_tables(spark, location), target)
+
+
+def write_orders_by_purchase_month(spark: SparkSession, location: str) -> DataFrame:
+    target = new_run_dir(spark, "orders-by-month")
+    orders = cleaned_tables(spark, location, "shop_order")["shop_order"]
+    return sinks.write_orders_by_month(orders, f"{target}/shop_order.parquet")
+
+
+def register_report_views(spark: SparkSession, location: str) -> DataFrame:
+    """Register the two seller views and query them with plain SQL."""
+    views.register_report_views(_tables(spark, location, "order_item", "order_review"))
+    return views.sellers_from_views(spark)
+
+
+def run_report(spark: SparkSession, location: str, name: str = "orders_in_period",
+               start: str = "2017-01-01", end: str = "2018-12-31") -> DataFrame:
+    """Run a report by name, as a stored-procedure call does."""
+    t = load_tables(spark, location, ("shop_order", "shop_customer", "order_item", "order_payment",
+                                      "order_review"))
+    if name in views.PERIOD_REPORTS:
+        return views.run_report(t, name, start, end)
+    return views.run_report(t, name)
+
+
+# -- audit -------------------------------------------------------------------------------------
+
+def audit_order_inserts(spark: SparkSession, location: str) -> DataFrame:
+    """Audit records for every distinct order, as if each had just been inserted."""
+    orders = cleaned_tables(spark, location, "shop_order")["shop_order"]
+    return audit.audit_records(orders)
+
+
+def append_audit_log(spark: SparkSession, location: str) -> DataFrame:
+    """Append the audit records of all distinct orders to a new, empty log."""
+    log = audit.AuditLog(spark, f"{new_run_dir(spark, 'audit')}/audit_log.parquet")
+    log.append(audit_order_inserts(spark, location), batch_id=0)
+    return log.read()
+
+
+# -- streams ------------------------------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, label: str):
+    root = new_run_dir(spark, label)
+    return TableStore(spark, root), f"{root}/_checkpoint"
+
+
+def _stream(spark: SparkSession, location: str, name: str):
+    return read_table_stream(spark, location, name, file_pattern=f"{name}.parquet")
+
+
+def sales_by_seller_stream(spark: SparkSession, location: str) -> DataFrame:
+    store, checkpoint = _stream_dirs(spark, "sales-stream")
+    streams.sales_by_seller_stream(_stream(spark, location, "order_item"), store, checkpoint)
+    return store.read("sales_by_seller")
+
+
+def dedupe_orders_stream(spark: SparkSession, location: str) -> DataFrame:
+    store, checkpoint = _stream_dirs(spark, "orders-stream")
+    sink = store.path("shop_order")
+    streams.dedupe_stream(_stream(spark, location, "shop_order"), sink, checkpoint)
+    return spark.read.parquet(sink)
+
+
+def avg_delivery_days_by_state_stream(spark: SparkSession, location: str) -> DataFrame:
+    store, checkpoint = _stream_dirs(spark, "delivery-stream")
+    streams.avg_delivery_days_by_state_stream(_stream(spark, location, "shop_order"),
+                                              _tables(spark, location, "shop_customer")["shop_customer"],
+                                              store, checkpoint)
+    return store.read("avg_delivery_days_by_state")
+
+
+def review_conflicts_stream(spark: SparkSession, location: str) -> DataFrame:
+    store, checkpoint = _stream_dirs(spark, "review-stream")
+    streams.review_conflicts_stream(_stream(spark, location, "order_review"), store, checkpoint)
+    if not store.exists("review_conflicts"):
+        return cleaning.duplicate_review_ids(_tables(spark, location, "order_review")).limit(0)
+    return store.read("review_conflicts")
+
+
+def audit_order_inserts_stream(spark: SparkSession, location: str) -> DataFrame:
+    root = new_run_dir(spark, "audit-stream")
+    log = audit.AuditLog(spark, f"{root}/audit_log.parquet")
+    streams.audit_stream(_stream(spark, location, "shop_order"), log, f"{root}/_checkpoint")
+    return log.read()
+
+
+# -- estimates ------------------------------------------------------------------------------------
+
+def approx_top_products_in_period(spark: SparkSession, location: str) -> DataFrame:
+    return estimates.approx_top_products_in_period(_tables(spark, location, "order_item", "shop_order"))
+
+
+def approx_top_sellers_by_sales(spark: SparkSession, location: str) -> DataFrame:
+    return estimates.approx_top_sellers_by_sales(_tables(spark, location, "order_item"))
+
+
+def approx_people_in_period(spark: SparkSession, location: str) -> DataFrame:
+    return estimates.approx_people_in_period(_tables(spark, location, "shop_order", "shop_customer"))

@@ -68,6 +68,10 @@ class TableStore:
         except KeyError:
             return df
 
+    def read_staged(self, name: str) -> DataFrame:
+        """The staged copy of ``name``, before it is swapped in."""
+        return self.spark.read.parquet(self._staging(name))
+
     def tables(self, names) -> dict[str, DataFrame]:
         return {name: self.read(name) for name in names}
 
