@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.model import TABLES
+from marketlens.model import BI_TABLES, CLUSTER_COLUMNS, SCHEMAS, TABLES
 from marketlens.plans import audit, cleaning, estimates, insights, keys, locations, reports, views
+from marketlens.plans.cleaning import cleaned_sql, with_cleaned
 from marketlens.session import new_run_dir
 from marketlens.sources import sinks
 from marketlens.sources.store import TableStore
@@ -423,3 +424,150 @@ def approx_top_sellers_by_sales(spark: SparkSession, location: str) -> DataFrame
 
 def approx_people_in_period(spark: SparkSession, location: str) -> DataFrame:
     return estimates.approx_people_in_period(_tables(spark, location, "shop_order", "shop_customer"))
+
+
+# -- reference SQL (DuckDB) over the raw tables, for tests of the jobs above ---------
+
+
+LOAD_RAW_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS table_name, COUNT(*) AS row_count, CAST({len(SCHEMAS[n])} AS INTEGER) AS column_count "
+    f"FROM {n}" for n in TABLES)
+
+PUBLISH_BI_EXTRACT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS table_name, COUNT(*) AS row_count FROM ({cleaned_sql(n)})" for n in BI_TABLES)
+
+WRITE_CLUSTERED_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS table_name, '{c}' AS cluster_column, COUNT(*) AS row_count FROM ({cleaned_sql(n)})"
+    for n, c in CLUSTER_COLUMNS.items())
+
+WRITE_ORDERS_BY_PURCHASE_MONTH_SQL = """
+SELECT strftime(order_purchase_timestamp, '%Y-%m') AS purchase_month, COUNT(*) AS row_count
+FROM (SELECT DISTINCT * FROM shop_order) GROUP BY 1
+"""
+
+REGISTER_REPORT_VIEWS_SQL = f"""
+WITH s AS ({reports.SALES_BY_SELLER_SQL}), r AS ({reports.AVG_REVIEW_BY_SELLER_SQL})
+SELECT s.seller_id, s.total_sales, r.avg_review_score FROM s LEFT JOIN r ON s.seller_id = r.seller_id
+"""
+
+RUN_REPORT_SQL = reports.ORDERS_IN_PERIOD_SQL
+
+
+def _summary_sql(rows: list[tuple[str, str, str]]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{n}' AS table_name, CAST(({changed}) AS BIGINT) AS rows_changed, "
+        f"CAST(({after}) AS BIGINT) AS rows_after" for n, changed, after in rows)
+
+
+_ORDER_SIDE = ("shop_customer", "shop_order", "order_item", "order_review", "order_payment")
+
+DELETE_CUSTOMERS_CASCADE_SQL = with_cleaned(*_ORDER_SIDE) + """,
+person AS (SELECT customer_unique_id FROM c_shop_customer GROUP BY customer_unique_id
+           ORDER BY COUNT(DISTINCT customer_id) DESC, customer_unique_id LIMIT 1),
+gone_c AS (SELECT customer_id FROM c_shop_customer WHERE customer_unique_id IN (SELECT * FROM person)),
+gone_o AS (SELECT order_id FROM c_shop_order WHERE customer_id IN (SELECT customer_id FROM gone_c))
+""" + _summary_sql([
+    ("shop_customer", "SELECT COUNT(*) FROM c_shop_customer WHERE customer_id IN (SELECT * FROM gone_c)",
+     "SELECT COUNT(*) FROM c_shop_customer WHERE customer_id NOT IN (SELECT * FROM gone_c)"),
+    ("shop_order", "SELECT COUNT(*) FROM c_shop_order WHERE order_id IN (SELECT * FROM gone_o)",
+     "SELECT COUNT(*) FROM c_shop_order WHERE order_id NOT IN (SELECT * FROM gone_o)"),
+    ("order_item", "SELECT COUNT(*) FROM c_order_item WHERE order_id IN (SELECT * FROM gone_o)",
+     "SELECT COUNT(*) FROM c_order_item WHERE order_id NOT IN (SELECT * FROM gone_o)"),
+    ("order_review", "SELECT COUNT(*) FROM c_order_review WHERE order_id IN (SELECT * FROM gone_o)",
+     "SELECT COUNT(*) FROM c_order_review WHERE order_id NOT IN (SELECT * FROM gone_o)"),
+    ("order_payment", "SELECT 0", "SELECT COUNT(*) FROM c_order_payment")])
+
+DELETE_ORDERS_CASCADE_SQL = with_cleaned(*_ORDER_SIDE[1:]) + """,
+gone_o AS (SELECT order_id FROM c_shop_order WHERE order_status = 'canceled')
+""" + _summary_sql([
+    ("shop_order", "SELECT COUNT(*) FROM c_shop_order WHERE order_id IN (SELECT * FROM gone_o)",
+     "SELECT COUNT(*) FROM c_shop_order WHERE order_id NOT IN (SELECT * FROM gone_o)"),
+    ("order_item", "SELECT COUNT(*) FROM c_order_item WHERE order_id IN (SELECT * FROM gone_o)",
+     "SELECT COUNT(*) FROM c_order_item WHERE order_id NOT IN (SELECT * FROM gone_o)"),
+    ("order_review", "SELECT COUNT(*) FROM c_order_review WHERE order_id IN (SELECT * FROM gone_o)",
+     "SELECT COUNT(*) FROM c_order_review WHERE order_id NOT IN (SELECT * FROM gone_o)"),
+    ("order_payment", "SELECT 0", "SELECT COUNT(*) FROM c_order_payment")])
+
+PRODUCT_DELETE_BLOCKERS_SQL = """
+SELECT order_id, order_item_id, product_id FROM (SELECT DISTINCT * FROM order_item)
+WHERE product_id IN (SELECT product_id FROM (SELECT DISTINCT * FROM product) WHERE product_category_name IS NULL)
+"""
+
+SELLER_DELETE_BLOCKERS_SQL = """
+WITH s AS (SELECT DISTINCT * FROM seller),
+bad AS (SELECT seller_id FROM s WHERE seller_zip_code_prefix IS NULL OR NOT EXISTS
+        (SELECT 1 FROM geo_location g WHERE g.geolocation_zip_code_prefix = s.seller_zip_code_prefix))
+SELECT order_id, order_item_id, seller_id FROM (SELECT DISTINCT * FROM order_item)
+WHERE seller_id IN (SELECT seller_id FROM bad)
+"""
+
+DELETE_LOCATIONS_SET_NULL_SQL = with_cleaned("geo_location", "seller", "shop_customer") + """,
+bad AS (SELECT * FROM c_geo_location WHERE geolocation_lat NOT BETWEEN -40 AND 5
+        OR geolocation_lng NOT BETWEEN -75 AND -30),
+zips AS (SELECT DISTINCT geolocation_zip_code_prefix AS z FROM bad)
+""" + _summary_sql([
+    ("geo_location", "SELECT COUNT(*) FROM bad", "SELECT (SELECT COUNT(*) FROM c_geo_location) - (SELECT COUNT(*) FROM bad)"),
+    ("seller", "SELECT COUNT(*) FROM c_seller WHERE seller_zip_code_prefix IN (SELECT z FROM zips)",
+     "SELECT COUNT(*) FROM c_seller"),
+    ("shop_customer", "SELECT COUNT(*) FROM c_shop_customer WHERE customer_zip_code_prefix IN (SELECT z FROM zips)",
+     "SELECT COUNT(*) FROM c_shop_customer")])
+
+REKEY_ORDERS_SQL = with_cleaned(*_ORDER_SIDE[1:]) + """,
+m AS (SELECT DISTINCT order_id AS old FROM c_shop_order
+      WHERE order_purchase_timestamp < TIMESTAMP '2017-01-01 00:00:00' AND upper(order_id) <> order_id)
+""" + _summary_sql([
+    ("shop_order", "SELECT COUNT(*) FROM c_shop_order WHERE order_id IN (SELECT old FROM m)",
+     "SELECT COUNT(*) FROM c_shop_order"),
+    ("order_item", "SELECT COUNT(*) FROM c_order_item WHERE order_id IN (SELECT old FROM m)",
+     "SELECT COUNT(*) FROM c_order_item"),
+    ("order_review", "SELECT COUNT(*) FROM c_order_review WHERE order_id IN (SELECT old FROM m)",
+     "SELECT COUNT(*) FROM c_order_review"),
+    ("order_payment", "SELECT 0", "SELECT COUNT(*) FROM c_order_payment")])
+
+REKEY_CUSTOMERS_SQL = with_cleaned("shop_customer", "shop_order") + """,
+person AS (SELECT customer_unique_id FROM c_shop_customer GROUP BY customer_unique_id
+           ORDER BY COUNT(DISTINCT customer_id) DESC, customer_unique_id LIMIT 1),
+m AS (SELECT DISTINCT customer_id AS old FROM c_shop_customer
+      WHERE customer_unique_id IN (SELECT * FROM person) AND upper(customer_id) <> customer_id)
+""" + _summary_sql([
+    ("shop_customer", "SELECT COUNT(*) FROM c_shop_customer WHERE customer_id IN (SELECT old FROM m)",
+     "SELECT COUNT(*) FROM c_shop_customer"),
+    ("shop_order", "SELECT COUNT(*) FROM c_shop_order WHERE customer_id IN (SELECT old FROM m)",
+     "SELECT COUNT(*) FROM c_shop_order")])
+
+REKEY_PRODUCTS_SQL = with_cleaned("product", "order_item") + """,
+m AS (SELECT DISTINCT product_id AS old FROM c_product
+      WHERE product_category_name IS NULL AND upper(product_id) <> product_id)
+""" + _summary_sql([
+    ("product", "SELECT COUNT(*) FROM c_product WHERE product_id IN (SELECT old FROM m)",
+     "SELECT COUNT(*) FROM c_product"),
+    ("order_item", "SELECT COUNT(*) FROM c_order_item WHERE product_id IN (SELECT old FROM m)",
+     "SELECT COUNT(*) FROM c_order_item")])
+
+REKEY_SELLERS_SQL = with_cleaned("seller", "order_item") + """,
+top AS (SELECT seller_id FROM c_order_item GROUP BY seller_id ORDER BY COUNT(*) DESC, seller_id LIMIT 1),
+m AS (SELECT seller_id AS old FROM top WHERE upper(seller_id) <> seller_id)
+""" + _summary_sql([
+    ("seller", "SELECT COUNT(*) FROM c_seller WHERE seller_id IN (SELECT old FROM m)",
+     "SELECT COUNT(*) FROM c_seller"),
+    ("order_item", "SELECT COUNT(*) FROM c_order_item WHERE seller_id IN (SELECT old FROM m)",
+     "SELECT COUNT(*) FROM c_order_item")])
+
+REKEY_ZIP_PREFIXES_SQL = with_cleaned("geo_location", "seller", "shop_customer") + """,
+m AS (SELECT DISTINCT geolocation_zip_code_prefix AS old FROM c_geo_location
+      WHERE starts_with(geolocation_zip_code_prefix, '0'))
+""" + _summary_sql([
+    ("geo_location", "SELECT COUNT(*) FROM c_geo_location WHERE geolocation_zip_code_prefix IN (SELECT old FROM m)",
+     "SELECT COUNT(*) FROM c_geo_location"),
+    ("seller", "SELECT COUNT(*) FROM c_seller WHERE seller_zip_code_prefix IN (SELECT old FROM m)",
+     "SELECT COUNT(*) FROM c_seller"),
+    ("shop_customer", "SELECT COUNT(*) FROM c_shop_customer WHERE customer_zip_code_prefix IN (SELECT old FROM m)",
+     "SELECT COUNT(*) FROM c_shop_customer")])
+
+DEDUPE_ORDERS_STREAM_SQL = "SELECT DISTINCT * FROM shop_order"
+
+APPROX_TOP_SELLERS_BY_SALES_SQL = """
+SELECT seller_id, CAST(SUM(price) AS DECIMAL(22,2)) AS total_sales_est
+FROM (SELECT DISTINCT * FROM order_item) GROUP BY seller_id
+ORDER BY total_sales_est DESC, seller_id LIMIT 10
+"""

@@ -89,3 +89,56 @@ def clean_tables(t: Tables, store: TableStore, names=TABLES) -> DataFrame:
     rows_out = count_rows(store.tables(names))
     return summary(store.spark, [(n, rows_in[n], rows_out[n]) for n in names],
                    "table_name string, rows_in bigint, rows_out bigint")
+
+
+# -- reference SQL (DuckDB) over the raw tables, for tests --------------------
+
+CLEANED_REVIEWS_SQL = """SELECT * FROM (SELECT DISTINCT * FROM order_review) r0
+WHERE review_id IS NULL OR review_id IN (
+  SELECT review_id FROM (SELECT DISTINCT * FROM order_review) GROUP BY review_id HAVING COUNT(*) = 1)"""
+
+
+def cleaned_sql(name: str) -> str:
+    """SQL for the cleaned form of one raw table."""
+    return CLEANED_REVIEWS_SQL if name == "order_review" else f"SELECT DISTINCT * FROM {name}"
+
+
+def with_cleaned(*names: str) -> str:
+    """A WITH clause defining ``c_<name>`` as each cleaned table."""
+    return "WITH " + ",\n".join(f"c_{n} AS ({cleaned_sql(n)})" for n in names)
+
+
+DEDUPE_CUSTOMERS_SQL = "SELECT DISTINCT * FROM shop_customer"
+DEDUPE_ORDERS_SQL = "SELECT DISTINCT * FROM shop_order"
+DEDUPE_ORDER_ITEMS_SQL = "SELECT DISTINCT * FROM order_item"
+DEDUPE_PAYMENTS_SQL = "SELECT DISTINCT * FROM order_payment"
+DEDUPE_REVIEWS_SQL = "SELECT DISTINCT * FROM order_review"
+DEDUPE_PRODUCTS_SQL = "SELECT DISTINCT * FROM product"
+DEDUPE_SELLERS_SQL = "SELECT DISTINCT * FROM seller"
+DEDUPE_GEO_LOCATIONS_SQL = "SELECT DISTINCT * FROM geo_location"
+
+DUPLICATE_REVIEW_IDS_SQL = """
+SELECT review_id, COUNT(*) AS row_count
+FROM (SELECT DISTINCT * FROM order_review)
+WHERE review_id IS NOT NULL
+GROUP BY review_id HAVING COUNT(*) > 1
+"""
+
+DROP_CONFLICTING_REVIEW_IDS_SQL = CLEANED_REVIEWS_SQL
+
+
+def _key_repeats_sql(table: str, k1: str, k2: str) -> str:
+    return f"""
+WITH k AS (SELECT {k1}, {k2}, COUNT(*) AS row_count FROM {table} GROUP BY {k1}, {k2} HAVING COUNT(*) > 1),
+d AS (SELECT {k1}, {k2}, COUNT(*) AS distinct_rows FROM (SELECT DISTINCT * FROM {table}) GROUP BY {k1}, {k2})
+SELECT k.{k1}, k.{k2}, k.row_count, d.distinct_rows
+FROM k JOIN d ON k.{k1} IS NOT DISTINCT FROM d.{k1} AND k.{k2} IS NOT DISTINCT FROM d.{k2}
+"""
+
+
+DUPLICATE_ITEM_KEYS_SQL = _key_repeats_sql("order_item", "order_id", "order_item_id")
+DUPLICATE_PAYMENT_KEYS_SQL = _key_repeats_sql("order_payment", "order_id", "payment_sequential")
+
+CLEAN_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS table_name, (SELECT COUNT(*) FROM {n}) AS rows_in, "
+    f"(SELECT COUNT(*) FROM ({cleaned_sql(n)})) AS rows_out" for n in TABLES)

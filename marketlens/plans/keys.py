@@ -18,7 +18,7 @@ from marketlens.model import FOREIGN_KEYS, GEO_ID, GEO_ORDER, PRIMARY_KEYS, TABL
 from marketlens.operators import integrity
 from marketlens.operators.dense_ids import add_dense_id
 from marketlens.operators.integrity import ConstraintError
-from marketlens.plans.cleaning import cleaned, count_rows, row_counts, summary
+from marketlens.plans.cleaning import cleaned, count_rows, row_counts, summary, with_cleaned
 from marketlens.sources.store import TableStore
 
 Tables = Mapping[str, DataFrame]
@@ -230,3 +230,45 @@ def busiest_seller(items: DataFrame) -> DataFrame:
 
 
 Job = Callable[[SparkSession, str], DataFrame]
+
+
+# -- reference SQL (DuckDB) over the raw tables, for tests --------------------
+
+def _pk_sql(source: str, name: str, cols: tuple[str, ...]) -> str:
+    second = f"CAST({cols[1]} AS INTEGER)" if len(cols) > 1 else "CAST(NULL AS INTEGER)"
+    nulls = " OR ".join(f"{c} IS NULL" for c in cols)
+    return (f"SELECT '{name}' AS table_name, CAST({cols[0]} AS VARCHAR) AS key_first, {second} AS key_second, "
+            f"COUNT(*) AS row_count, ({nulls}) AS has_null FROM {source} GROUP BY {', '.join(cols)} "
+            f"HAVING COUNT(*) > 1 OR bool_or({nulls})")
+
+
+def _fk_sql(child: str, parent: str, fk) -> str:
+    return (f"SELECT '{fk.name}' AS constraint_name, CAST(ch.{fk.child_column} AS VARCHAR) AS fk_value, "
+            f"COUNT(*) AS row_count FROM {child} ch WHERE ch.{fk.child_column} IS NOT NULL AND NOT EXISTS "
+            f"(SELECT 1 FROM {parent} pa WHERE pa.{fk.parent_column} = ch.{fk.child_column}) "
+            f"GROUP BY ch.{fk.child_column}")
+
+
+PRIMARY_KEY_VIOLATIONS_SQL = with_cleaned(*PRIMARY_KEYS) + "\n" + "\nUNION ALL\n".join(
+    _pk_sql(f"c_{n}", n, cols) for n, cols in PRIMARY_KEYS.items())
+
+FOREIGN_KEY_ORPHANS_SQL = with_cleaned(*TABLES) + "\n" + "\nUNION ALL\n".join(
+    _fk_sql(f"c_{fk.child}", f"c_{fk.parent}", fk) for fk in FOREIGN_KEYS)
+
+VALIDATE_CONSTRAINTS_SQL = "\nUNION ALL\n".join(
+    [f"SELECT 'pk_{n}' AS constraint_name, '{n}' AS table_name, "
+     f"(SELECT COUNT(*) FROM ({_pk_sql(n, n, cols)})) AS violations" for n, cols in PRIMARY_KEYS.items()]
+    + [f"SELECT '{fk.name}', '{fk.child}', "
+       f"(SELECT COALESCE(SUM(row_count), 0) FROM ({_fk_sql(fk.child, fk.parent, fk)}))"
+       for fk in FOREIGN_KEYS])
+
+ADD_GEOLOCATION_IDS_SQL = (
+    "SELECT row_number() OVER (ORDER BY " + ", ".join(f"{c} NULLS FIRST" for c in GEO_ORDER)
+    + ") AS geolocation_id, * FROM (SELECT DISTINCT * FROM geo_location)")
+
+PREPARE_DATABASE_SQL = with_cleaned(*TABLES) + ",\norphans AS (" + "\nUNION ALL\n".join(
+    f"SELECT '{fk.child}' AS table_name, row_count FROM ({_fk_sql(f'c_{fk.child}', f'c_{fk.parent}', fk)})"
+    for fk in FOREIGN_KEYS) + ")\n" + "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS table_name, (SELECT COUNT(*) FROM c_{n}) AS rows_out, CAST(0 AS BIGINT) AS pk_violations, "
+    f"CAST((SELECT COALESCE(SUM(row_count), 0) FROM orphans WHERE table_name = '{n}') AS BIGINT) AS fk_orphans"
+    for n in TABLES)
