@@ -77,17 +77,22 @@ class TableStore:
 
     # -- writing -----------------------------------------------------------
     def recover(self, name: str) -> None:
-        """Finish or undo a swap that stopped half-way."""
+        """Finish or undo a swap that stopped half-way.
+
+        A swap moves live -> backup, staged -> live, then drops the backup,
+        so a backup marks a swap in progress.  A staged copy without a backup
+        was never swapped (for instance because a check refused it) and is
+        left alone.
+        """
         live, staged, backup = self.path(name), self._staging(name), self._backup(name)
-        if self._exists(live):
-            if self._exists(backup) and not self._exists(staged):
-                self._remove(backup)
+        if not self._exists(backup):
             return
-        if self._complete(staged):
+        if self._exists(live):
+            self._remove(backup)
+        elif self._complete(staged):
             self._rename(staged, live)
-            if self._exists(backup):
-                self._remove(backup)
-        elif self._exists(backup):
+            self._remove(backup)
+        else:
             self._rename(backup, live)
 
     def stage(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
