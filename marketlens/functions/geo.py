@@ -42,19 +42,14 @@ def with_distance_km(df, lat1, lng1, lat2, lng2, name: str = "distance_km"):
 
 
 # For SQL callers: a temporary SQL function that Spark inlines into the plan.
-HAVERSINE_SQL_FUNCTION = """
+_A = ("POW(SIN((RADIANS(lat2) - RADIANS(lat1)) / 2), 2) + COS(RADIANS(lat1)) * COS(RADIANS(lat2))"
+      " * POW(SIN((RADIANS(lon2) - RADIANS(lon1)) / 2), 2)")
+_A_KEPT = f"(CASE WHEN {_A} < 0 THEN 0.0D WHEN {_A} > 1 THEN 1.0D ELSE {_A} END)"
+HAVERSINE_SQL_FUNCTION = f"""
 CREATE OR REPLACE TEMPORARY FUNCTION haversine_distance(
     lat1 DOUBLE, lon1 DOUBLE, lat2 DOUBLE, lon2 DOUBLE)
 RETURNS DECIMAL(10, 2)
-RETURN CAST(ROUND(6371.0 * 2 * ATAN2(
-    SQRT(LEAST(GREATEST(
-        POW(SIN((RADIANS(lat2) - RADIANS(lat1)) / 2), 2)
-        + COS(RADIANS(lat1)) * COS(RADIANS(lat2)) * POW(SIN((RADIANS(lon2) - RADIANS(lon1)) / 2), 2),
-        0.0), 1.0)),
-    SQRT(1 - LEAST(GREATEST(
-        POW(SIN((RADIANS(lat2) - RADIANS(lat1)) / 2), 2)
-        + COS(RADIANS(lat1)) * COS(RADIANS(lat2)) * POW(SIN((RADIANS(lon2) - RADIANS(lon1)) / 2), 2),
-        0.0), 1.0))), 2) AS DECIMAL(10, 2))
+RETURN CAST(ROUND(6371.0D * 2 * ATAN2(SQRT({_A_KEPT}), SQRT(1 - {_A_KEPT})), 2) AS DECIMAL(10, 2))
 """
 
 

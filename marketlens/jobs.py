@@ -72,10 +72,10 @@ def new_store(spark: SparkSession, label: str) -> TableStore:
     return TableStore(spark, new_run_dir(spark, label))
 
 
-def cleaned_store(spark: SparkSession, location: str, label: str) -> TableStore:
-    """A new store holding the cleaned tables of ``location``."""
+def cleaned_store(spark: SparkSession, location: str, label: str, names=TABLES) -> TableStore:
+    """A new store holding the cleaned ``names`` tables of ``location``."""
     store = new_store(spark, label)
-    cleaning.clean_tables(load_tables(spark, location), store)
+    cleaning.clean_tables(load_tables(spark, location, names), store, names)
     return store
 
 
@@ -178,7 +178,8 @@ def add_geolocation_ids(spark: SparkSession, location: str) -> DataFrame:
 
 def delete_customers_cascade(spark: SparkSession, location: str) -> DataFrame:
     """Erase the person owning the most accounts (ties: smallest id), with cascade."""
-    store = cleaned_store(spark, location, "erase-person")
+    store = cleaned_store(spark, location, "erase-person",
+                          ("shop_customer", "shop_order", "order_item", "order_review", "order_payment"))
     c = store.read("shop_customer")
     doomed = c.join(keys.most_accounts_person(c), "customer_unique_id", "left_semi").select("customer_id")
     return keys.delete_with_cascade(store, "shop_customer", doomed, report=("order_payment",))
@@ -186,21 +187,22 @@ def delete_customers_cascade(spark: SparkSession, location: str) -> DataFrame:
 
 def delete_orders_cascade(spark: SparkSession, location: str) -> DataFrame:
     """Delete orders with status exactly 'canceled', with their items and reviews."""
-    store = cleaned_store(spark, location, "delete-canceled")
+    store = cleaned_store(spark, location, "delete-canceled",
+                          ("shop_order", "order_item", "order_review", "order_payment"))
     return keys.delete_with_cascade(store, "shop_order", F.col("order_status") == "canceled",
                                     report=("order_payment",))
 
 
 def product_delete_blockers(spark: SparkSession, location: str) -> DataFrame:
     """Item lines that forbid deleting the products without a category."""
-    store = cleaned_store(spark, location, "delete-products")
+    store = cleaned_store(spark, location, "delete-products", ("product", "order_item"))
     return keys.delete_restricted(store, "product", F.col("product_category_name").isNull(),
                                   "order_item", "product_id").select("order_id", "order_item_id", "product_id")
 
 
 def seller_delete_blockers(spark: SparkSession, location: str) -> DataFrame:
     """Item lines that forbid deleting sellers without a known location."""
-    store = cleaned_store(spark, location, "delete-sellers")
+    store = cleaned_store(spark, location, "delete-sellers", ("seller", "order_item", "geo_location"))
     prefixes = store.read("geo_location").select(
         F.col("geolocation_zip_code_prefix").alias("seller_zip_code_prefix")).distinct()
     located = store.read("seller").join(prefixes, "seller_zip_code_prefix", "left_semi").select("seller_id")
@@ -216,7 +218,7 @@ LNG_RANGE = (-75.0, -30.0)
 
 def delete_locations_set_null(spark: SparkSession, location: str) -> DataFrame:
     """Delete location points outside the delivery region; clear prefixes that used them."""
-    store = cleaned_store(spark, location, "delete-locations")
+    store = cleaned_store(spark, location, "delete-locations", ("geo_location", "seller", "shop_customer"))
     lat, lng = F.col("geolocation_lat"), F.col("geolocation_lng")
     outside = ~lat.between(*LAT_RANGE) | ~lng.between(*LNG_RANGE)
     return keys.set_null_cascade(store, "geo_location", outside)
@@ -224,7 +226,8 @@ def delete_locations_set_null(spark: SparkSession, location: str) -> DataFrame:
 
 def rekey_orders(spark: SparkSession, location: str) -> DataFrame:
     """Upper-case the ids of orders purchased before 2017 and carry them to children."""
-    store = cleaned_store(spark, location, "rekey-orders")
+    store = cleaned_store(spark, location, "rekey-orders",
+                          ("shop_order", "order_item", "order_review", "order_payment"))
     old = store.read("shop_order").where(F.col("order_purchase_timestamp") < F.lit("2017-01-01").cast("timestamp_ntz"))
     return keys.rekey(store, "shop_order", "order_id", keys.upper_case_mapping(old, "order_id"),
                       report=("order_payment",))
@@ -232,7 +235,7 @@ def rekey_orders(spark: SparkSession, location: str) -> DataFrame:
 
 def rekey_customers(spark: SparkSession, location: str) -> DataFrame:
     """Upper-case the account ids of the person owning the most accounts."""
-    store = cleaned_store(spark, location, "rekey-customers")
+    store = cleaned_store(spark, location, "rekey-customers", ("shop_customer", "shop_order"))
     c = store.read("shop_customer")
     mine = c.join(keys.most_accounts_person(c), "customer_unique_id", "left_semi")
     return keys.rekey(store, "shop_customer", "customer_id", keys.upper_case_mapping(mine, "customer_id"))
@@ -240,21 +243,21 @@ def rekey_customers(spark: SparkSession, location: str) -> DataFrame:
 
 def rekey_products(spark: SparkSession, location: str) -> DataFrame:
     """Upper-case the ids of products without a category."""
-    store = cleaned_store(spark, location, "rekey-products")
+    store = cleaned_store(spark, location, "rekey-products", ("product", "order_item"))
     p = store.read("product").where(F.col("product_category_name").isNull())
     return keys.rekey(store, "product", "product_id", keys.upper_case_mapping(p, "product_id"))
 
 
 def rekey_sellers(spark: SparkSession, location: str) -> DataFrame:
     """Upper-case the id of the seller with the most item lines."""
-    store = cleaned_store(spark, location, "rekey-sellers")
+    store = cleaned_store(spark, location, "rekey-sellers", ("seller", "order_item"))
     top = keys.busiest_seller(store.read("order_item"))
     return keys.rekey(store, "seller", "seller_id", keys.upper_case_mapping(top, "seller_id"))
 
 
 def rekey_zip_prefixes(spark: SparkSession, location: str) -> DataFrame:
     """Prefix zip codes that start with '0' with 'X', in locations, sellers and customers."""
-    store = cleaned_store(spark, location, "rekey-zips")
+    store = cleaned_store(spark, location, "rekey-zips", ("geo_location", "seller", "shop_customer"))
     z = F.col("geolocation_zip_code_prefix")
     mapping = (store.read("geo_location").where(z.startswith("0")).select(z.alias("old")).distinct()
                .select("old", F.concat(F.lit("X"), "old").alias("new")))

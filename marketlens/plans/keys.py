@@ -106,7 +106,7 @@ def prepare_database(t: Tables, store: TableStore) -> DataFrame:
         raise ConstraintError(f"primary key does not hold in {', '.join(sorted(bad))}; nothing was swapped")
     for name in TABLES:
         store.swap(name)
-    live = store.tables(TABLES)
+    live = store.tables(store.names())
     fk = (foreign_key_orphans(live).groupBy("constraint_name").agg(F.sum("row_count").alias("n")))
     child_of = F.create_map(*[F.lit(x) for f in FOREIGN_KEYS for x in (f.name, f.child)])
     fk_by_table = (fk.groupBy(F.element_at(child_of, F.col("constraint_name")).alias("table_name"))
@@ -129,7 +129,7 @@ def delete_with_cascade(store: TableStore, table: str, where: Column | DataFrame
     Returns rows_changed (rows deleted) and rows_after for the changed
     tables and for any extra ``report`` tables.
     """
-    live = store.tables(TABLES)
+    live = store.tables(store.names())
     changed = integrity.delete_cascade(live, table, where, key)
     names = list(changed) + [n for n in report if n not in changed]
     before = count_rows({n: live[n] for n in names})
@@ -143,7 +143,7 @@ def set_null_cascade(store: TableStore, table: str, where: Column) -> DataFrame:
 
     rows_changed is rows deleted for ``table`` and rows cleared for children.
     """
-    live = store.tables(TABLES)
+    live = store.tables(store.names())
     changed = integrity.delete_cascade(live, table, where)
     cleared = {}
     for fk in FOREIGN_KEYS:
@@ -168,7 +168,7 @@ def delete_restricted(store: TableStore, table: str, where: Column | DataFrame,
     rewritten without the deleted rows.  The blockers are written next to the
     store, so the returned rows stay readable after a rewrite.
     """
-    live = store.tables(TABLES)
+    live = store.tables(store.names())
     key = PRIMARY_KEYS[table][0]
     kept, doomed = integrity.split_rows(live[table], where, [key])
     blockers = integrity.delete_blockers(live[child], child_column, doomed.select(key), key)
@@ -190,7 +190,7 @@ def rekey(store: TableStore, parent: str, key: str, mapping: DataFrame,
     not a key (such as the zip prefix of locations).  Returns rows_changed
     (rows whose value changed) and rows_after.
     """
-    live = store.tables(TABLES)
+    live = store.tables(store.names())
     mapping = mapping.where(F.col("old") != F.col("new")).distinct()
     mapping.write.mode("overwrite").parquet(f"{store.root}/_reports/{parent}_key_mapping")
     mapping = store.spark.read.parquet(f"{store.root}/_reports/{parent}_key_mapping")

@@ -18,7 +18,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.sources.tables import conform
+from marketlens.sources.tables import conform, stored_schema
 
 
 class TableStore:
@@ -28,6 +28,8 @@ class TableStore:
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        # Schemas this store wrote, so reading a table back needs no footer scan.
+        self._written: dict[str, object] = {}
 
     # -- paths -------------------------------------------------------------
     def path(self, name: str) -> str:
@@ -60,9 +62,23 @@ class TableStore:
         self.recover(name)
         return self._complete(self.path(name))
 
+    def names(self) -> list[str]:
+        """The tables the store holds."""
+        root = self._Path(self.root)
+        if not self._fs.exists(root):
+            return []
+        out = []
+        for status in self._fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.endswith(".parquet") and not name.startswith("_"):
+                out.append(name[: -len(".parquet")])
+        return sorted(out)
+
     def read(self, name: str) -> DataFrame:
         self.recover(name)
-        df = self.spark.read.parquet(self.path(name))
+        path = self.path(name)
+        schema = self._written.get(path) or stored_schema(self.spark, path)
+        df = self.spark.read.schema(schema).parquet(path)
         try:
             return conform(df, name)
         except KeyError:
@@ -70,7 +86,9 @@ class TableStore:
 
     def read_staged(self, name: str) -> DataFrame:
         """The staged copy of ``name``, before it is swapped in."""
-        return self.spark.read.parquet(self._staging(name))
+        path = self._staging(name)
+        schema = self._written.get(path)
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(path)
 
     def tables(self, names) -> dict[str, DataFrame]:
         return {name: self.read(name) for name in names}
@@ -102,6 +120,10 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self._staging(name))
+        if partition_by:
+            self._written.pop(self._staging(name), None)
+        else:
+            self._written[self._staging(name)] = df.schema
 
     def swap(self, name: str) -> None:
         """Move the staged copy of ``name`` in place of the live table."""
@@ -113,6 +135,8 @@ class TableStore:
                 self._remove(backup)
             self._rename(live, backup)
         self._rename(staged, live)
+        if staged in self._written:
+            self._written[live] = self._written.pop(staged)
         if self._exists(backup):
             self._remove(backup)
 

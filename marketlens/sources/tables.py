@@ -80,9 +80,27 @@ def conform(df: DataFrame, name: str, schema: T.StructType | None = None,
     return df.select(*columns)
 
 
+# Stored schemas by (path, modification time, size).  Discovering a Parquet
+# schema runs a Spark job over the file footers; a table that has not changed
+# since the last read is opened with the schema already found.
+_STORED_SCHEMAS: dict[tuple[str, int, int], T.StructType] = {}
+
+
+def stored_schema(spark: SparkSession, path: str) -> T.StructType:
+    """The schema the files at ``path`` were written with."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    status = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath)
+    key = (path, status.getModificationTime(), status.getLen())
+    if key not in _STORED_SCHEMAS:
+        _STORED_SCHEMAS[key] = spark.read.parquet(path).schema
+    return _STORED_SCHEMAS[key]
+
+
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Read one table under its declared schema."""
-    return conform(spark.read.parquet(table_path(location, name)), name)
+    path = table_path(location, name)
+    return conform(spark.read.schema(stored_schema(spark, path)).parquet(path), name)
 
 
 def load_tables(spark: SparkSession, location: str,
