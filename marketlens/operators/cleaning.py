@@ -3,28 +3,38 @@
 Rows are equal when every column is equal, NULL equal to NULL, and text is
 compared exactly (case, blanks, accents and Unicode form all count).
 
-``cluster_by`` hash-partitions the rows on some of their columns before the
-duplicate removal.  Spark then groups the rows inside those partitions
-without a second exchange, and a later join, window or aggregate on the same
-columns reuses the partitioning too: one shuffle instead of two or three.
-Choose columns that are not dominated by a single value.
+Everything here is an aggregation with map-side partial aggregation, so a
+row copied a huge number of times collapses inside each map task before the
+shuffle, and no step gathers all rows of one key into one task (there are no
+windows over data keys).  Joins against the results are left to the planner;
+adaptive execution splits skewed join partitions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_rows(df: DataFrame, cluster_by: Sequence[str] | None = None) -> DataFrame:
+def distinct_rows(df: DataFrame) -> DataFrame:
     """One copy of each distinct row."""
-    if cluster_by:
-        df = df.repartition(*cluster_by)
     return df.distinct()
 
 
+def distinct_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key value, for tables whose equal-key rows are exact copies.
+
+    Equal to :func:`distinct_rows` under that promise (which the keyed
+    marketplace tables give), but it groups on the key alone: the result is
+    hash-partitioned by the key, so a following join or aggregation on the
+    key needs no further shuffle, and since the key is unique among distinct
+    rows, that partitioning cannot be skewed.
+    """
+    return df.dropDuplicates(list(keys))
+
+
 def duplicate_keys(df: DataFrame, keys: Sequence[str], count_name: str = "row_count") -> DataFrame:
     """Key values that occur on two or more rows, with their row count.
 
@@ -38,11 +48,10 @@ def key_repeats(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys on two or more raw rows, telling exact copies from conflicts.
 
     ``row_count`` counts raw rows of the key and ``distinct_rows`` the distinct
-    rows among them: 1 means only exact copies, more means a conflict.  The
-    rows are partitioned on the key once; both aggregations run inside it.
+    rows among them: 1 means only exact copies, more means a conflict.
+    Copies are counted per distinct row first, then per key.
     """
-    per_row = (df.repartition(*keys)
-               .groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies")))
+    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return (per_row.groupBy(*keys)
             .agg(F.sum("_copies").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"))
             .where(F.col("row_count") > 1))
@@ -50,8 +59,7 @@ def key_repeats(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def conflicting_keys(df: DataFrame, key: str) -> DataFrame:
     """Non-NULL key values found on two or more distinct rows, with that count."""
-    rows = distinct_rows(df, [key])
-    return (rows.where(F.col(key).isNotNull())
+    return (distinct_rows(df).where(F.col(key).isNotNull())
             .groupBy(key).agg(F.count(F.lit(1)).alias("row_count"))
             .where(F.col("row_count") > 1))
 
@@ -60,11 +68,9 @@ def drop_conflicting_keys(df: DataFrame, key: str) -> DataFrame:
     """Distinct rows minus every row of a key that is on two or more of them.
 
     No survivor is kept for a conflicting key and no tie is broken; an exact
-    copy still survives as one row, and NULL keys stay.  Distinct rows and
-    the per-key count share one partitioning on the key.
+    copy still survives as one row, and NULL keys stay.  The conflicting keys
+    are found by aggregation and removed with an anti-join, which reuses the
+    distinct rows' shuffle.
     """
-    rows = distinct_rows(df, [key])
-    count = F.count(F.lit(1)).over(Window.partitionBy(key))
-    return (rows.withColumn("_rows_of_key", count)
-            .where(F.col(key).isNull() | (F.col("_rows_of_key") == 1))
-            .drop("_rows_of_key"))
+    rows = distinct_rows(df)
+    return rows.join(conflicting_keys(df, key).select(key), key, "left_anti")

@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.session import shared_dir
+
 _PARTITION_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -29,6 +31,7 @@ def add_dense_id(df: DataFrame, name: str, order_by: Sequence[str | Column], sta
     Ascending order, NULLs first, strings by code point.  The result is
     checkpointed (reliably, to the shared folder) before numbering.
     """
+    shared_dir(df.sparkSession)
     ordered = df.orderBy(*order_by).checkpoint(eager=True)
     tagged = ordered.select(
         "*",

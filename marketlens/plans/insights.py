@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.period import DEFAULT_END, DEFAULT_START
-from marketlens.operators.cleaning import distinct_rows
+from marketlens.operators.cleaning import distinct_by_key, distinct_rows
 from marketlens.plans.reports import (MONEY_SUM, avg_review_by_seller, customers, items, orders,
                                       payments_per_order, period_filter)
 
@@ -27,8 +27,7 @@ Tables = Mapping[str, DataFrame]
 def seller_scorecard(t: Tables) -> DataFrame:
     """Per seller: item lines, total sales and the item-weighted mean review score."""
     sellers = distinct_rows(t["seller"].select("seller_id"))
-    lines = distinct_rows(t["order_item"].select("order_id", "order_item_id", "seller_id", "price"))
-    sales = lines.groupBy("seller_id").agg(F.count(F.lit(1)).alias("item_count"),
+    sales = items(t, "seller_id", "price").groupBy("seller_id").agg(F.count(F.lit(1)).alias("item_count"),
                                            F.sum("price").cast(MONEY_SUM).alias("total_sales"))
     reviews = avg_review_by_seller(t).select("seller_id", "avg_review_score")
     return (sellers.join(sales, "seller_id", "left").join(reviews, "seller_id", "left")
@@ -41,8 +40,7 @@ def late_orders_by_state(t: Tables, start: dt.date | str = DEFAULT_START,
     """Per state: delivered orders in a period, and how many came after the estimate."""
     delivered, estimated = F.col("order_delivered_customer_date"), F.col("order_estimated_delivery_date")
     o = orders(t, "customer_id", "order_delivered_customer_date", "order_estimated_delivery_date",
-               where=period_filter(start, end) & delivered.isNotNull() & estimated.isNotNull(),
-               cluster_by="customer_id")
+               where=period_filter(start, end) & delivered.isNotNull() & estimated.isNotNull())
     return (o.join(customers(t, "customer_state"), "customer_id")
             .groupBy(F.col("customer_state").alias("state"))
             .agg(F.count(F.lit(1)).alias("delivered_orders"),
@@ -60,7 +58,7 @@ def _order_totals(t: Tables) -> DataFrame:
 
 def order_payment_reconciliation(t: Tables) -> DataFrame:
     """What each order's items and freight cost against what was paid for it."""
-    o = distinct_rows(t["shop_order"].select("order_id"), ["order_id"])
+    o = distinct_by_key(t["shop_order"].select("order_id"), ["order_id"])
     totals = o.join(_order_totals(t), "order_id", "left")
     gap = (F.col("paid_total") - F.col("item_total") - F.col("freight_total")).cast("decimal(24,2)")
     return totals.select("order_id", "item_total", "freight_total", "paid_total", gap.alias("gap"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.geo import haversine_km
-from marketlens.operators.cleaning import distinct_rows
+from marketlens.operators.cleaning import distinct_by_key, distinct_rows
 from marketlens.operators.joins import broadcast_if_small
 from marketlens.plans.reports import customers, items, orders
 
@@ -30,8 +30,7 @@ def zip_centroids(t: Tables) -> DataFrame:
         g.where(F.col("geolocation_zip_code_prefix").isNotNull()
                 & F.col("geolocation_lat").isNotNull() & F.col("geolocation_lng").isNotNull())
         .select(F.col("geolocation_zip_code_prefix").alias("zip_code_prefix"),
-                "geolocation_lat", "geolocation_lng"),
-        ["zip_code_prefix"])
+                "geolocation_lat", "geolocation_lng"))
     return points.groupBy("zip_code_prefix").agg(
         F.avg("geolocation_lat").cast("double").alias("centroid_lat"),
         F.avg("geolocation_lng").cast("double").alias("centroid_lng"),
@@ -46,7 +45,7 @@ def _centroid_lookup(t: Tables, prefix_name: str, lat: str, lng: str) -> DataFra
 
 def located_sellers(t: Tables) -> DataFrame:
     """Distinct sellers with a known location: seller_id, lat, lng."""
-    s = distinct_rows(t["seller"].select("seller_id", "seller_zip_code_prefix"))
+    s = distinct_by_key(t["seller"].select("seller_id", "seller_zip_code_prefix"), ["seller_id"])
     return (s.join(_centroid_lookup(t, "seller_zip_code_prefix", "lat", "lng"), "seller_zip_code_prefix")
             .select("seller_id", "lat", "lng"))
 
@@ -88,7 +87,8 @@ def item_shipping_distance(t: Tables) -> DataFrame:
     with_customer = lines.join(orders(t, "customer_id"), "order_id", "left")
     c = customers(t, "customer_zip_code_prefix")
     with_zip = with_customer.join(c, "customer_id", "left")
-    s = broadcast_if_small(distinct_rows(t["seller"].select("seller_id", "seller_zip_code_prefix")))
+    s = broadcast_if_small(distinct_by_key(t["seller"].select("seller_id", "seller_zip_code_prefix"),
+                                           ["seller_id"]))
     placed = (with_zip.join(s, "seller_id", "left")
               .join(_centroid_lookup(t, "seller_zip_code_prefix", "s_lat", "s_lng"),
                     "seller_zip_code_prefix", "left")

@@ -1,11 +1,11 @@
 """The eight marketplace reports.
 
-Every report counts each distinct row of its inputs once.  The order-side
+Every report counts each distinct row of its inputs once.  The keyed
 tables promise that rows with equal keys are exact copies, so a report
-removes copies on a narrow projection that keeps the key: that gives the
-same rows as deduplicating whole rows, while shuffling only the columns the
-report needs.  Copies are removed on the join key where a join follows, so
-the removal and the join share one partitioning.
+removes copies by key on a narrow projection: that gives the same rows as
+deduplicating whole rows while shuffling only the columns the report needs,
+and it leaves the rows partitioned by the key, never skewed, since the key
+is unique among distinct rows.
 
 Per-order totals are summed next to the data before the order joins, which
 keeps fan-out small and lets partial aggregation absorb hot sellers,
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.period import DEFAULT_END, DEFAULT_START, in_period, whole_days
-from marketlens.operators.cleaning import distinct_rows, drop_conflicting_keys
+from marketlens.operators.cleaning import distinct_by_key, drop_conflicting_keys
 
 Tables = Mapping[str, DataFrame]
 MONEY_SUM = "decimal(22,2)"
@@ -35,25 +35,28 @@ MONEY_SUM = "decimal(22,2)"
 # -- shared inputs ----------------------------------------------------------
 
 def items(t: Tables, *cols: str) -> DataFrame:
-    """Distinct item lines with the given columns, partitioned by order."""
-    return distinct_rows(t["order_item"].select("order_id", "order_item_id", *cols), ["order_id"])
+    """Distinct item lines with the given columns."""
+    keys = ["order_id", "order_item_id"]
+    return distinct_by_key(t["order_item"].select(*keys, *[c for c in cols if c not in keys]), keys)
 
 
-def orders(t: Tables, *cols: str, where=None, cluster_by: str = "order_id") -> DataFrame:
+def orders(t: Tables, *cols: str, where=None) -> DataFrame:
+    """Distinct orders (optionally filtered) with the given columns."""
     o = t["shop_order"]
     if where is not None:
         o = o.where(where)
-    return distinct_rows(o.select("order_id", *[c for c in cols if c != "order_id"]), [cluster_by])
+    return distinct_by_key(o.select("order_id", *[c for c in cols if c != "order_id"]), ["order_id"])
 
 
 def customers(t: Tables, *cols: str) -> DataFrame:
-    return distinct_rows(t["shop_customer"].select("customer_id", *cols), ["customer_id"])
+    """Distinct customer accounts with the given columns."""
+    return distinct_by_key(t["shop_customer"].select("customer_id", *cols), ["customer_id"])
 
 
 def payments_per_order(t: Tables) -> DataFrame:
     """Total paid per order over distinct payment rows."""
-    p = distinct_rows(t["order_payment"].select("order_id", "payment_sequential", "payment_value"),
-                      ["order_id"])
+    keys = ["order_id", "payment_sequential"]
+    p = distinct_by_key(t["order_payment"].select(*keys, "payment_value"), keys)
     return p.groupBy("order_id").agg(F.sum("payment_value").alias("total_paid"))
 
 
@@ -70,8 +73,7 @@ def period_filter(start, end):
 
 def sales_by_seller(t: Tables) -> DataFrame:
     """Sum of item price per seller over all distinct item lines, highest first."""
-    lines = distinct_rows(t["order_item"].select("order_id", "order_item_id", "seller_id", "price"))
-    return (lines.groupBy("seller_id")
+    return (items(t, "seller_id", "price").groupBy("seller_id")
             .agg(F.sum("price").cast(MONEY_SUM).alias("total_sales"))
             .orderBy(F.desc("total_sales"), F.asc("seller_id")))
 
@@ -153,7 +155,7 @@ def delivery_days(t: Tables) -> DataFrame:
     """Delivered orders with carrier and delivery times, joined to the account's state."""
     carrier, delivered = F.col("order_delivered_carrier_date"), F.col("order_delivered_customer_date")
     o = orders(t, "customer_id", "order_delivered_carrier_date", "order_delivered_customer_date",
-               where=carrier.isNotNull() & delivered.isNotNull(), cluster_by="customer_id")
+               where=carrier.isNotNull() & delivered.isNotNull())
     return (o.join(customers(t, "customer_state"), "customer_id")
             .select(F.col("customer_state").alias("state"),
                     whole_days(delivered, carrier).alias("days")))

@@ -41,18 +41,24 @@ def _safe_name(text: str) -> str:
 
 
 def write_clustered(df: DataFrame, name: str, column: str, location: str, buckets: int,
-                    database: str) -> str:
+                    database: str, spread: int = 1024) -> str:
     """Write ``df`` hash-bucketed and sorted by ``column`` as a catalog table.
 
     Tables bucketed the same way on a join key join without a shuffle, and
-    sorted files let a lookup by key skip row groups.  Rows are first
-    repartitioned into exactly ``buckets`` partitions on the column, so each
-    task writes one file per bucket.  Returns the table's qualified name.
+    sorted files let a lookup by key skip row groups.  Before writing, rows
+    are range-partitioned on (bucket id, a hash of the whole row): each task
+    then holds one bucket or a slice of one, so it writes one or two files,
+    and a bucket swollen by a hot key is split over several tasks instead of
+    landing on one.  Returns the table's qualified name.
     """
     spark = df.sparkSession
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}/_catalog'")
     qualified = f"{database}.{_safe_name(name)}"
-    (df.repartition(buckets, column).write.mode("overwrite")
+    bucket = F.expr(f"pmod(hash({column}), {int(buckets)})")
+    slice_ = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
+    laid_out = (df.withColumn("_bucket", bucket).withColumn("_slice", slice_)
+                .repartitionByRange("_bucket", "_slice").drop("_bucket", "_slice"))
+    (laid_out.write.mode("overwrite")
      .bucketBy(buckets, column).sortBy(column)
      .option("path", f"{location.rstrip('/')}/{name}.parquet").format("parquet")
      .saveAsTable(qualified))
@@ -84,14 +90,15 @@ MONTH = "purchase_month"
 def write_orders_by_month(orders: DataFrame, path: str) -> DataFrame:
     """Write orders partitioned by purchase month ('yyyy-MM', NULL without a time).
 
-    Rows are range-partitioned on the purchase time before writing, so each
-    task holds a contiguous stretch of time and writes few files, and a busy
-    month is spread over several tasks rather than one.  Returns
+    Rows are range-partitioned on the purchase time (order id breaking ties)
+    before writing, so each task holds a contiguous stretch of time and
+    writes few files, and a busy month, or even a single busy second, is
+    spread over several tasks rather than one.  Returns
     purchase_month and row_count per month, read back from the files.
     """
     month = F.date_format("order_purchase_timestamp", "yyyy-MM")
     (orders.withColumn(MONTH, month)
-     .repartitionByRange("order_purchase_timestamp")
+     .repartitionByRange("order_purchase_timestamp", "order_id")
      .write.mode("overwrite").partitionBy(MONTH).parquet(path))
     back = orders.sparkSession.read.parquet(path)
     return back.groupBy(MONTH).agg(F.count(F.lit(1)).alias("row_count"))

@@ -1,5 +1,7 @@
 """Plan shape: no Python in the hot path, no cartesian products, filters reach the scan."""
 
+import re
+
 import pytest
 
 from marketlens import jobs
@@ -32,7 +34,18 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     assert "freight_value" not in plan and "shipping_limit_date" not in plan
 
 
-def test_dedupe_and_join_share_one_shuffle_per_side(spark, sf0001):
-    # Orders and payments are each partitioned by order id once; the left join adds no exchange.
+def test_per_order_totals_join_without_another_shuffle(spark, sf0001):
+    # Orders, item sums and payment sums are each partitioned by order id once;
+    # the joins between them add no exchange on order id.
     plan = _plan(jobs.order_payment_reconciliation(spark, sf0001))
-    assert plan.count("Exchange hashpartitioning(order_id") <= 3
+    single_key = re.findall(r"Exchange hashpartitioning\(order_id#\d+, \d+\)", plan)
+    assert len(single_key) == 3
+
+
+@pytest.mark.parametrize("job", LAZY_JOBS, ids=[j.__name__ for j in LAZY_JOBS])
+def test_no_key_windows_or_forced_repartitions(spark, sf0001, job):
+    # A hot key must never be gathered into one task by a window or a
+    # repartition on that key; aggregations combine map-side instead.
+    plan = _plan(job(spark, sf0001))
+    assert "Window" not in plan
+    assert "REPARTITION_BY_COL" not in plan
