@@ -54,11 +54,19 @@ class AuditLog:
                .agg(F.max("id")).first()[0])
         return (top or 0) + 1
 
+    def has_batch(self, batch_id: int) -> bool:
+        return self._store._exists(f"{self.path}/batch_id={int(batch_id)}")
+
     def append(self, records: DataFrame, batch_id: int) -> None:
         """Append one batch of records; replaying the same batch changes nothing.
 
-        Refuses the whole batch if a table name, operation or record id is NULL.
+        A batch's partition appears whole at commit (dynamic partition
+        overwrite moves it in place), so a batch id already present was fully
+        written and is skipped.  Refuses the whole batch if a table name,
+        operation or record id is NULL.
         """
+        if self.has_batch(batch_id):
+            return
         bad = records.where(F.col("table_name").isNull() | F.col("operation").isNull()
                             | F.col("record_id").isNull()).limit(1).count()
         if bad:
@@ -94,9 +102,11 @@ def insert_orders_with_audit(store: TableStore, batch: DataFrame, log: AuditLog,
     spark = store.spark
     pending_path = f"{store.root}/_pending/{table}/batch_id={batch_id}"
     live = store.read(table)
-    if not store._complete(pending_path):
+    if not store._exists(pending_path):
+        attempt = store.scratch(f"pending_{table}_{batch_id}")
         rows = batch.select(*live.columns).distinct()
-        rows.join(live.select(key), key, "left_anti").write.mode("overwrite").parquet(pending_path)
+        rows.join(live.select(key), key, "left_anti").write.parquet(attempt)
+        store._rename(attempt, pending_path)
     pending = spark.read.parquet(pending_path)
     if not pending.isEmpty():
         log.append(audit_records(pending, key=key), batch_id)

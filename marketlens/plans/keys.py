@@ -172,8 +172,8 @@ def delete_restricted(store: TableStore, table: str, where: Column | DataFrame,
     key = PRIMARY_KEYS[table][0]
     kept, doomed = integrity.split_rows(live[table], where, [key])
     blockers = integrity.delete_blockers(live[child], child_column, doomed.select(key), key)
-    path = f"{store.root}/_reports/{table}_delete_blockers"
-    blockers.write.mode("overwrite").parquet(path)
+    path = store.scratch(f"{table}_delete_blockers")
+    blockers.write.parquet(path)
     found = store.spark.read.parquet(path)
     if found.isEmpty():
         store.replace({table: kept})
@@ -192,8 +192,9 @@ def rekey(store: TableStore, parent: str, key: str, mapping: DataFrame,
     """
     live = store.tables(store.names())
     mapping = mapping.where(F.col("old") != F.col("new")).distinct()
-    mapping.write.mode("overwrite").parquet(f"{store.root}/_reports/{parent}_key_mapping")
-    mapping = store.spark.read.parquet(f"{store.root}/_reports/{parent}_key_mapping")
+    path = store.scratch(f"{parent}_key_mapping")
+    mapping.write.parquet(path)
+    mapping = store.spark.read.parquet(path)
     new_parent = integrity.apply_mapping(live[parent], key, mapping)
     if unique:
         integrity.check_new_keys_unique(new_parent, key, mapping)

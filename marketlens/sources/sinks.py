@@ -24,6 +24,9 @@ def publish_bi_extract(tables: Mapping[str, DataFrame], location: str,
                        allowed: tuple[str, ...] = BI_TABLES) -> DataFrame:
     """Copy exactly the tables BI readers may see to ``location``.
 
+    ``location`` must not hold them yet: an existing extract is never
+    overwritten.
+
     Item lines and reviews are never among them.  Returns a manifest of
     table_name and row_count, counted from the written copies.
     """
@@ -31,7 +34,7 @@ def publish_bi_extract(tables: Mapping[str, DataFrame], location: str,
     paths = {}
     for name in allowed:
         path = f"{location.rstrip('/')}/{name}.parquet"
-        tables[name].write.mode("overwrite").parquet(path)
+        tables[name].write.parquet(path)
         paths[name] = path
     return _count_by_name(spark, paths)
 
@@ -58,7 +61,7 @@ def write_clustered(df: DataFrame, name: str, column: str, location: str, bucket
     slice_ = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
     laid_out = (df.withColumn("_bucket", bucket).withColumn("_slice", slice_)
                 .repartitionByRange("_bucket", "_slice").drop("_bucket", "_slice"))
-    (laid_out.write.mode("overwrite")
+    (laid_out.write
      .bucketBy(buckets, column).sortBy(column)
      .option("path", f"{location.rstrip('/')}/{name}.parquet").format("parquet")
      .saveAsTable(qualified))
@@ -99,7 +102,7 @@ def write_orders_by_month(orders: DataFrame, path: str) -> DataFrame:
     month = F.date_format("order_purchase_timestamp", "yyyy-MM")
     (orders.withColumn(MONTH, month)
      .repartitionByRange("order_purchase_timestamp", "order_id")
-     .write.mode("overwrite").partitionBy(MONTH).parquet(path))
+     .write.partitionBy(MONTH).parquet(path))
     back = orders.sparkSession.read.parquet(path)
     return back.groupBy(MONTH).agg(F.count(F.lit(1)).alias("row_count"))
 

@@ -2,10 +2,12 @@
 
 Each table is the folder ``<root>/<name>.parquet``, so a store is also a valid
 location for :func:`marketlens.sources.tables.load_tables`.  A replacement is
-written in full to ``<root>/_staging/<name>.parquet`` first; only then is the
-live folder moved to ``<root>/_backup``, the staged folder moved in, and the
-backup removed.  A job that stops half-way is repaired by the next call:
-a fully staged table is moved in, otherwise the backup is restored.
+written in full to a staging folder first (named for this run); only then is
+the live folder moved to a backup folder (also named for this run), the
+staged folder moved in, and the backup removed.  A job that stops half-way is
+repaired by the next access: a fully staged table is moved in, otherwise the
+backup is moved back.  Repair only renames; folders left behind by a stopped
+run are never deleted by a later one.
 
 Renames go through the Hadoop file system of the session, so the same code
 runs on a local disk and on a cluster file system.  The store assumes one
@@ -14,6 +16,7 @@ writer at a time.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +28,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.run = uuid.uuid4().hex[:12]
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -35,11 +39,15 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
-    def _staging(self, name: str) -> str:
-        return f"{self.root}/_staging/{name}.parquet"
+    def _staging(self, name: str, run: str | None = None) -> str:
+        return f"{self.root}/_staging/{name}.parquet.{run or self.run}"
 
-    def _backup(self, name: str) -> str:
-        return f"{self.root}/_backup/{name}.parquet"
+    def _backup(self, name: str, run: str | None = None) -> str:
+        return f"{self.root}/_backup/{name}.parquet.{run or self.run}"
+
+    def scratch(self, label: str) -> str:
+        """A new folder of this run for a job's side outputs."""
+        return f"{self.root}/_work/{label}.{self.run}.{uuid.uuid4().hex[:6]}"
 
     def _exists(self, path: str) -> bool:
         return self._fs.exists(self._Path(path))
@@ -53,15 +61,20 @@ class TableStore:
         if not self._fs.rename(self._Path(src), self._Path(dst)):
             raise OSError(f"could not move {src} to {dst}")
 
-    def _remove(self, path: str) -> None:
-        # Only the store's own staging and backup folders are ever removed.
+    def _remove_own(self, path: str) -> None:
+        """Delete a backup this run created by moving a live table aside."""
         self._fs.delete(self._Path(path), True)
 
-    # -- reading -----------------------------------------------------------
-    def exists(self, name: str) -> bool:
-        self.recover(name)
-        return self._complete(self.path(name))
+    def _runs_of(self, folder: str, name: str) -> list[tuple[int, str]]:
+        """(modification time, run id) of ``folder/<name>.parquet.<run>`` entries."""
+        base = self._Path(f"{self.root}/{folder}")
+        if not self._fs.exists(base):
+            return []
+        prefix = f"{name}.parquet."
+        return sorted((s.getModificationTime(), s.getPath().getName()[len(prefix):])
+                      for s in self._fs.listStatus(base) if s.getPath().getName().startswith(prefix))
 
+    # -- reading -----------------------------------------------------------
     def names(self) -> list[str]:
         """The tables the store holds."""
         root = self._Path(self.root)
@@ -74,6 +87,10 @@ class TableStore:
                 out.append(name[: -len(".parquet")])
         return sorted(out)
 
+    def exists(self, name: str) -> bool:
+        self.recover(name)
+        return self._complete(self.path(name))
+
     def read(self, name: str) -> DataFrame:
         self.recover(name)
         path = self.path(name)
@@ -95,50 +112,53 @@ class TableStore:
 
     # -- writing -----------------------------------------------------------
     def recover(self, name: str) -> None:
-        """Finish or undo a swap that stopped half-way.
+        """Finish or undo a swap that stopped half-way, by renames only.
 
         A swap moves live -> backup, staged -> live, then drops the backup,
-        so a backup marks a swap in progress.  A staged copy without a backup
-        was never swapped (for instance because a check refused it) and is
-        left alone.
+        so a missing live table next to a backup marks a swap that stopped.
+        A staged copy without a missing live table was never swapped (for
+        instance because a check refused it) and is left alone.
         """
-        live, staged, backup = self.path(name), self._staging(name), self._backup(name)
-        if not self._exists(backup):
-            return
+        live = self.path(name)
         if self._exists(live):
-            self._remove(backup)
-        elif self._complete(staged):
+            return
+        backups = self._runs_of("_backup", name)
+        if not backups:
+            return
+        _, run = backups[-1]
+        staged = self._staging(name, run)
+        if self._complete(staged):
             self._rename(staged, live)
-            self._remove(backup)
         else:
-            self._rename(backup, live)
+            self._rename(self._backup(name, run), live)
 
     def stage(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
-        """Write ``df`` in full as the staged copy of ``name``."""
+        """Write ``df`` in full as this run's staged copy of ``name``."""
         self.recover(name)
-        writer = df.write.mode("overwrite")
+        staged = self._staging(name)
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self._staging(name))
+        writer.parquet(staged)
         if partition_by:
-            self._written.pop(self._staging(name), None)
+            self._written.pop(staged, None)
         else:
-            self._written[self._staging(name)] = df.schema
+            self._written[staged] = df.schema
 
     def swap(self, name: str) -> None:
-        """Move the staged copy of ``name`` in place of the live table."""
+        """Move this run's staged copy of ``name`` in place of the live table."""
         staged, live, backup = self._staging(name), self.path(name), self._backup(name)
         if not self._complete(staged):
             raise RuntimeError(f"table {name} has no complete staged copy")
+        moved_aside = False
         if self._exists(live):
-            if self._exists(backup):
-                self._remove(backup)
             self._rename(live, backup)
+            moved_aside = True
         self._rename(staged, live)
         if staged in self._written:
             self._written[live] = self._written.pop(staged)
-        if self._exists(backup):
-            self._remove(backup)
+        if moved_aside:
+            self._remove_own(backup)
 
     def replace(self, tables: Mapping[str, DataFrame],
                 partition_by: Mapping[str, list[str]] | None = None) -> None:
