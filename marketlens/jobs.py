@@ -21,7 +21,7 @@ from marketlens.sources import sinks
 from marketlens.sources.store import TableStore
 from marketlens.sources.tables import load_tables, table_counts
 from marketlens.streaming import jobs as streams
-from marketlens.streaming.sources import read_table_stream
+from marketlens.streaming.sources import table_stream
 
 
 def _tables(spark: SparkSession, location: str, *names: str):
@@ -376,7 +376,7 @@ def _stream_dirs(spark: SparkSession, label: str):
 
 
 def _stream(spark: SparkSession, location: str, name: str):
-    return read_table_stream(spark, location, name, file_pattern=f"{name}.parquet")
+    return table_stream(spark, location, name)
 
 
 def sales_by_seller_stream(spark: SparkSession, location: str) -> DataFrame:

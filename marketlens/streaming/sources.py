@@ -13,6 +13,23 @@ from marketlens.model import SCHEMAS
 from marketlens.sources.tables import conform
 
 
+def table_stream(spark: SparkSession, location: str, name: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream table ``name`` of a location.
+
+    A table stored as a folder streams its folder; a table stored as a
+    single file streams the location, limited to that file name.
+    """
+    path = f"{location.rstrip('/')}/{name}.parquet"
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hpath).isDirectory():
+        return read_table_stream(spark, path, name, max_files_per_trigger=max_files_per_trigger)
+    return read_table_stream(spark, location, name, file_pattern=f"{name}.parquet",
+                             max_files_per_trigger=max_files_per_trigger)
+
+
 def read_table_stream(spark: SparkSession, folder: str, name: str, file_pattern: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(SCHEMAS[name])
