@@ -37,16 +37,20 @@ def zip_centroids(t: Tables) -> DataFrame:
         F.count(F.lit(1)).alias("point_count"))
 
 
-def _centroid_lookup(t: Tables, prefix_name: str, lat: str, lng: str) -> DataFrame:
-    c = zip_centroids(t).select(F.col("zip_code_prefix").alias(prefix_name),
-                                F.col("centroid_lat").alias(lat), F.col("centroid_lng").alias(lng))
-    return broadcast_if_small(c)
+def _centroid_lookup(t: Tables) -> DataFrame:
+    """Centroids, broadcast when a count shows them small."""
+    return broadcast_if_small(zip_centroids(t).drop("point_count"))
+
+
+def _as(lookup: DataFrame, prefix_name: str, lat: str, lng: str) -> DataFrame:
+    return lookup.select(F.col("zip_code_prefix").alias(prefix_name),
+                         F.col("centroid_lat").alias(lat), F.col("centroid_lng").alias(lng))
 
 
 def located_sellers(t: Tables) -> DataFrame:
     """Distinct sellers with a known location: seller_id, lat, lng."""
     s = distinct_by_key(t["seller"].select("seller_id", "seller_zip_code_prefix"), ["seller_id"])
-    return (s.join(_centroid_lookup(t, "seller_zip_code_prefix", "lat", "lng"), "seller_zip_code_prefix")
+    return (s.join(_as(_centroid_lookup(t), "seller_zip_code_prefix", "lat", "lng"), "seller_zip_code_prefix")
             .select("seller_id", "lat", "lng"))
 
 
@@ -89,11 +93,10 @@ def item_shipping_distance(t: Tables) -> DataFrame:
     with_zip = with_customer.join(c, "customer_id", "left")
     s = broadcast_if_small(distinct_by_key(t["seller"].select("seller_id", "seller_zip_code_prefix"),
                                            ["seller_id"]))
+    lookup = _centroid_lookup(t)
     placed = (with_zip.join(s, "seller_id", "left")
-              .join(_centroid_lookup(t, "seller_zip_code_prefix", "s_lat", "s_lng"),
-                    "seller_zip_code_prefix", "left")
-              .join(_centroid_lookup(t, "customer_zip_code_prefix", "c_lat", "c_lng"),
-                    "customer_zip_code_prefix", "left"))
+              .join(_as(lookup, "seller_zip_code_prefix", "s_lat", "s_lng"), "seller_zip_code_prefix", "left")
+              .join(_as(lookup, "customer_zip_code_prefix", "c_lat", "c_lng"), "customer_zip_code_prefix", "left"))
     return placed.select("order_id", "order_item_id", "seller_id", "customer_id",
                          haversine_km("s_lat", "s_lng", "c_lat", "c_lng").alias("distance_km"))
 
