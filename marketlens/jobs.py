@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.model import BI_TABLES, CLUSTER_COLUMNS, SCHEMAS, TABLES
-from marketlens.plans import audit, cleaning, estimates, insights, keys, locations, reports, views
+from marketlens.plans import audit, cleaning, estimates, insights, keys, locations, reports, trends, views
 from marketlens.plans.cleaning import cleaned_sql, with_cleaned
 from marketlens.session import new_run_dir
 from marketlens.sources import sinks
@@ -574,3 +574,18 @@ SELECT seller_id, CAST(SUM(price) AS DECIMAL(22,2)) AS total_sales_est
 FROM (SELECT DISTINCT * FROM order_item) GROUP BY seller_id
 ORDER BY total_sales_est DESC, seller_id LIMIT 10
 """
+
+
+# -- monthly and mix reports --------------------------------------------------------------
+
+
+def monthly_sales_by_category(spark: SparkSession, location: str) -> DataFrame:
+    return trends.monthly_sales_by_category(_tables(spark, location, "order_item", "shop_order", "product"))
+
+
+def payment_mix(spark: SparkSession, location: str) -> DataFrame:
+    return trends.payment_mix(_tables(spark, location, "order_payment"))
+
+
+def delivery_performance_by_month(spark: SparkSession, location: str) -> DataFrame:
+    return trends.delivery_performance_by_month(_tables(spark, location, "shop_order"))
