@@ -9,16 +9,16 @@ forbids raises before anything is written.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.model import FOREIGN_KEYS, GEO_ID, GEO_ORDER, PRIMARY_KEYS, TABLES
 from marketlens.operators import integrity
 from marketlens.operators.dense_ids import add_dense_id
 from marketlens.operators.integrity import ConstraintError
-from marketlens.plans.cleaning import cleaned, count_rows, row_counts, summary, with_cleaned
+from marketlens.plans.cleaning import cleaned, count_rows, summary, with_cleaned
 from marketlens.sources.store import TableStore
 
 Tables = Mapping[str, DataFrame]
@@ -230,8 +230,6 @@ def busiest_seller(items: DataFrame) -> DataFrame:
             .orderBy(F.desc("n"), F.asc("seller_id")).limit(1).select("seller_id"))
 
 
-Job = Callable[[SparkSession, str], DataFrame]
-
 
 # -- reference SQL (DuckDB) over the raw tables, for tests --------------------
 

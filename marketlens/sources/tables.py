@@ -109,6 +109,13 @@ def load_tables(spark: SparkSession, location: str,
     return {name: read_table(spark, location, name) for name in names}
 
 
+def load_catalog_tables(spark: SparkSession, database: str | None = None,
+                        names: Iterable[str] = TABLES) -> dict[str, DataFrame]:
+    """Read tables registered in the session catalog, by plain or database-qualified name."""
+    qualified = (lambda n: f"{database}.{n}") if database else (lambda n: n)
+    return {name: conform(spark.table(qualified(name)), name) for name in names}
+
+
 def table_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table: table_name, row_count (repeats included), column_count.
 
