@@ -388,7 +388,7 @@ def sales_by_seller_stream(spark: SparkSession, location: str) -> DataFrame:
 def dedupe_orders_stream(spark: SparkSession, location: str) -> DataFrame:
     store, checkpoint = _stream_dirs(spark, "orders-stream")
     sink = store.path("shop_order")
-    streams.dedupe_stream(_stream(spark, location, "shop_order"), sink, checkpoint)
+    streams.dedupe_stream(_stream(spark, location, "shop_order"), sink, checkpoint, key=["order_id"])
     return spark.read.parquet(sink)
 
 

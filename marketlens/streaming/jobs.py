@@ -1,9 +1,10 @@
 """Streaming jobs: results kept current as rows arrive.
 
 Exact copies may arrive long after the original, so copy removal keeps
-every row (or key) seen so far in Spark's state store; that state lives in
-the checkpoint folder and grows with the distinct rows, which the RocksDB
-state store provider keeps on disk.  Aggregates run in update mode: each
+every key seen so far in Spark's state store; that state lives in the
+checkpoint folder and grows with the distinct keys, which the RocksDB state
+store provider keeps on disk.  For keyed tables, whose equal-key rows are
+copies, only the key is kept; tables without such a key keep whole rows.  Aggregates run in update mode: each
 micro-batch emits only the keys whose value changed, and ``foreachBatch``
 merges them into a result table by stage-and-swap, which is idempotent, so
 a micro-batch replayed after a failure changes nothing.  Progress and state
@@ -53,19 +54,23 @@ def _run(query_writer, available_now: bool):
 def sales_by_seller_stream(items: DataFrame, store: TableStore, checkpoint: str,
                            available_now: bool = True, name: str = "sales_by_seller"):
     """Total item price per seller over distinct item lines, kept in ``store[name]``."""
-    totals = (items.dropDuplicates().groupBy("seller_id")
+    totals = (items.dropDuplicates(["order_id", "order_item_id"]).groupBy("seller_id")
               .agg(F.sum("price").cast(MONEY_SUM).alias("total_sales")))
     return _run(totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
                 .foreachBatch(_merge_into(store, name, ["seller_id"])), available_now)
 
 
-def dedupe_stream(rows: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
+def dedupe_stream(rows: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
+                  key: Sequence[str] | None = None):
     """Append each distinct row once to a Parquet sink, however late its copies come.
 
-    The file sink commits each micro-batch exactly once (its log lives next
-    to the data), so a replayed batch adds nothing.
+    ``key`` names columns whose equal values mark copies (the table's
+    primary key); state then holds keys only.  Without it, whole rows are
+    compared.  The file sink commits each micro-batch exactly once (its log
+    lives next to the data), so a replayed batch adds nothing.
     """
-    return _run(rows.dropDuplicates().writeStream.format("parquet").outputMode("append")
+    distinct = rows.dropDuplicates(list(key)) if key else rows.dropDuplicates()
+    return _run(distinct.writeStream.format("parquet").outputMode("append")
                 .option("checkpointLocation", checkpoint).option("path", sink), available_now)
 
 
@@ -78,7 +83,7 @@ def avg_delivery_days_by_state_stream(orders: DataFrame, customers: DataFrame, s
     micro-batch of distinct orders joins it.
     """
     carrier, delivered = F.col("order_delivered_carrier_date"), F.col("order_delivered_customer_date")
-    o = (orders.dropDuplicates()
+    o = (orders.dropDuplicates(["order_id"])
          .where(carrier.isNotNull() & delivered.isNotNull())
          .select("customer_id", whole_days(delivered, carrier).alias("days")))
     c = distinct_rows(customers.select("customer_id", "customer_state"))
@@ -111,5 +116,5 @@ def audit_stream(orders: DataFrame, log: AuditLog, checkpoint: str, available_no
         if not batch.isEmpty():
             log.append(audit_records(batch, key=key), batch_id)
 
-    return _run(orders.dropDuplicates().writeStream.option("checkpointLocation", checkpoint)
+    return _run(orders.dropDuplicates([key]).writeStream.option("checkpointLocation", checkpoint)
                 .foreachBatch(append), available_now)
