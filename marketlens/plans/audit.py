@@ -46,12 +46,23 @@ class AuditLog:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(self.path).select(*LOG_COLUMNS)
 
+    def _batch_ids(self) -> list[int]:
+        """Batch ids present in the log, from its partition folders (no data read)."""
+        fs, Path = self._store._fs, self._store._Path
+        if not fs.exists(Path(self.path)):
+            return []
+        names = [s.getPath().getName() for s in fs.listStatus(Path(self.path))]
+        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id="))
+
     def next_id(self, batch_id: int) -> int:
-        """One more than the largest id of batches before ``batch_id``."""
-        if not self._exists():
+        """One more than the largest id of batches before ``batch_id``.
+
+        Ids grow with the batch id, so only the latest earlier batch is read.
+        """
+        earlier = [b for b in self._batch_ids() if b < batch_id]
+        if not earlier:
             return 1
-        top = (self.spark.read.parquet(self.path).where(F.col("batch_id") < batch_id)
-               .agg(F.max("id")).first()[0])
+        top = self.spark.read.parquet(f"{self.path}/batch_id={earlier[-1]}").agg(F.max("id")).first()[0]
         return (top or 0) + 1
 
     def has_batch(self, batch_id: int) -> bool:
