@@ -62,3 +62,19 @@ def test_append_audit_log_job_numbers_every_distinct_order(spark, data_root):
     n = spark.read.parquet(f"{d}/shop_order.parquet").distinct().count()
     ids = sorted(r.id for r in log.select("id").collect())
     assert ids == list(range(1, n + 1))
+
+
+def test_audit_payload_round_trips_every_distinct_order(spark, data_root):
+    d = os.path.join(data_root, "odd")
+    records = jobs.audit_order_inserts(spark, d)
+    schema = "customer_id string, order_status string, order_purchase_timestamp string"
+    parsed = records.select("record_id", F.from_json("new_data", schema).alias("p")).select(
+        "record_id", "p.customer_id", "p.order_status",
+        F.to_timestamp_ntz("p.order_purchase_timestamp").alias("ts"))
+    orders = spark.read.parquet(f"{d}/shop_order.parquet").select(
+        "order_id", "customer_id", "order_status", "order_purchase_timestamp").distinct()
+    assert parsed.count() == orders.count()
+    assert parsed.exceptAll(orders).count() == 0
+    assert records.where("new_data LIKE '% %:%' AND new_data LIKE '%\", \"%'").count() == 0
+    keys = records.select(F.expr("json_object_keys(new_data)").alias("k")).distinct().collect()
+    assert [r.k for r in keys] == [["customer_id", "order_status", "order_purchase_timestamp"]]
