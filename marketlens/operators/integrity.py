@@ -58,12 +58,13 @@ def split_rows(df: DataFrame, where: Column | DataFrame,
 
     ``where`` is either a condition (rows where it is NULL are kept, as a SQL
     DELETE does) or a DataFrame of key values; then the rows whose ``key``
-    columns match one of them are removed.
+    columns match one of them are removed.  A key set that a count shows
+    small is broadcast, so the table is not shuffled to meet it.
     """
     if isinstance(where, Column):
         return df.where(F.coalesce(~where, F.lit(True))), df.where(where)
     cols = list(key or where.columns)
-    keys = where.select(*cols).distinct()
+    keys = broadcast_if_small(where.select(*cols).distinct())
     return df.join(keys, cols, "left_anti"), df.join(keys, cols, "left_semi")
 
 
@@ -113,7 +114,7 @@ def set_null_where(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
 def delete_blockers(child: DataFrame, child_column: str, doomed_keys: DataFrame,
                     key_column: str) -> DataFrame:
     """Child rows that still refer to parent keys being deleted (RESTRICT)."""
-    keys = doomed_keys.select(F.col(key_column).alias(child_column)).distinct()
+    keys = broadcast_if_small(doomed_keys.select(F.col(key_column).alias(child_column)).distinct())
     return child.join(keys, child_column, "left_semi")
 
 
@@ -135,7 +136,7 @@ def check_new_keys_unique(parent_after: DataFrame, key: str, mapping: DataFrame)
     Only rows whose key is among the new values can collide, so the parent is
     semi-joined to the new keys before counting.
     """
-    new_keys = mapping.select(F.col("new").alias(key)).distinct()
+    new_keys = broadcast_if_small(mapping.select(F.col("new").alias(key)).distinct())
     clashes = (parent_after.select(key).join(new_keys, key, "left_semi")
                .groupBy(key).count().where(F.col("count") > 1))
     first = clashes.first()

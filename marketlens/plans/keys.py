@@ -18,6 +18,7 @@ from marketlens.model import FOREIGN_KEYS, GEO_ID, GEO_ORDER, PRIMARY_KEYS, TABL
 from marketlens.operators import integrity
 from marketlens.operators.dense_ids import add_dense_id
 from marketlens.operators.integrity import ConstraintError
+from marketlens.operators.joins import broadcast_if_small
 from marketlens.plans.cleaning import cleaned, count_rows, summary, with_cleaned
 from marketlens.sources.store import TableStore
 
@@ -206,7 +207,8 @@ def rekey(store: TableStore, parent: str, key: str, mapping: DataFrame,
             columns[fk.child] = fk.child_column
     for name in report:
         columns.setdefault(name, None)
-    hits = count_rows({n: live[n].join(mapping.select(F.col("old").alias(c)).distinct(), c, "left_semi")
+    old_keys = broadcast_if_small(mapping.select("old").distinct())
+    hits = count_rows({n: live[n].join(old_keys.withColumnRenamed("old", c), c, "left_semi")
                        for n, c in columns.items() if c is not None})
     store.replace(changed)
     after = count_rows(store.tables(columns))
