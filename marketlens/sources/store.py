@@ -62,7 +62,7 @@ class TableStore:
             raise OSError(f"could not move {src} to {dst}")
 
     def _remove_own(self, path: str) -> None:
-        """Delete a backup this run created by moving a live table aside."""
+        """Delete a folder this run created (a staging attempt or a backup)."""
         self._fs.delete(self._Path(path), True)
 
     def _runs_of(self, folder: str, name: str) -> list[tuple[int, str]]:
@@ -136,6 +136,9 @@ class TableStore:
         """Write ``df`` in full as this run's staged copy of ``name``."""
         self.recover(name)
         staged = self._staging(name)
+        if self._exists(staged):
+            # Left by a failed attempt of this same run; the name is unique to it.
+            self._remove_own(staged)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -87,3 +87,14 @@ def test_audit_stream_ids_stay_dense_across_restarts(spark, sf001, scratch):
     n = spark.read.parquet(f"{sf001}/shop_order.parquet").distinct().count()
     assert sorted(r.id for r in got) == list(range(1, n + 1))
     assert len({r.record_id for r in got}) == n
+
+
+def test_replayed_micro_batch_changes_nothing(spark):
+    store = jobs.new_store(spark, "merge-replay")
+    merge = streams._merge_into(store, "totals", ["seller_id"])
+    first = spark.createDataFrame([("s1", 10), ("s2", 5)], "seller_id string, total long")
+    merge(first, 0)
+    update = spark.createDataFrame([("s2", 7), ("s3", 1)], "seller_id string, total long")
+    merge(update, 1)
+    merge(update, 1)
+    assert sorted(tuple(r) for r in store.read("totals").collect()) == [("s1", 10), ("s2", 7), ("s3", 1)]
