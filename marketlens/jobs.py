@@ -31,37 +31,45 @@ def _tables(spark: SparkSession, location: str, *names: str):
 # -- reports ----------------------------------------------------------------
 
 def sales_by_seller(spark: SparkSession, location: str) -> DataFrame:
+    """Total item price per seller over distinct item lines, highest first."""
     return reports.sales_by_seller(_tables(spark, location, "order_item"))
 
 
 def top_customers_in_period(spark: SparkSession, location: str) -> DataFrame:
+    """The ten people who spent most on items in 2017-01-01..2018-12-31."""
     return reports.top_customers_in_period(
         _tables(spark, location, "shop_order", "shop_customer", "order_item"))
 
 
 def avg_review_by_seller(spark: SparkSession, location: str) -> DataFrame:
+    """Item-weighted mean review score per seller, over cleaned reviews."""
     return reports.avg_review_by_seller(_tables(spark, location, "order_review", "order_item"))
 
 
 def orders_in_period(spark: SparkSession, location: str) -> DataFrame:
+    """Orders of 2017-01-01..2018-12-31 with person, city, state and total paid."""
     return reports.orders_in_period(
         _tables(spark, location, "shop_order", "shop_customer", "order_payment"))
 
 
 def top_products_in_period(spark: SparkSession, location: str) -> DataFrame:
+    """The five products with the most item lines in 2017-01-01..2018-12-31."""
     return reports.top_products_in_period(_tables(spark, location, "order_item", "shop_order"))
 
 
 def most_delayed_orders(spark: SparkSession, location: str) -> DataFrame:
+    """The ten orders of 2017-01-01..2018-12-31 delivered most days after the estimate."""
     return reports.most_delayed_orders(_tables(spark, location, "shop_order"))
 
 
 def top_customers_by_payment(spark: SparkSession, location: str) -> DataFrame:
+    """The ten people with the largest all-time payments."""
     return reports.top_customers_by_payment(
         _tables(spark, location, "shop_order", "shop_customer", "order_payment"))
 
 
 def avg_delivery_days_by_state(spark: SparkSession, location: str) -> DataFrame:
+    """Mean carrier-to-delivery calendar days per customer state."""
     return reports.avg_delivery_days_by_state(_tables(spark, location, "shop_order", "shop_customer"))
 
 
@@ -98,52 +106,64 @@ def _dedupe(spark: SparkSession, location: str, name: str) -> DataFrame:
 
 
 def dedupe_customers(spark: SparkSession, location: str) -> DataFrame:
+    """Write the distinct customer rows as the new customer table."""
     return _dedupe(spark, location, "shop_customer")
 
 
 def dedupe_orders(spark: SparkSession, location: str) -> DataFrame:
+    """Write the distinct order rows as the new order table."""
     return _dedupe(spark, location, "shop_order")
 
 
 def dedupe_order_items(spark: SparkSession, location: str) -> DataFrame:
+    """Write the distinct item lines as the new item table."""
     return _dedupe(spark, location, "order_item")
 
 
 def dedupe_payments(spark: SparkSession, location: str) -> DataFrame:
+    """Write the distinct payment rows as the new payment table."""
     return _dedupe(spark, location, "order_payment")
 
 
 def dedupe_reviews(spark: SparkSession, location: str) -> DataFrame:
+    """Write the distinct review rows as the new review table (conflicts stay)."""
     return _dedupe(spark, location, "order_review")
 
 
 def dedupe_products(spark: SparkSession, location: str) -> DataFrame:
+    """Write the distinct product rows as the new product table."""
     return _dedupe(spark, location, "product")
 
 
 def dedupe_sellers(spark: SparkSession, location: str) -> DataFrame:
+    """Write the distinct seller rows as the new seller table."""
     return _dedupe(spark, location, "seller")
 
 
 def dedupe_geo_locations(spark: SparkSession, location: str) -> DataFrame:
+    """Write the distinct location rows as the new location table."""
     return _dedupe(spark, location, "geo_location")
 
 
 def duplicate_review_ids(spark: SparkSession, location: str) -> DataFrame:
+    """Review ids on two or more distinct review rows, with that count."""
     return cleaning.duplicate_review_ids(_tables(spark, location, "order_review"))
 
 
 def drop_conflicting_review_ids(spark: SparkSession, location: str) -> DataFrame:
+    """Write the reviews without any conflicting review id."""
     store = new_store(spark, "reviews")
     return store.write("order_review",
                        cleaning.drop_conflicting_review_ids(_tables(spark, location, "order_review")))
 
 
 def duplicate_item_keys(spark: SparkSession, location: str) -> DataFrame:
+    """Item keys on several raw rows, telling copies from conflicts."""
     return cleaning.duplicate_item_keys(_tables(spark, location, "order_item"))
 
 
 def duplicate_payment_keys(spark: SparkSession, location: str) -> DataFrame:
+    """Payment keys on several raw rows, telling copies from conflicts."""
     return cleaning.duplicate_payment_keys(_tables(spark, location, "order_payment"))
 
 
@@ -153,24 +173,29 @@ def clean_tables(spark: SparkSession, location: str) -> DataFrame:
 
 
 def prepare_database(spark: SparkSession, location: str) -> DataFrame:
+    """Clean, number locations, check keys and swap a new database in."""
     return keys.prepare_database(load_tables(spark, location), new_store(spark, "prepare"))
 
 
 # -- keys ---------------------------------------------------------------------------
 
 def validate_constraints(spark: SparkSession, location: str) -> DataFrame:
+    """Violations per declared key in the raw tables."""
     return keys.validate_constraints(load_tables(spark, location))
 
 
 def primary_key_violations(spark: SparkSession, location: str) -> DataFrame:
+    """Repeated or NULL key values in the cleaned tables."""
     return keys.primary_key_violations(cleaned_tables(spark, location))
 
 
 def foreign_key_orphans(spark: SparkSession, location: str) -> DataFrame:
+    """Child values without a parent in the cleaned tables, per reference."""
     return keys.foreign_key_orphans(cleaned_tables(spark, location))
 
 
 def add_geolocation_ids(spark: SparkSession, location: str) -> DataFrame:
+    """Write the distinct locations with dense ids in prefix and point order."""
     store = new_store(spark, "geo-ids")
     store.write("geo_location", keys.add_geolocation_ids(_tables(spark, location, "geo_location")))
     return store.spark.read.parquet(store.path("geo_location"))
@@ -267,14 +292,17 @@ def rekey_zip_prefixes(spark: SparkSession, location: str) -> DataFrame:
 # -- locations ------------------------------------------------------------------------
 
 def zip_centroids(spark: SparkSession, location: str) -> DataFrame:
+    """Mean point of each zip prefix's distinct locations."""
     return locations.zip_centroids(_tables(spark, location, "geo_location"))
 
 
 def sellers_within_radius(spark: SparkSession, location: str) -> DataFrame:
+    """Sellers within 1000 km of (-18, -52), nearest first."""
     return locations.sellers_within_radius(_tables(spark, location, "seller", "geo_location"))
 
 
 def sellers_within_radius_of_zip(spark: SparkSession, location: str) -> DataFrame:
+    """Sellers within 100 km of the best-covered prefix's centroid."""
     return locations.sellers_within_radius_of_zip(_tables(spark, location, "seller", "geo_location"))
 
 
@@ -282,39 +310,47 @@ _SHIPPING = ("order_item", "shop_order", "shop_customer", "seller", "geo_locatio
 
 
 def item_shipping_distance(spark: SparkSession, location: str) -> DataFrame:
+    """Seller-to-customer distance of every distinct item line."""
     return locations.item_shipping_distance(_tables(spark, location, *_SHIPPING))
 
 
 def avg_shipping_distance_by_state(spark: SparkSession, location: str) -> DataFrame:
+    """Mean item-line shipping distance per customer state."""
     return locations.avg_shipping_distance_by_state(_tables(spark, location, *_SHIPPING))
 
 
 # -- order health -----------------------------------------------------------------------
 
 def seller_scorecard(spark: SparkSession, location: str) -> DataFrame:
+    """Per seller: item lines, sales and item-weighted review score."""
     return insights.seller_scorecard(_tables(spark, location, "seller", "order_item", "order_review"))
 
 
 def late_orders_by_state(spark: SparkSession, location: str) -> DataFrame:
+    """Per state: delivered orders of 2017-2018 and the late ones among them."""
     return insights.late_orders_by_state(_tables(spark, location, "shop_order", "shop_customer"))
 
 
 def order_payment_reconciliation(spark: SparkSession, location: str) -> DataFrame:
+    """Item, freight and paid totals per order, and the gap between them."""
     return insights.order_payment_reconciliation(
         _tables(spark, location, "shop_order", "order_item", "order_payment"))
 
 
 def person_rollup(spark: SparkSession, location: str) -> DataFrame:
+    """Per person: accounts, orders, item spend and payments."""
     return insights.person_rollup(
         _tables(spark, location, "shop_customer", "shop_order", "order_item", "order_payment"))
 
 
 def orders_missing_children(spark: SparkSession, location: str) -> DataFrame:
+    """Orders without item lines, payments or a review."""
     return insights.orders_missing_children(
         _tables(spark, location, "shop_order", "order_item", "order_payment", "order_review"))
 
 
 def delivery_time_anomalies(spark: SparkSession, location: str) -> DataFrame:
+    """Orders whose delivery timestamps run backwards."""
     return insights.delivery_time_anomalies(_tables(spark, location, "shop_order"))
 
 
@@ -327,11 +363,13 @@ def publish_bi_extract(spark: SparkSession, location: str) -> DataFrame:
 
 
 def write_clustered_tables(spark: SparkSession, location: str) -> DataFrame:
+    """Write the lookup tables bucketed and sorted by their key columns."""
     target = new_run_dir(spark, "clustered")
     return sinks.write_clustered_tables(cleaned_tables(spark, location), target)
 
 
 def write_orders_by_purchase_month(spark: SparkSession, location: str) -> DataFrame:
+    """Write cleaned orders partitioned by purchase month."""
     target = new_run_dir(spark, "orders-by-month")
     orders = cleaned_tables(spark, location, "shop_order")["shop_order"]
     return sinks.write_orders_by_month(orders, f"{target}/shop_order.parquet")
@@ -380,12 +418,14 @@ def _stream(spark: SparkSession, location: str, name: str):
 
 
 def sales_by_seller_stream(spark: SparkSession, location: str) -> DataFrame:
+    """Sales per seller, kept current from a stream of item lines."""
     store, checkpoint = _stream_dirs(spark, "sales-stream")
     streams.sales_by_seller_stream(_stream(spark, location, "order_item"), store, checkpoint)
     return store.read("sales_by_seller")
 
 
 def dedupe_orders_stream(spark: SparkSession, location: str) -> DataFrame:
+    """Each distinct order written once from a stream of order rows."""
     store, checkpoint = _stream_dirs(spark, "orders-stream")
     sink = store.path("shop_order")
     streams.dedupe_stream(_stream(spark, location, "shop_order"), sink, checkpoint, key=["order_id"])
@@ -393,6 +433,7 @@ def dedupe_orders_stream(spark: SparkSession, location: str) -> DataFrame:
 
 
 def avg_delivery_days_by_state_stream(spark: SparkSession, location: str) -> DataFrame:
+    """Delivery days per state, kept current from a stream of orders."""
     store, checkpoint = _stream_dirs(spark, "delivery-stream")
     streams.avg_delivery_days_by_state_stream(_stream(spark, location, "shop_order"),
                                               _tables(spark, location, "shop_customer")["shop_customer"],
@@ -401,6 +442,7 @@ def avg_delivery_days_by_state_stream(spark: SparkSession, location: str) -> Dat
 
 
 def review_conflicts_stream(spark: SparkSession, location: str) -> DataFrame:
+    """Conflicting review ids, flagged from a stream of reviews."""
     store, checkpoint = _stream_dirs(spark, "review-stream")
     streams.review_conflicts_stream(_stream(spark, location, "order_review"), store, checkpoint)
     if not store.exists("review_conflicts"):
@@ -409,6 +451,7 @@ def review_conflicts_stream(spark: SparkSession, location: str) -> DataFrame:
 
 
 def audit_order_inserts_stream(spark: SparkSession, location: str) -> DataFrame:
+    """Audit records for orders arriving on a stream, with dense ids."""
     root = new_run_dir(spark, "audit-stream")
     log = audit.AuditLog(spark, f"{root}/audit_log.parquet")
     streams.audit_stream(_stream(spark, location, "shop_order"), log, f"{root}/_checkpoint")
@@ -418,14 +461,17 @@ def audit_order_inserts_stream(spark: SparkSession, location: str) -> DataFrame:
 # -- estimates ------------------------------------------------------------------------------------
 
 def approx_top_products_in_period(spark: SparkSession, location: str) -> DataFrame:
+    """Top five products of 2017-2018 from a frequent-items sketch."""
     return estimates.approx_top_products_in_period(_tables(spark, location, "order_item", "shop_order"))
 
 
 def approx_top_sellers_by_sales(spark: SparkSession, location: str) -> DataFrame:
+    """Top ten sellers by sales (summed exactly; see the estimates module)."""
     return estimates.approx_top_sellers_by_sales(_tables(spark, location, "order_item"))
 
 
 def approx_people_in_period(spark: SparkSession, location: str) -> DataFrame:
+    """Distinct people who ordered in 2017-2018, from a HyperLogLog++ sketch."""
     return estimates.approx_people_in_period(_tables(spark, location, "shop_order", "shop_customer"))
 
 
@@ -580,12 +626,15 @@ ORDER BY total_sales_est DESC, seller_id LIMIT 10
 
 
 def monthly_sales_by_category(spark: SparkSession, location: str) -> DataFrame:
+    """Item lines and sales per purchase month and product category."""
     return trends.monthly_sales_by_category(_tables(spark, location, "order_item", "shop_order", "product"))
 
 
 def payment_mix(spark: SparkSession, location: str) -> DataFrame:
+    """Payments, value and mean installments per payment type."""
     return trends.payment_mix(_tables(spark, location, "order_payment"))
 
 
 def delivery_performance_by_month(spark: SparkSession, location: str) -> DataFrame:
+    """Delivered and late orders, and mean days versus the estimate, per month."""
     return trends.delivery_performance_by_month(_tables(spark, location, "shop_order"))
