@@ -27,12 +27,16 @@ def distinct_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key value, for tables whose equal-key rows are exact copies.
 
     Equal to :func:`distinct_rows` under that promise (which the keyed
-    marketplace tables give), but it groups on the key alone: the result is
-    hash-partitioned by the key, so a following join or aggregation on the
-    key needs no further shuffle, and since the key is unique among distinct
-    rows, that partitioning cannot be skewed.
+    marketplace tables give).  For a one-column key it groups on the key
+    alone: the result is hash-partitioned by the key, so a following join or
+    aggregation on it needs no further shuffle, and since the key is unique
+    among distinct rows, that partitioning cannot be skewed.  A composite key
+    gives no partitioning a later step can use, so there the cheaper
+    hash-based distinct over the (narrow) projection is used.
     """
-    return df.dropDuplicates(list(keys))
+    if len(keys) == 1:
+        return df.dropDuplicates(list(keys))
+    return df.distinct()
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str], count_name: str = "row_count") -> DataFrame:
