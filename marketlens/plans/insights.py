@@ -40,7 +40,8 @@ def late_orders_by_state(t: Tables, start: dt.date | str = DEFAULT_START,
     """Per state: delivered orders in a period, and how many came after the estimate."""
     delivered, estimated = F.col("order_delivered_customer_date"), F.col("order_estimated_delivery_date")
     o = orders(t, "customer_id", "order_delivered_customer_date", "order_estimated_delivery_date",
-               where=period_filter(start, end) & delivered.isNotNull() & estimated.isNotNull())
+               where=period_filter(start, end) & delivered.isNotNull() & estimated.isNotNull(),
+               by_order=False)
     return (o.join(customers(t, "customer_state"), "customer_id")
             .groupBy(F.col("customer_state").alias("state"))
             .agg(F.count(F.lit(1)).alias("delivered_orders"),

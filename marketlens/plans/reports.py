@@ -40,12 +40,17 @@ def items(t: Tables, *cols: str) -> DataFrame:
     return distinct_by_key(t["order_item"].select(*keys, *[c for c in cols if c not in keys]), keys)
 
 
-def orders(t: Tables, *cols: str, where=None) -> DataFrame:
-    """Distinct orders (optionally filtered) with the given columns."""
+def orders(t: Tables, *cols: str, where=None, by_order: bool = True) -> DataFrame:
+    """Distinct orders (optionally filtered) with the given columns.
+
+    ``by_order`` leaves them partitioned by order id, for a following join
+    on it; otherwise a plain hash distinct is cheaper.
+    """
     o = t["shop_order"]
     if where is not None:
         o = o.where(where)
-    return distinct_by_key(o.select("order_id", *[c for c in cols if c != "order_id"]), ["order_id"])
+    o = o.select("order_id", *[c for c in cols if c != "order_id"])
+    return distinct_by_key(o, ["order_id"]) if by_order else o.distinct()
 
 
 def customers(t: Tables, *cols: str) -> DataFrame:
@@ -155,7 +160,7 @@ def delivery_days(t: Tables) -> DataFrame:
     """Delivered orders with carrier and delivery times, joined to the account's state."""
     carrier, delivered = F.col("order_delivered_carrier_date"), F.col("order_delivered_customer_date")
     o = orders(t, "customer_id", "order_delivered_carrier_date", "order_delivered_customer_date",
-               where=carrier.isNotNull() & delivered.isNotNull())
+               where=carrier.isNotNull() & delivered.isNotNull(), by_order=False)
     return (o.join(customers(t, "customer_state"), "customer_id")
             .select(F.col("customer_state").alias("state"),
                     whole_days(delivered, carrier).alias("days")))

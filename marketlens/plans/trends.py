@@ -63,7 +63,7 @@ def delivery_performance_by_month(t: Tables) -> DataFrame:
     """
     delivered, estimated = F.col("order_delivered_customer_date"), F.col("order_estimated_delivery_date")
     o = orders(t, "order_purchase_timestamp", "order_delivered_customer_date", "order_estimated_delivery_date",
-               where=delivered.isNotNull() & estimated.isNotNull())
+               where=delivered.isNotNull() & estimated.isNotNull(), by_order=False)
     return (o.groupBy(purchase_month().alias("purchase_month"))
             .agg(F.count(F.lit(1)).alias("delivered_orders"),
                  F.count(F.when(delivered > estimated, True)).alias("late_orders"),
