@@ -62,7 +62,9 @@ def hand_tables(spark) -> dict:
          ("o3", "c3", "delivered", "2020-01-31 00:00", "2020-02-01 09:00", "2020-02-13 09:00", "2020-02-10 00:00"),
          ("o4", "c1", "delivered", "2020-01-31 00:01", "2020-02-05 10:00", "2020-02-07 10:00", "2020-02-02 00:00"),
          ("o5", "c4", "canceled", "2020-01-20 09:00", None, None, "2020-02-01 00:00")]
-    t = lambda s: ts(s) if s else None
+    def t(s):
+        return ts(s) if s else None
+
     orders = [dict(order_id=a, customer_id=b, order_status=c, order_purchase_timestamp=t(d),
                    order_delivered_carrier_date=t(e), order_delivered_customer_date=t(f),
                    order_estimated_delivery_date=t(g)) for a, b, c, d, e, f, g in o]

@@ -12,7 +12,9 @@ DISTANCES = [((0, 0), (0, 0), D("0.00")), ((0, 0), (0, 0.009), D("1.00")), ((0,
 
 
 def test_known_distances(spark):
-    f = lambda v: None if v is None else float(v)
+    def f(v):
+        return None if v is None else float(v)
+
     data = [(f(a[0]), f(a[1]), f(b[0]), f(b[1])) for a, b, _ in DISTANCES]
     df = spark.createDataFrame(data, "lat1 double, lng1 double, lat2 double, lng2 double")
     got = [r[0] for r in df.select(haversine_km("lat1", "lng1", "lat2", "lng2")).collect()]

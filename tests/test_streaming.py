@@ -43,7 +43,9 @@ def test_sales_stream_survives_restart_and_late_copies(spark, sf001, scratch):
     parts = _arrivals(spark, sf001, "order_item", f"{scratch}/parts")
     inbox, store = f"{scratch}/inbox", TableStore(spark, f"{scratch}/out")
     _land(spark, parts[:2], inbox, "order_item")
-    stream = lambda: read_table_stream(spark, inbox, "order_item", max_files_per_trigger=1)
+    def stream():
+        return read_table_stream(spark, inbox, "order_item", max_files_per_trigger=1)
+
     streams.sales_by_seller_stream(stream(), store, f"{scratch}/ck")
     _land(spark, parts[2:], inbox, "order_item")
     streams.sales_by_seller_stream(stream(), store, f"{scratch}/ck")
@@ -57,7 +59,9 @@ def test_dedupe_stream_writes_each_distinct_row_once(spark, sf001, scratch):
     parts = _arrivals(spark, sf001, "shop_order", f"{scratch}/parts")
     inbox = f"{scratch}/inbox"
     _land(spark, parts[:3], inbox, "shop_order")
-    stream = lambda: read_table_stream(spark, inbox, "shop_order", max_files_per_trigger=1)
+    def stream():
+        return read_table_stream(spark, inbox, "shop_order", max_files_per_trigger=1)
+
     streams.dedupe_stream(stream(), f"{scratch}/sink", f"{scratch}/ck")
     _land(spark, parts[3:], inbox, "shop_order")
     streams.dedupe_stream(stream(), f"{scratch}/sink", f"{scratch}/ck")
@@ -78,7 +82,9 @@ def test_audit_stream_ids_stay_dense_across_restarts(spark, sf001, scratch):
     parts = _arrivals(spark, sf001, "shop_order", f"{scratch}/parts", parts=3)
     inbox = f"{scratch}/inbox"
     log = AuditLog(spark, f"{scratch}/audit_log.parquet")
-    stream = lambda: read_table_stream(spark, inbox, "shop_order", max_files_per_trigger=1)
+    def stream():
+        return read_table_stream(spark, inbox, "shop_order", max_files_per_trigger=1)
+
     _land(spark, parts[:1], inbox, "shop_order")
     streams.audit_stream(stream(), log, f"{scratch}/ck")
     _land(spark, parts[1:], inbox, "shop_order")
