@@ -36,6 +36,11 @@ def in_period(column: str | Column, start: dt.date | str, end: dt.date | str) ->
     return col.between(midnight(start), midnight(end))
 
 
+def month_of(value: dt.date | str) -> str:
+    """The 'yyyy-MM' month of a date."""
+    return as_date(value).strftime("%Y-%m")
+
+
 def whole_days(end: str | Column, start: str | Column) -> Column:
     """Calendar days from ``start`` to ``end``, ignoring the time of day."""
     return F.datediff(F.to_date(end), F.to_date(start))

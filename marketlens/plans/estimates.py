@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.period import DEFAULT_END, DEFAULT_START
-from marketlens.plans.reports import MONEY_SUM, items, period_filter
+from marketlens.plans.reports import MONEY_SUM, items, period_orders
 
 Tables = Mapping[str, DataFrame]
 
@@ -31,7 +31,7 @@ TRACKED_ITEMS = 10_000
 
 def approx_people_in_period(t: Tables, start: dt.date | str = DEFAULT_START,
                             end: dt.date | str = DEFAULT_END, rsd: float = 0.005) -> DataFrame:
-    o = t["shop_order"].where(period_filter(start, end)).select("customer_id")
+    o = period_orders(t, start, end).select("customer_id")
     c = t["shop_customer"].select("customer_id", "customer_unique_id")
     people = o.join(c, "customer_id")
     return people.agg(F.approx_count_distinct("customer_unique_id", rsd).cast("double").alias("people_est"))
@@ -40,7 +40,7 @@ def approx_people_in_period(t: Tables, start: dt.date | str = DEFAULT_START,
 def approx_top_products_in_period(t: Tables, start: dt.date | str = DEFAULT_START,
                                   end: dt.date | str = DEFAULT_END, n: int = 5,
                                   tracked: int = TRACKED_ITEMS) -> DataFrame:
-    in_period_orders = t["shop_order"].where(period_filter(start, end)).select("order_id")
+    in_period_orders = period_orders(t, start, end).select("order_id")
     lines = items(t, "product_id").join(in_period_orders, "order_id", "left_semi")
     top = lines.agg(F.expr(f"approx_top_k(product_id, {int(n)}, {int(tracked)})").alias("top"))
     return (top.select(F.explode("top").alias("e"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.period import DEFAULT_END, DEFAULT_START
 from marketlens.operators.cleaning import distinct_by_key, distinct_rows
 from marketlens.plans.reports import (MONEY_SUM, avg_review_by_seller, customers, items, orders,
-                                      payments_per_order, period_filter)
+                                      payments_per_order)
 
 Tables = Mapping[str, DataFrame]
 
@@ -40,7 +40,7 @@ def late_orders_by_state(t: Tables, start: dt.date | str = DEFAULT_START,
     """Per state: delivered orders in a period, and how many came after the estimate."""
     delivered, estimated = F.col("order_delivered_customer_date"), F.col("order_estimated_delivery_date")
     o = orders(t, "customer_id", "order_delivered_customer_date", "order_estimated_delivery_date",
-               where=period_filter(start, end) & delivered.isNotNull() & estimated.isNotNull(),
+               where=delivered.isNotNull() & estimated.isNotNull(), period=(start, end),
                by_order=False)
     return (o.join(customers(t, "customer_state"), "customer_id")
             .groupBy(F.col("customer_state").alias("state"))

@@ -25,7 +25,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.period import DEFAULT_END, DEFAULT_START, in_period, whole_days
+from marketlens.functions.period import DEFAULT_END, DEFAULT_START, in_period, month_of, whole_days
 from marketlens.operators.cleaning import distinct_by_key, drop_conflicting_keys
 
 Tables = Mapping[str, DataFrame]
@@ -40,13 +40,14 @@ def items(t: Tables, *cols: str) -> DataFrame:
     return distinct_by_key(t["order_item"].select(*keys, *[c for c in cols if c not in keys]), keys)
 
 
-def orders(t: Tables, *cols: str, where=None, by_order: bool = True) -> DataFrame:
+def orders(t: Tables, *cols: str, where=None, period=None, by_order: bool = True) -> DataFrame:
     """Distinct orders (optionally filtered) with the given columns.
 
-    ``by_order`` leaves them partitioned by order id, for a following join
-    on it; otherwise a plain hash distinct is cheaper.
+    ``period`` is a (start, end) pair of purchase dates.  ``by_order``
+    leaves the rows partitioned by order id, for a following join on it;
+    otherwise a plain hash distinct is cheaper.
     """
-    o = t["shop_order"]
+    o = t["shop_order"] if period is None else period_orders(t, *period)
     if where is not None:
         o = o.where(where)
     o = o.select("order_id", *[c for c in cols if c != "order_id"])
@@ -74,6 +75,22 @@ def period_filter(start, end):
     return in_period("order_purchase_timestamp", start, end)
 
 
+# Partition column of orders written by purchase month.
+MONTH_COLUMN = "purchase_month"
+
+
+def period_orders(t: Tables, start, end) -> DataFrame:
+    """Raw order rows purchased in a period.
+
+    When the order table is stored partitioned by purchase month, the month
+    range is added as a partition filter, so only those months are read.
+    """
+    o = t["shop_order"]
+    if MONTH_COLUMN in o.columns:
+        o = o.where(F.col(MONTH_COLUMN).between(month_of(start), month_of(end)))
+    return o.where(period_filter(start, end))
+
+
 # -- the reports ------------------------------------------------------------
 
 def sales_by_seller(t: Tables) -> DataFrame:
@@ -91,7 +108,7 @@ def top_customers_in_period(t: Tables, start: dt.date | str = DEFAULT_START,
     accounts).  Orders without items or without a known account drop out.
     """
     per_order = items(t, "price").groupBy("order_id").agg(F.sum("price").alias("order_total"))
-    spend = orders(t, "customer_id", where=period_filter(start, end)).join(per_order, "order_id")
+    spend = orders(t, "customer_id", period=(start, end)).join(per_order, "order_id")
     per_person = (spend.join(customers(t, "customer_unique_id"), "customer_id")
                   .groupBy("customer_unique_id")
                   .agg(F.count("order_id").alias("order_count"),
@@ -114,8 +131,7 @@ def orders_in_period(t: Tables, start: dt.date | str = DEFAULT_START,
 
     Unpaid orders keep a NULL total; orders of unknown accounts drop out.
     """
-    o = orders(t, "order_status", "order_purchase_timestamp", "customer_id",
-               where=period_filter(start, end))
+    o = orders(t, "order_status", "order_purchase_timestamp", "customer_id", period=(start, end))
     paid = o.join(payments_per_order(t), "order_id", "left")
     c = customers(t, "customer_unique_id", "customer_city", "customer_state")
     return (paid.join(c, "customer_id")
@@ -128,7 +144,7 @@ def orders_in_period(t: Tables, start: dt.date | str = DEFAULT_START,
 def top_products_in_period(t: Tables, start: dt.date | str = DEFAULT_START,
                            end: dt.date | str = DEFAULT_END, n: int = 5) -> DataFrame:
     """The ``n`` products with the most item lines among orders in a period."""
-    in_period_orders = t["shop_order"].where(period_filter(start, end)).select("order_id")
+    in_period_orders = period_orders(t, start, end).select("order_id")
     lines = items(t, "product_id").join(in_period_orders, "order_id", "left_semi")
     return (lines.groupBy("product_id").agg(F.count("product_id").alias("units_sold"))
             .orderBy(F.desc("units_sold"), F.asc("product_id")).limit(n))
@@ -138,9 +154,8 @@ def most_delayed_orders(t: Tables, start: dt.date | str = DEFAULT_START,
                         end: dt.date | str = DEFAULT_END, n: int = 10) -> DataFrame:
     """The ``n`` orders in a period delivered the most calendar days after the estimate."""
     delivered, estimated = F.col("order_delivered_customer_date"), F.col("order_estimated_delivery_date")
-    late = (t["shop_order"]
-            .where(period_filter(start, end) & delivered.isNotNull() & estimated.isNotNull()
-                   & (delivered > estimated))
+    late = (period_orders(t, start, end)
+            .where(delivered.isNotNull() & estimated.isNotNull() & (delivered > estimated))
             .select("order_id", estimated.alias("estimated_at"), delivered.alias("delivered_at"))
             .distinct())
     return (late.withColumn("days_late", whole_days("delivered_at", "estimated_at"))

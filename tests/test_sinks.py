@@ -65,3 +65,17 @@ def test_declared_schema_rejects_unreadable_type_and_passes_extra_columns(spark,
 def test_load_raw_tables_counts(spark, sf0001):
     out = {r.table_name: (r.row_count, r.column_count) for r in jobs.load_raw_tables(spark, sf0001).collect()}
     assert out["seller"] == (spark.read.parquet(f"{sf0001}/seller.parquet").count(), 4)
+
+
+def test_period_reports_prune_month_partitions(spark, sf001):
+    from marketlens.plans import reports
+    from marketlens.sources.tables import load_tables
+    target = jobs.new_run_dir(spark, "months-pruning")
+    t = load_tables(spark, sf001, ("shop_order", "shop_customer", "order_payment"))
+    sinks.write_orders_by_month(t["shop_order"], f"{target}/shop_order.parquet")
+    monthly = dict(t, shop_order=read_table(spark, target, "shop_order"))
+    assert "purchase_month" in monthly["shop_order"].columns
+    got = reports.orders_in_period(monthly, "2017-03-01", "2017-05-31")
+    assert rows(got) == rows(reports.orders_in_period(t, "2017-03-01", "2017-05-31"))
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(purchase_month" in plan
