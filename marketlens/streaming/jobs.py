@@ -113,8 +113,10 @@ def audit_stream(orders: DataFrame, log: AuditLog, checkpoint: str, available_no
     micro-batch rewrites the same records.
     """
     def append(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         if not batch.isEmpty():
             log.append(audit_records(batch, key=key), batch_id)
+        batch.unpersist()
 
     return _run(orders.dropDuplicates([key]).writeStream.option("checkpointLocation", checkpoint)
                 .foreachBatch(append), available_now)
