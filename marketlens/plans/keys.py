@@ -260,7 +260,7 @@ VALIDATE_CONSTRAINTS_SQL = "\nUNION ALL\n".join(
     [f"SELECT 'pk_{n}' AS constraint_name, '{n}' AS table_name, "
      f"(SELECT COUNT(*) FROM ({_pk_sql(n, n, cols)})) AS violations" for n, cols in PRIMARY_KEYS.items()]
     + [f"SELECT '{fk.name}', '{fk.child}', "
-       f"(SELECT COALESCE(SUM(row_count), 0) FROM ({_fk_sql(fk.child, fk.parent, fk)}))"
+       f"CAST((SELECT COALESCE(SUM(row_count), 0) FROM ({_fk_sql(fk.child, fk.parent, fk)})) AS BIGINT)"
        for fk in FOREIGN_KEYS])
 
 ADD_GEOLOCATION_IDS_SQL = (
