@@ -87,6 +87,28 @@ def write_clustered_tables(tables: Mapping[str, DataFrame], location: str,
     return out
 
 
+def attach_clustered_tables(spark: SparkSession, location: str, database: str, buckets: int,
+                            columns: Mapping[str, str] = CLUSTER_COLUMNS) -> list[str]:
+    """Register clustered tables written earlier as bucketed tables of ``database``.
+
+    Bucketing is catalog metadata; a new session re-attaches the files with
+    the same bucket count so that joins on the cluster columns again need no
+    shuffle.  Files are not touched.  Returns the qualified table names.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}/_catalog'")
+    names = []
+    for name, column in columns.items():
+        path = f"{location.rstrip('/')}/{name}.parquet"
+        schema = spark.read.parquet(path).schema
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        qualified = f"{database}.{_safe_name(name)}"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({cols}) USING parquet "
+                  f"CLUSTERED BY (`{column}`) SORTED BY (`{column}`) INTO {int(buckets)} BUCKETS "
+                  f"LOCATION '{path}'")
+        names.append(qualified)
+    return names
+
+
 MONTH = "purchase_month"
 
 

@@ -79,3 +79,22 @@ def test_period_reports_prune_month_partitions(spark, sf001):
     assert rows(got) == rows(reports.orders_in_period(t, "2017-03-01", "2017-05-31"))
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(purchase_month" in plan
+
+
+def test_clustered_tables_can_be_attached_again(spark, sf0001):
+    target = jobs.new_run_dir(spark, "clustered-attach")
+    t = jobs.cleaned_tables(spark, sf0001)
+    sinks.write_clustered_tables(t, target, buckets=4)
+    db = "marketlens_" + target.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
+    for name in ("shop_order", "shop_customer"):
+        spark.sql(f"DROP TABLE {db}.{name}")
+    attached = sinks.attach_clustered_tables(spark, target, db, buckets=4)
+    assert f"{db}.shop_order" in attached
+    assert spark.table(f"{db}.shop_order").count() == t["shop_order"].count()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = spark.table(f"{db}.shop_order").join(spark.table(f"{db}.shop_customer"), "customer_id")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Exchange" not in plan
