@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    python -m marketlens JOB LOCATION [--output PATH] [--show N]
+    python -m marketlens JOB LOCATION [--start DATE --end DATE] [--output PATH] [--show N]
 
 JOB is a function of :mod:`marketlens.jobs` (``python -m marketlens --list``
 prints them).  The result is written as Parquet to PATH when given (the path
@@ -35,6 +35,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--start", help="first purchase date of the period, YYYY-MM-DD")
+    parser.add_argument("--end", help="last purchase date of the period (its midnight), YYYY-MM-DD")
+    parser.add_argument("--report", help="report name, for run_report")
     args = parser.parse_args(argv)
     table = available_jobs()
     if args.list or not args.job:
@@ -42,8 +45,12 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in table or not args.location:
         parser.error(f"unknown job {args.job!r} or missing location; see --list")
+    job = table[args.job]
+    accepted = inspect.signature(job).parameters
+    extra = {k: v for k, v in (("start", args.start), ("end", args.end), ("name", args.report))
+             if v is not None and k in accepted}
     spark = get_session()
-    result = table[args.job](spark, args.location)
+    result = job(spark, args.location, **extra)
     if args.output:
         result.write.parquet(args.output)
     else:

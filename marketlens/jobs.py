@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions.period import DEFAULT_END, DEFAULT_START
 from marketlens.model import BI_TABLES, CLUSTER_COLUMNS, SCHEMAS, TABLES
 from marketlens.plans import audit, cleaning, estimates, insights, keys, locations, reports, trends, views
 from marketlens.plans.cleaning import cleaned_sql, with_cleaned
@@ -35,10 +36,10 @@ def sales_by_seller(spark: SparkSession, location: str) -> DataFrame:
     return reports.sales_by_seller(_tables(spark, location, "order_item"))
 
 
-def top_customers_in_period(spark: SparkSession, location: str) -> DataFrame:
-    """The ten people who spent most on items in 2017-01-01..2018-12-31."""
+def top_customers_in_period(spark: SparkSession, location: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """The ten people who spent most on items in a period (default 2017-01-01..2018-12-31)."""
     return reports.top_customers_in_period(
-        _tables(spark, location, "shop_order", "shop_customer", "order_item"))
+        _tables(spark, location, "shop_order", "shop_customer", "order_item"), start, end)
 
 
 def avg_review_by_seller(spark: SparkSession, location: str) -> DataFrame:
@@ -46,20 +47,20 @@ def avg_review_by_seller(spark: SparkSession, location: str) -> DataFrame:
     return reports.avg_review_by_seller(_tables(spark, location, "order_review", "order_item"))
 
 
-def orders_in_period(spark: SparkSession, location: str) -> DataFrame:
-    """Orders of 2017-01-01..2018-12-31 with person, city, state and total paid."""
+def orders_in_period(spark: SparkSession, location: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Orders of a period (default 2017-01-01..2018-12-31) with person, city, state and total paid."""
     return reports.orders_in_period(
-        _tables(spark, location, "shop_order", "shop_customer", "order_payment"))
+        _tables(spark, location, "shop_order", "shop_customer", "order_payment"), start, end)
 
 
-def top_products_in_period(spark: SparkSession, location: str) -> DataFrame:
-    """The five products with the most item lines in 2017-01-01..2018-12-31."""
-    return reports.top_products_in_period(_tables(spark, location, "order_item", "shop_order"))
+def top_products_in_period(spark: SparkSession, location: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """The five products with the most item lines in a period (default 2017-01-01..2018-12-31)."""
+    return reports.top_products_in_period(_tables(spark, location, "order_item", "shop_order"), start, end)
 
 
-def most_delayed_orders(spark: SparkSession, location: str) -> DataFrame:
-    """The ten orders of 2017-01-01..2018-12-31 delivered most days after the estimate."""
-    return reports.most_delayed_orders(_tables(spark, location, "shop_order"))
+def most_delayed_orders(spark: SparkSession, location: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """The ten orders of a period (default 2017-01-01..2018-12-31) delivered most days after the estimate."""
+    return reports.most_delayed_orders(_tables(spark, location, "shop_order"), start, end)
 
 
 def top_customers_by_payment(spark: SparkSession, location: str) -> DataFrame:
@@ -326,9 +327,9 @@ def seller_scorecard(spark: SparkSession, location: str) -> DataFrame:
     return insights.seller_scorecard(_tables(spark, location, "seller", "order_item", "order_review"))
 
 
-def late_orders_by_state(spark: SparkSession, location: str) -> DataFrame:
-    """Per state: delivered orders of 2017-2018 and the late ones among them."""
-    return insights.late_orders_by_state(_tables(spark, location, "shop_order", "shop_customer"))
+def late_orders_by_state(spark: SparkSession, location: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Per state: delivered orders of a period (default 2017-2018) and the late ones among them."""
+    return insights.late_orders_by_state(_tables(spark, location, "shop_order", "shop_customer"), start, end)
 
 
 def order_payment_reconciliation(spark: SparkSession, location: str) -> DataFrame:
@@ -382,7 +383,7 @@ def register_report_views(spark: SparkSession, location: str) -> DataFrame:
 
 
 def run_report(spark: SparkSession, location: str, name: str = "orders_in_period",
-               start: str = "2017-01-01", end: str = "2018-12-31") -> DataFrame:
+               start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Run a report by name, as a stored-procedure call does."""
     t = load_tables(spark, location, ("shop_order", "shop_customer", "order_item", "order_payment",
                                       "order_review"))
@@ -460,9 +461,10 @@ def audit_order_inserts_stream(spark: SparkSession, location: str) -> DataFrame:
 
 # -- estimates ------------------------------------------------------------------------------------
 
-def approx_top_products_in_period(spark: SparkSession, location: str) -> DataFrame:
-    """Top five products of 2017-2018 from a frequent-items sketch."""
-    return estimates.approx_top_products_in_period(_tables(spark, location, "order_item", "shop_order"))
+def approx_top_products_in_period(spark: SparkSession, location: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Top five products of a period (default 2017-2018) from a frequent-items sketch."""
+    return estimates.approx_top_products_in_period(_tables(spark, location, "order_item", "shop_order"),
+                                                   start, end)
 
 
 def approx_top_sellers_by_sales(spark: SparkSession, location: str) -> DataFrame:
@@ -470,9 +472,10 @@ def approx_top_sellers_by_sales(spark: SparkSession, location: str) -> DataFrame
     return estimates.approx_top_sellers_by_sales(_tables(spark, location, "order_item"))
 
 
-def approx_people_in_period(spark: SparkSession, location: str) -> DataFrame:
-    """Distinct people who ordered in 2017-2018, from a HyperLogLog++ sketch."""
-    return estimates.approx_people_in_period(_tables(spark, location, "shop_order", "shop_customer"))
+def approx_people_in_period(spark: SparkSession, location: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Distinct people who ordered in a period (default 2017-2018), from a HyperLogLog++ sketch."""
+    return estimates.approx_people_in_period(_tables(spark, location, "shop_order", "shop_customer"),
+                                             start, end)
 
 
 # -- reference SQL (DuckDB) over the raw tables, for tests of the jobs above ---------
