@@ -13,8 +13,13 @@ from marketlens.model import SCHEMAS
 from marketlens.sources.tables import conform
 
 
+# Files per micro-batch: a large backlog is drained in bounded batches
+# (with the availableNow trigger, all of them, one batch after another).
+DEFAULT_FILES_PER_TRIGGER = 1000
+
+
 def table_stream(spark: SparkSession, location: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Stream table ``name`` of a location.
 
     A table stored as a folder streams its folder; a table stored as a
