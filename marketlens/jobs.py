@@ -350,6 +350,11 @@ def orders_missing_children(spark: SparkSession, location: str) -> DataFrame:
         _tables(spark, location, "shop_order", "order_item", "order_payment", "order_review"))
 
 
+def review_response_days_by_seller(spark: SparkSession, location: str) -> DataFrame:
+    """Reviews per seller and the mean calendar days until they were answered."""
+    return insights.review_response_days_by_seller(_tables(spark, location, "order_review", "order_item"))
+
+
 def delivery_time_anomalies(spark: SparkSession, location: str) -> DataFrame:
     """Orders whose delivery timestamps run backwards."""
     return insights.delivery_time_anomalies(_tables(spark, location, "shop_order"))

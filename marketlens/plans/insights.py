@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.period import DEFAULT_END, DEFAULT_START
 from marketlens.operators.cleaning import distinct_by_key, distinct_rows
-from marketlens.plans.reports import (MONEY_SUM, avg_review_by_seller, customers, items, orders,
-                                      payments_per_order)
+from marketlens.functions.period import whole_days
+from marketlens.plans.reports import (MONEY_SUM, avg_review_by_seller, clean_reviews, customers, items,
+                                      orders, payments_per_order)
 
 Tables = Mapping[str, DataFrame]
 
@@ -101,6 +102,25 @@ def orders_missing_children(t: Tables) -> DataFrame:
             .select("order_id", "has_items", "has_payment", "has_review"))
 
 
+def review_response_days_by_seller(t: Tables) -> DataFrame:
+    """Per seller: reviews of its orders and the mean days until they were answered.
+
+    Reviews are cleaned as for the review score (distinct rows, conflicting ids
+    removed).  Each review counts once for every seller with an item line in
+    the reviewed order.  Days are calendar days from creation to answer, over
+    reviews with both dates; the mean has four decimals, rounded half up.
+    """
+    reviews = clean_reviews(t).select("review_id", "order_id", "review_creation_date",
+                                      "review_answer_timestamp")
+    sellers_of_order = items(t, "seller_id").select("order_id", "seller_id").distinct()
+    pairs = reviews.join(sellers_of_order, "order_id").select(
+        "seller_id", "review_id", "order_id",
+        whole_days("review_answer_timestamp", "review_creation_date").alias("days"))
+    return (pairs.groupBy("seller_id")
+            .agg(F.count(F.lit(1)).alias("review_count"),
+                 F.avg(F.col("days").cast("decimal(20,0)")).alias("avg_response_days")))
+
+
 ANOMALIES = (
     ("carrier_before_purchase", "order_delivered_carrier_date", "order_purchase_timestamp"),
     ("delivered_before_carrier", "order_delivered_customer_date", "order_delivered_carrier_date"),
@@ -203,3 +223,19 @@ UNION ALL
 SELECT order_id, 'delivered_before_purchase', order_status FROM o
   WHERE order_delivered_customer_date < order_purchase_timestamp
 """
+
+REVIEW_RESPONSE_DAYS_BY_SELLER_SQL = """
+WITH r AS (SELECT DISTINCT * FROM order_review),
+clean AS (SELECT * FROM r WHERE review_id IS NULL OR review_id IN
+          (SELECT review_id FROM r GROUP BY review_id HAVING COUNT(*) = 1)),
+so AS (SELECT DISTINCT order_id, seller_id FROM order_item),
+p AS (SELECT so.seller_id,
+             CAST(date_diff('day', CAST(c.review_creation_date AS DATE),
+                            CAST(c.review_answer_timestamp AS DATE)) AS BIGINT) AS days
+      FROM clean c JOIN so ON c.order_id = so.order_id)
+SELECT seller_id, COUNT(*) AS review_count,
+       CASE WHEN COUNT(days) = 0 THEN NULL ELSE
+         CAST(CAST(sign(SUM(days)) * ((abs(SUM(days)) * 20000 + COUNT(days)) // (2 * COUNT(days))) AS DECIMAL(38,0))
+              * CAST(0.0001 AS DECIMAL(5,4)) AS DECIMAL(24,4)) END AS avg_response_days
+FROM p GROUP BY seller_id
+"""

@@ -24,3 +24,11 @@ def test_category_sales_add_up_to_sales_of_known_orders(spark, sf001):
         "SELECT SUM(price) FROM (SELECT DISTINCT * FROM order_item) WHERE order_id IN "
         "(SELECT order_id FROM shop_order)").fetchall()[0][0]
     assert total == expected
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_review_response_days_match_reference_sql(spark, data_root, folder):
+    from marketlens.plans import insights
+    d = os.path.join(data_root, folder)
+    got = jobs.review_response_days_by_seller(spark, d)
+    assert unordered(rows(got)) == unordered(rows(duck(d).execute(insights.REVIEW_RESPONSE_DAYS_BY_SELLER_SQL).fetchall()))
