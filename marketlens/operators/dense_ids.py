@@ -28,8 +28,10 @@ def add_dense_id(df: DataFrame, name: str, order_by: Sequence[str | Column], sta
                  first: bool = True) -> DataFrame:
     """Number the rows ``start, start+1, ...`` in the order of ``order_by``.
 
-    Ascending order, NULLs first, strings by code point.  The result is
-    checkpointed (reliably, to the shared folder) before numbering.
+    Orderings follow Spark's (strings compare by code point; give
+    ``asc_nulls_first`` and the like explicitly where NULL placement
+    matters).  The sorted rows are checkpointed, reliably, to the shared
+    folder before numbering.
     """
     shared_dir(df.sparkSession)
     ordered = df.orderBy(*order_by).checkpoint(eager=True)
@@ -45,6 +47,6 @@ def add_dense_id(df: DataFrame, name: str, order_by: Sequence[str | Column], sta
         .alias("_offset"))
     numbered = tagged.join(F.broadcast(offsets), "_part")
     id_col = (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_pos") + F.lit(start)).cast("long")
-    cols = [c for c in df.columns]
+    cols = list(df.columns)
     out = numbered.select(id_col.alias(name), *cols)
     return out if first else out.select(*cols, name)
