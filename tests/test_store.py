@@ -10,7 +10,7 @@ def test_incomplete_stage_restores_the_backup(spark):
     store._fs.mkdirs(store._Path(store._staging("seller")))
     fresh = TableStore(spark, store.root)
     assert fresh.exists("seller")
-    assert [tuple(r) for r in fresh.read("seller").collect()] == [("s1", "01000")]
+    assert [(r.seller_id, r.seller_zip_code_prefix) for r in fresh.read("seller").collect()] == [("s1", "01000")]
 
 
 def test_refused_stage_leaves_the_live_table(spark):
