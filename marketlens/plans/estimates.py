@@ -4,9 +4,10 @@
   relative standard error of 0.5%, so the estimate is within 2% with
   probability far above 95%.  Sketches merge across partitions; nothing but
   the sketch is shuffled.
-* Top products: a frequent-items sketch (``approx_top_k``) over the distinct
-  item lines in the period.  With 10,000 tracked items the count error is at
-  most about 3.5/16384 of the lines, far inside 0.5%.
+* Top products: Spark's frequent-items sketch (``approx_top_k``) over the
+  distinct item lines in the period, tracking 10,000 items; its count error
+  is a small fraction of the line count, well inside 0.5% (the tests check
+  the bounds against exact counts).
 * Top sellers by sales: sales are weighted by price, which the frequent-items
   sketch does not take, so totals are summed exactly per seller; partial
   aggregation keeps each task's output to one row per seller, so this costs
