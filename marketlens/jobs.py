@@ -643,6 +643,11 @@ def payment_mix(spark: SparkSession, location: str) -> DataFrame:
     return trends.payment_mix(_tables(spark, location, "order_payment"))
 
 
+def repeat_buyers_by_state(spark: SparkSession, location: str) -> DataFrame:
+    """People who ordered per customer state, and those who ordered twice or more."""
+    return trends.repeat_buyers_by_state(_tables(spark, location, "shop_order", "shop_customer"))
+
+
 def delivery_performance_by_month(spark: SparkSession, location: str) -> DataFrame:
     """Delivered and late orders, and mean days versus the estimate, per month."""
     return trends.delivery_performance_by_month(_tables(spark, location, "shop_order"))

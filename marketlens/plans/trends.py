@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.period import whole_days
 from marketlens.operators.cleaning import distinct_by_key
 from marketlens.operators.joins import broadcast_if_small
-from marketlens.plans.reports import MONEY_SUM, items, orders
+from marketlens.plans.reports import MONEY_SUM, customers, items, orders
 
 Tables = Mapping[str, DataFrame]
 
@@ -70,6 +70,23 @@ def delivery_performance_by_month(t: Tables) -> DataFrame:
                  F.avg(whole_days(delivered, estimated).cast("decimal(20,0)")).alias("avg_days_vs_estimate")))
 
 
+def repeat_buyers_by_state(t: Tables) -> DataFrame:
+    """Per customer state: people who ordered from accounts there, and those with two or more orders.
+
+    A person's orders are counted per state of the accounts that placed them,
+    over distinct orders with a known account.  Orders per person and state
+    are summed map-side first, so a very active person is no hot spot.
+    """
+    o = orders(t, "customer_id", by_order=False)
+    c = customers(t, "customer_unique_id", "customer_state")
+    per_person = (o.join(c, "customer_id")
+                  .groupBy(F.col("customer_state").alias("state"), "customer_unique_id")
+                  .agg(F.count(F.lit(1)).alias("_orders")))
+    return (per_person.groupBy("state")
+            .agg(F.count(F.lit(1)).alias("people"),
+                 F.count(F.when(F.col("_orders") >= 2, True)).alias("repeat_people")))
+
+
 # -- reference SQL (DuckDB) over the raw tables, for tests --------------------
 
 MONTHLY_SALES_BY_CATEGORY_SQL = """
@@ -100,3 +117,14 @@ SELECT m AS purchase_month, COUNT(*) AS delivered_orders, COUNT(*) FILTER (WHERE
             * CAST(0.0001 AS DECIMAL(5,4)) AS DECIMAL(24,4)) AS avg_days_vs_estimate
 FROM d GROUP BY m
 """
+
+REPEAT_BUYERS_BY_STATE_SQL = """
+WITH p AS (
+  SELECT c.customer_state AS state, c.customer_unique_id, COUNT(*) AS n
+  FROM (SELECT DISTINCT order_id, customer_id FROM shop_order) o
+  JOIN (SELECT DISTINCT customer_id, customer_unique_id, customer_state FROM shop_customer) c
+    ON o.customer_id = c.customer_id
+  GROUP BY c.customer_state, c.customer_unique_id)
+SELECT state, COUNT(*) AS people, COUNT(*) FILTER (WHERE n >= 2) AS repeat_people
+FROM p GROUP BY state
+"""

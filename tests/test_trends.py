@@ -32,3 +32,10 @@ def test_review_response_days_match_reference_sql(spark, data_root, folder):
     d = os.path.join(data_root, folder)
     got = jobs.review_response_days_by_seller(spark, d)
     assert unordered(rows(got)) == unordered(rows(duck(d).execute(insights.REVIEW_RESPONSE_DAYS_BY_SELLER_SQL).fetchall()))
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_repeat_buyers_match_reference_sql(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    got = jobs.repeat_buyers_by_state(spark, d)
+    assert unordered(rows(got)) == unordered(rows(duck(d).execute(trends.REPEAT_BUYERS_BY_STATE_SQL).fetchall()))
