@@ -50,21 +50,29 @@ class Vocabulary:
     """Corpus totals and the counts of frequent words."""
     tokens: int
     distinct: int
-    ends: int
-    counts: dict[bytes, int]
-    symbols: dict[bytes, int]  # words with an emission of their own
-    class_logs: np.ndarray     # per class, log10 of its words' counts and distinct words, plus one
+    places: dict[bytes, int]  # frequent words, most frequent first
+    counts: np.ndarray        # by place, then for the end of texts and for words not listed
+    symbols: np.ndarray       # by place: own emission, or that of the word's class
+    own: int                  # words with an emission of their own
+    class_logs: np.ndarray    # per class, log10 of its words' counts and distinct words, plus one
 
     @property
     def end(self) -> int:
-        return len(self.symbols) + CLASSES
-
-    def encode(self, words: list[bytes]) -> np.ndarray:
-        """The symbols of a text's words, and of its end."""
-        own, rare = self.symbols, len(self.symbols)
-        out = [own[w] if w in own else rare + ending_class(w) for w in words]
-        out.append(self.end)
-        return np.array(out, dtype=np.uint16)
+        return self.own + CLASSES
+
+    def encode(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+        """Places (-1: not listed) and symbols of the words of all texts in a row, an end (place -2) behind each."""
+        places, found = self.places, []
+        for text in texts:
+            found += [places.get(w, -1) for w in text]
+            found.append(-2)
+        found = np.array(found, dtype=np.int64)
+        symbols = self.symbols[found].astype(np.uint16)
+        others = np.flatnonzero(found == -1)
+        if len(others):
+            words = [w for text in texts for w in (*text, b"")]
+            symbols[others] = [self.own + ending_class(words[i]) for i in others.tolist()]
+        return found, symbols
 
 
 @dataclass
@@ -99,21 +107,23 @@ def vocabulary(counts: DataFrame, texts: int) -> Vocabulary:
     fitting = levels["n"][levels["words"].cumsum() <= COUNTED_WORDS]
     top = counts.where(F.col("n") >= (int(fitting.min()) if len(fitting) else 1 << 62)).toPandas()
     known = dict(sorted(zip(map(bytes, top["word"]), top["n"].tolist()), key=lambda x: (-x[1], x[0])))
-    symbols = {w: i for i, w in enumerate(list(known)[:WORDS])}
+    own = min(WORDS, len(known))
     sums = np.zeros((CLASSES, 2), dtype=np.int64)
     for row in counts.groupBy(word_class("word").alias("k")).agg(
             F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect():
         sums[row["k"]] = row["n"], row["words"]
     tokens, distinct = sums.sum(axis=0) + (texts, texts > 0)
-    for word in symbols:
+    for word in list(known)[:own]:
         sums[ending_class(word)] -= known[word], 1
-    return Vocabulary(int(tokens), int(distinct), texts, known, symbols, np.log10(sums.sum(axis=1) + 1.0))
+    symbols = [i if i < own else own + ending_class(w) for i, w in enumerate(known)]
+    return Vocabulary(int(tokens), int(distinct), {w: i for i, w in enumerate(known)},
+                      np.array([*known.values(), texts, 0]), np.array([*symbols, own + CLASSES, 0]), own, np.log10(sums.sum(axis=1) + 1.0))
 
 
 def first_model(words: Vocabulary) -> Model:
     """Word frequencies with some noise, so that training can tell the states apart."""
     rng = np.random.default_rng(30)
-    weights = np.array([words.counts[w] for w in words.symbols] + list(10 ** words.class_logs) + [0.0])
+    weights = np.concatenate([words.counts[:words.own], 10 ** words.class_logs, [0.0]])
     emissions = weights[:, None] * np.exp(rng.normal(0, 1, (len(weights), STATES)))
     emissions[:, 0] = 0
     emissions[-1] = [1.0] + [0.0] * (STATES - 1)
@@ -172,8 +182,8 @@ def train(docs: DataFrame, words: Vocabulary, passes: int = PASSES) -> Model:
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 500):
-                parts = [shared.value.encode(words_of(t)) for t in batch["text"].iloc[at:at + 500]]
-                yield pd.DataFrame({"symbols": [np.concatenate(parts).tobytes()]})
+                _, symbols = shared.value.encode([words_of(t) for t in batch["text"].iloc[at:at + 500]])
+                yield pd.DataFrame({"symbols": [symbols.tobytes()]})
 
     encoded = stored(docs.select("text").mapInPandas(encode, "symbols binary"), "symbols")
     for _ in range(passes):
@@ -237,21 +247,24 @@ def text_scores(docs: DataFrame, counts: DataFrame, words: Vocabulary, model: Mo
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own, hidden = shared.value
-        known, rare, end_log = own.counts, len(own.symbols), np.log10(own.ends + 1)
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.iloc[at:at + 1000]
                 texts = [words_of(t) for t in part["text"]]
-                symbols = [own.encode(t) for t in texts]
-                rows = []
-                for text, found, chance in zip(texts, symbols, log_likelihoods(symbols, hidden)):
-                    each = np.array([known.get(w, 0) for w in text], dtype=np.int64)
-                    logs, classes = np.log10(each + 1.0), found[:-1].astype(np.int64) - rare
-                    inside = classes >= 0
-                    others = Counter(w for w, n in zip(text, each.tolist()) if not n)
-                    rows.append((len(found), int((each > 0).sum()) + (own.ends > 0), float(logs.sum() + end_log),
-                                 float(chance + logs[inside].sum() - own.class_logs[classes[inside]].sum()),
-                                 [{"word": w, "times": n} for w, n in others.items()], secrets.randbits(63)))
+                places, symbols = own.encode(texts)
+                sizes = np.array([len(t) + 1 for t in texts])
+                starts = np.cumsum(sizes) - sizes
+                counts_ = own.counts[places]
+                logs = np.log10(counts_ + 1.0)
+                # In a class, a word's share is its count plus one over those of all its words.
+                classes = symbols.astype(np.int64) - own.own
+                shares = np.where((classes >= 0) & (places != -2), logs - own.class_logs[classes % CLASSES], 0)
+                chances = log_likelihoods(np.split(symbols, starts[1:]), hidden) + np.add.reduceat(shares, starts)
+                others = [Counter(t[i] for i in np.flatnonzero(p[:-1] == -1).tolist())
+                          for t, p in zip(texts, np.split(places, starts[1:]))]
+                rows = zip(sizes, np.add.reduceat((counts_ > 0).astype(np.int64), starts), np.add.reduceat(logs, starts),
+                           chances, [[{"word": w, "times": n} for w, n in o.items()] for o in others],
+                           [secrets.randbits(63) for _ in texts])
                 out = pd.DataFrame(rows, columns=["n_tokens", "n_known", "base", "chance", "others", "key"])
                 yield pd.concat([part[keys].reset_index(drop=True), out], axis=1)
 
