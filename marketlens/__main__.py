@@ -22,8 +22,9 @@ def available_jobs() -> dict:
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         if name.startswith("_") or fn.__module__ != jobs.__name__:
             continue
-        params = list(inspect.signature(fn).parameters)
-        if params[:2] == ["spark", "location"]:
+        params = list(inspect.signature(fn).parameters.values())
+        needs_more = any(p.default is p.empty for p in params[2:])  # as helpers do
+        if [p.name for p in params[:2]] == ["spark", "location"] and not needs_more:
             out[name] = fn
     return out
 

@@ -24,7 +24,10 @@ def json_payload(df_schema: T.StructType, fields: Sequence[str]) -> Column:
     parts = []
     for name in fields:
         dtype = types[name]
-        if isinstance(dtype, (T.TimestampType, T.TimestampNTZType, T.DateType)):
+        if isinstance(dtype, (T.TimestampNTZType, T.DateType)):
+            # Formatting would pass through the session's time zone and can move the hour.
+            value = F.substring(F.col(name).cast("timestamp_ntz").cast("string"), 1, len(JSON_TIME_FORMAT))
+        elif isinstance(dtype, T.TimestampType):
             value = F.date_format(F.col(name), JSON_TIME_FORMAT)
         else:
             value = F.col(name).cast("string")

@@ -388,13 +388,11 @@ def register_report_views(spark: SparkSession, location: str) -> DataFrame:
 
 
 def run_report(spark: SparkSession, location: str, name: str = "orders_in_period",
-               start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    """Run a report by name, as a stored-procedure call does."""
+               start=None, end=None) -> DataFrame:
+    """Run a report by name, as a stored-procedure call does; period reports may be given other dates."""
     t = load_tables(spark, location, ("shop_order", "shop_customer", "order_item", "order_payment",
                                       "order_review"))
-    if name in views.PERIOD_REPORTS:
-        return views.run_report(t, name, start, end)
-    return views.run_report(t, name)
+    return views.run_report(t, name, start, end)
 
 
 # -- audit -------------------------------------------------------------------------------------

@@ -54,22 +54,6 @@ SCHEMAS: dict[str, T.StructType] = {
 
 TABLES: tuple[str, ...] = tuple(SCHEMAS)
 
-# Columns the reports, key checks and cascades rely on; a table without one of
-# them cannot be loaded.  Other declared columns are filled with NULL if absent.
-REQUIRED: dict[str, tuple[str, ...]] = {
-    "shop_customer": ("customer_id", "customer_unique_id", "customer_zip_code_prefix",
-                      "customer_city", "customer_state"),
-    "shop_order": ("order_id", "customer_id", "order_status", "order_purchase_timestamp",
-                   "order_delivered_carrier_date", "order_delivered_customer_date",
-                   "order_estimated_delivery_date"),
-    "order_item": ("order_id", "order_item_id", "product_id", "seller_id", "price"),
-    "order_payment": ("order_id", "payment_sequential", "payment_value"),
-    "order_review": ("review_id", "order_id", "review_score"),
-    "product": ("product_id",),
-    "seller": ("seller_id", "seller_zip_code_prefix"),
-    "geo_location": ("geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng"),
-}
-
 PRIMARY_KEYS: dict[str, tuple[str, ...]] = {
     "shop_customer": ("customer_id",),
     "shop_order": ("order_id",),

@@ -17,9 +17,8 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df``.
 
-    The count stops after ``max_rows + 1`` rows.  The side is computed again
+    Counting sends one number per partition.  The side is computed again
     for the join rather than cached, so nothing stays pinned in executor
     memory after the job; use it for sides that are cheap to recompute.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df

@@ -73,10 +73,13 @@ class AuditLog:
 
         A batch's partition appears whole at commit (dynamic partition
         overwrite moves it in place), so a batch id already present was fully
-        written and is skipped.  Refuses the whole batch if a table name,
-        operation or record id is NULL.
+        written and is skipped if it holds the same records (whoever acted).
+        Refuses the whole batch if the id was used for other records, or if a
+        table name, operation or record id is NULL.
         """
         if self.has_batch(batch_id):
+            if self._summary(self.batch(batch_id)) != self._summary(records):
+                raise ConstraintError(f"batch {batch_id} of the audit log holds other records")
             return
         bad = records.where(F.col("table_name").isNull() | F.col("operation").isNull()
                             | F.col("record_id").isNull()).limit(1).count()
@@ -90,6 +93,12 @@ class AuditLog:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.path))
 
+    @staticmethod
+    def _summary(records: DataFrame) -> tuple:
+        """The number of records and a sum of their hashes, the actor left out."""
+        hashed = F.xxhash64("table_name", "operation", "record_id", "new_data").cast("decimal(38,0)")
+        return tuple(records.agg(F.count(F.lit(1)), F.sum(hashed)).first())
+
     def batch(self, batch_id: int) -> DataFrame:
         return self.spark.read.parquet(self.path).where(F.col("batch_id") == batch_id).select(*LOG_COLUMNS)
 
@@ -108,7 +117,8 @@ def insert_orders_with_audit(store: TableStore, batch: DataFrame, log: AuditLog,
     3. pending rows not yet in the table are appended.
 
     A rerun after a stop at any step completes the batch without inserting
-    or auditing anything twice.  Batch ids must not be reused for other data.
+    or auditing anything twice.  A batch id that was used for other data is
+    refused: its keys would be neither pending nor in the table.
     """
     spark = store.spark
     pending_path = f"{store.root}/_pending/{table}/batch_id={batch_id}"
@@ -119,6 +129,9 @@ def insert_orders_with_audit(store: TableStore, batch: DataFrame, log: AuditLog,
         rows.join(live.select(key), key, "left_anti").write.parquet(attempt)
         store._rename(attempt, pending_path)
     pending = spark.read.parquet(pending_path)
+    unknown = batch.select(key).join(pending.select(key), key, "left_anti").join(live.select(key), key, "left_anti")
+    if not unknown.isEmpty():
+        raise ConstraintError(f"batch {batch_id} was used for other rows of {table}")
     if not pending.isEmpty():
         log.append(audit_records(pending, key=key), batch_id)
         missing = pending.join(store.read(table).select(key), key, "left_anti")

@@ -34,7 +34,7 @@ def approx_people_in_period(t: Tables, start: dt.date | str = DEFAULT_START,
                             end: dt.date | str = DEFAULT_END, rsd: float = 0.005) -> DataFrame:
     o = period_orders(t, start, end).select("customer_id")
     c = t["shop_customer"].select("customer_id", "customer_unique_id")
-    people = o.join(c, "customer_id")
+    people = c.join(o, "customer_id", "left_semi")  # copies of an order or account don't multiply
     return people.agg(F.approx_count_distinct("customer_unique_id", rsd).cast("double").alias("people_est"))
 
 

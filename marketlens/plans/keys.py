@@ -81,9 +81,13 @@ def validate_constraints(t: Tables) -> DataFrame:
 # -- generated location key --------------------------------------------------------
 
 def add_geolocation_ids(t: Tables) -> DataFrame:
-    """Distinct location rows numbered 1..n in (prefix, lat, lng, city, state) order."""
-    rows = t["geo_location"].select(*GEO_ORDER).distinct()
-    return add_dense_id(rows, GEO_ID, [F.asc_nulls_first(c) for c in GEO_ORDER])
+    """Distinct location rows numbered 1..n in (prefix, lat, lng, city, state) order.
+
+    Undeclared columns are kept; rows that differ only there follow their order.
+    """
+    rows = t["geo_location"].distinct()
+    others = [c for c in rows.columns if c not in GEO_ORDER]
+    return add_dense_id(rows, GEO_ID, [F.asc_nulls_first(c) for c in (*GEO_ORDER, *others)])
 
 
 # -- preparing a database ------------------------------------------------------
@@ -105,8 +109,7 @@ def prepare_database(t: Tables, store: TableStore) -> DataFrame:
     bad = [n for n, v in pk_counts.items() if v]
     if bad:
         raise ConstraintError(f"primary key does not hold in {', '.join(sorted(bad))}; nothing was swapped")
-    for name in TABLES:
-        store.swap(name)
+    store.swap_all(TABLES)
     live = store.tables(store.names())
     fk = (foreign_key_orphans(live).groupBy("constraint_name").agg(F.sum("row_count").alias("n")))
     child_of = F.create_map(*[F.lit(x) for f in FOREIGN_KEYS for x in (f.name, f.child)])
@@ -186,8 +189,8 @@ def rekey(store: TableStore, parent: str, key: str, mapping: DataFrame,
     """Apply an old -> new mapping to a parent key and every reference to it.
 
     ``mapping`` has columns ``old`` and ``new``.  If a new key would equal
-    another row's key, nothing is written and :class:`ConstraintError` is
-    raised; ``unique=False`` skips that check for a parent column that is
+    another row's key, or an old key has two new ones, nothing is written and
+    :class:`ConstraintError` is raised; ``unique=False`` skips that check for a parent column that is
     not a key (such as the zip prefix of locations).  Returns rows_changed
     (rows whose value changed) and rows_after.
     """
@@ -196,6 +199,8 @@ def rekey(store: TableStore, parent: str, key: str, mapping: DataFrame,
     path = store.scratch(f"{parent}_key_mapping")
     mapping.write.parquet(path)
     mapping = store.spark.read.parquet(path)
+    if not mapping.groupBy("old").count().where("count > 1").isEmpty():
+        raise ConstraintError(f"the mapping gives a value of {parent}.{key} more than one new value")
     new_parent = integrity.apply_mapping(live[parent], key, mapping)
     if unique:
         integrity.check_new_keys_unique(new_parent, key, mapping)

@@ -108,7 +108,7 @@ def avg_shipping_distance_by_state(t: Tables) -> DataFrame:
     return (d.join(states, "customer_id")
             .groupBy(F.col("customer_state").alias("state"))
             .agg(F.count(F.lit(1)).alias("item_count"),
-                 F.avg("distance_km").cast("double").alias("avg_distance_km")))
+                 (F.sum("distance_km").cast("double") / F.count("distance_km")).alias("avg_distance_km")))
 
 
 # -- reference SQL (DuckDB) over the raw tables, for tests --------------------

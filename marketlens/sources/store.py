@@ -4,9 +4,10 @@ Each table is the folder ``<root>/<name>.parquet``, so a store is also a valid
 location for :func:`marketlens.sources.tables.load_tables`.  A replacement is
 written in full to a staging folder first (named for this run); only then is
 the live folder moved to a backup folder (also named for this run), the
-staged folder moved in, and the backup removed.  A job that stops half-way is
-repaired by the next access: a fully staged table is moved in, otherwise the
-backup is moved back.  Repair only renames; folders left behind by a stopped
+staged folder moved in, and the backup removed.  Several tables change together: once all are staged, a list of them
+is written, and only then the first is moved.  A job that stops half-way is
+repaired by the next access: every table on such a list is moved in; a single table
+without one is moved in if fully staged, otherwise its backup is moved back.  Repair only renames; folders left behind by a stopped
 run are never deleted by a later one.
 
 Renames go through the Hadoop file system of the session, so the same code
@@ -119,6 +120,7 @@ class TableStore:
         A staged copy without a missing live table was never swapped (for
         instance because a check refused it) and is left alone.
         """
+        self._finish_swaps()
         live = self.path(name)
         if self._exists(live):
             return
@@ -163,6 +165,40 @@ class TableStore:
         if moved_aside:
             self._remove_own(backup)
 
+    def swap_all(self, names) -> None:
+        """Move this run's staged copies of ``names`` in, all of them even if the job stops in between."""
+        names = list(names)
+        for name in names:
+            if not self._complete(self._staging(name)):
+                raise RuntimeError(f"table {name} has no complete staged copy")
+        # The list counts from the rename on, which makes it appear whole.
+        pending, draft = f"{self.root}/_swaps/{self.run}", f"{self.root}/_work/swaps.{self.run}.{uuid.uuid4().hex[:6]}"
+        out = self._fs.create(self._Path(draft))
+        out.writeUTF("\n".join(names))
+        out.close()
+        self._rename(draft, pending)
+        for name in names:
+            self.swap(name)
+        self._remove_own(pending)
+
+    def _finish_swaps(self) -> None:
+        """Complete the swaps that a stopped job had listed."""
+        folder = self._Path(f"{self.root}/_swaps")
+        if not self._fs.exists(folder):
+            return
+        for status in self._fs.listStatus(folder):
+            run = status.getPath().getName()
+            file = self._fs.open(status.getPath())
+            names = file.readUTF().split("\n")
+            file.close()
+            for name in names:
+                staged, live = self._staging(name, run), self.path(name)
+                if self._exists(staged):  # else it was moved in before the stop
+                    if self._exists(live):
+                        self._rename(live, self._backup(name, run))
+                    self._rename(staged, live)
+            self._rename(f"{self.root}/_swaps/{run}", f"{self.root}/_swapped/{run}.{uuid.uuid4().hex[:6]}")
+
     def replace(self, tables: Mapping[str, DataFrame],
                 partition_by: Mapping[str, list[str]] | None = None) -> None:
         """Stage every table, then swap them all in.
@@ -173,8 +209,7 @@ class TableStore:
         partition_by = partition_by or {}
         for name, df in tables.items():
             self.stage(name, df, partition_by.get(name))
-        for name in tables:
-            self.swap(name)
+        self.swap_all(tables)
 
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Replace one table and return it as read back."""

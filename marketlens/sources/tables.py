@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlens.model import REQUIRED, SCHEMAS, TABLES
+from marketlens.model import SCHEMAS, TABLES
 
 
 class SchemaError(ValueError):
@@ -52,12 +52,13 @@ def conform(df: DataFrame, name: str, schema: T.StructType | None = None,
             required: Iterable[str] | None = None) -> DataFrame:
     """Apply the declared schema of table ``name`` to ``df``.
 
-    Declared columns come first, in declared order and type; missing optional
-    columns become typed NULLs; undeclared columns follow unchanged.  Raises
+    Declared columns come first, in declared order and type; undeclared columns
+    follow unchanged.  Every declared column must be there, or those ``required``
+    names if given, the others becoming typed NULLs.  Raises
     :class:`SchemaError` naming the table and column otherwise.
     """
     schema = schema or SCHEMAS[name]
-    required = set(REQUIRED.get(name, ()) if required is None else required)
+    required = set(schema.names if required is None else required)
     found = {f.name: f.dataType for f in df.schema.fields}
     columns = []
     for field in schema.fields:

@@ -35,7 +35,9 @@ def _merge_into(store: TableStore, name: str, keys: Sequence[str],
         if store.exists(name):
             current = store.read(name)
             changed = changed.select(*current.columns)
-            merged = current.join(updates.select(*keys), list(keys), "left_anti").unionByName(changed)
+            old, new = current.alias("old"), updates.select(*keys).alias("new")
+            same = [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in keys]  # NULL is a key like any other
+            merged = old.join(new, same, "left_anti").unionByName(changed)
         else:
             merged = changed
         store.write(name, merged)

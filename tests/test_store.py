@@ -1,10 +1,11 @@
 from marketlens import jobs
 from marketlens.sources.store import TableStore
+from tests.helpers import frame
 
 
 def test_incomplete_stage_restores_the_backup(spark):
     store = jobs.new_store(spark, "store-restore")
-    store.write("seller", spark.createDataFrame([("s1", "01000")], "seller_id string, seller_zip_code_prefix string"))
+    store.write("seller", frame(spark, "seller", [dict(seller_id="s1", seller_zip_code_prefix="01000")]))
     # A made-up failed swap: the live table was moved aside and the staged copy never completed.
     store._rename(store.path("seller"), store._backup("seller"))
     store._fs.mkdirs(store._Path(store._staging("seller")))
@@ -15,8 +16,8 @@ def test_incomplete_stage_restores_the_backup(spark):
 
 def test_refused_stage_leaves_the_live_table(spark):
     store = jobs.new_store(spark, "store-refuse")
-    store.write("seller", spark.createDataFrame([("s1", None)], "seller_id string, seller_zip_code_prefix string"))
-    store.stage("seller", spark.createDataFrame([("s2", None)], "seller_id string, seller_zip_code_prefix string"))
+    store.write("seller", frame(spark, "seller", [dict(seller_id="s1")]))
+    store.stage("seller", frame(spark, "seller", [dict(seller_id="s2")]))
     again = TableStore(spark, store.root)
     assert [r.seller_id for r in again.read("seller").collect()] == ["s1"]
     assert again.names() == ["seller"]
