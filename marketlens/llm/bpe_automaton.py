@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marketlens.llm.common import table
+from marketlens.llm.common import Remembered, table
 
 _END = "\0"  # stands for the end-of-word mark, so that it is one symbol long
 _LATIN = re.compile("[!-~\u00a1-\u024f]*")  # Latin letters, digits, punctuation: normal forms of themselves
@@ -156,8 +156,8 @@ class TextEncoder:
         self.cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.bytes = dict(zip(range(256), _byte_symbols()))
         self.pattern = regex.compile(config["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self.known: dict[str, tuple[bytes, str]] = {}
-        self.words: dict[str, list[int]] = {}
+        self.known = Remembered(self._piece, TABLE_ENTRIES)
+        self.words = Remembered(self.automaton.encode, TABLE_ENTRIES // 2)
 
     def _split(self, piece: str) -> list[str]:
         if _LATIN.fullmatch(piece):  # the same rules without the library's bookkeeping
@@ -172,29 +172,20 @@ class TextEncoder:
                 out.append(self.special[part])
                 continue
             for word in self._split(part):
-                ids = self.words.get(word)
-                if ids is None:
-                    if len(self.words) >= TABLE_ENTRIES // 2:
-                        self.words.clear()
-                    ids = self.words[word] = self.automaton.encode(word)
-                out += ids
+                out += self.words[word]
         return out
 
-    def piece(self, piece: str) -> tuple[bytes, str]:
+    def _piece(self, piece: str) -> tuple[bytes, str]:
         """Of a text without blanks: its ids as little-endian 32-bit integers, and its decoded text."""
-        found = self.known.get(piece)
-        if found is None:
-            ids = self._ids(piece)
-            found = array("I", ids).tobytes(), self.decode(ids)
-            if len(self.known) >= TABLE_ENTRIES // 2:
-                self.known.clear()
-            self.known[piece] = found
-        return found
+        ids = self._ids(piece)
+        return array("I", ids).tobytes(), self.decode(ids)
+
+    def _pieces(self, text: str | None) -> list[tuple[bytes, str]]:
+        return list(map(self.known.__getitem__, (text or "").replace("\n", " ").split(" ")))
 
     def encode(self, text: str | None) -> np.ndarray:
         """All ids of a text; none for NULL."""
-        pieces = (text or "").replace("\n", " ").split(" ")
-        return np.frombuffer(b"".join(self.piece(p)[0] for p in pieces), dtype="<u4")
+        return np.frombuffer(b"".join([p[0] for p in self._pieces(text)]), dtype="<u4")
 
     def decode(self, ids) -> str:
         """The labels of the ids, with a blank between every two."""
@@ -202,9 +193,9 @@ class TextEncoder:
 
     def digests(self, text: str | None) -> tuple[int, str, str]:
         """Number of ids, SHA-256 of the ids, SHA-256 of the decoded text."""
-        pieces = [self.piece(p) for p in (text or "").replace("\n", " ").split(" ") if p]
-        ids = b"".join(p[0] for p in pieces)
-        decoded = " ".join(p[1] for p in pieces if p[0])
+        pieces = self._pieces(text)
+        ids = b"".join([p[0] for p in pieces])
+        decoded = " ".join([p[1] for p in pieces if p[0]])
         return len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()
 
 

@@ -8,6 +8,20 @@ from pyspark.sql import functions as F
 from marketlens.session import new_run_dir
 
 
+class Remembered(dict):
+    """What ``make`` gives for each key, worked out once; starts afresh at ``limit`` keys, which bounds memory."""
+
+    def __init__(self, make, limit: int):
+        super().__init__()
+        self.make, self.limit = make, limit
+
+    def __missing__(self, key):
+        if len(self) >= self.limit:
+            self.clear()
+        value = self[key] = self.make(key)
+        return value
+
+
 def table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """The table ``name`` of a folder of Parquet tables."""
     return spark.read.parquet(f"{location.rstrip('/')}/{name}.parquet")

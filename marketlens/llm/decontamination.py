@@ -10,6 +10,7 @@ became the same value in the document.
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import stored, table
+from marketlens.llm.common import Remembered, stored, table
 from marketlens.operators.joins import broadcast_if_small
 
 #: Template tokens in a window, how many of them must be plain words, and the share of a question's windows to be found.
@@ -30,11 +31,12 @@ UNITS = frozenset("""
     day days week weeks month months year years dollar dollars euro euros cent cents usd eur percent
 """.split())
 #: Distinct pieces of text a process remembers before it starts afresh: bounds memory, not results.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 #: Bits of the filter that drops most windows before the join.
 FILTER_BITS = 22
 _TOKEN = re.compile(r"\d+(?:[.,]\d+)*|[^\W\d_]+(?:['’][^\W\d_]+)?")
 _RECORD = np.dtype([("inside", "<u8"), ("first", "<u8"), ("slot_inside", "?"), ("slot_first", "?"), ("ends", "?")])
+_PACK = struct.Struct("<QQ???").pack
 
 
 def template_token(token: str, first: bool) -> tuple[str, bool]:
@@ -51,30 +53,23 @@ def template_token(token: str, first: bool) -> tuple[str, bool]:
 def _packed(piece: str) -> bytes:
     """A record for each token of a text piece: hashes and kinds inside and at the start of a sentence."""
     tokens = _TOKEN.findall(piece)
-    out = np.zeros(len(tokens), _RECORD)
+    closed = piece.rstrip("\"')]}»”’")[-1:] in (".", "!", "?", ":")
+    out = []
     for i, token in enumerate(tokens):
-        for hashed, slot, first in (("inside", "slot_inside", False), ("first", "slot_first", True)):
-            form, out[i][slot] = template_token(token, first)
-            out[i][hashed] = xxhash.xxh64_intdigest(form.encode("utf-8", "replace"))
-    if len(tokens):
-        out[-1]["ends"] = piece.rstrip("\"')]}»”’")[-1:] in (".", "!", "?", ":")
-    return out.tobytes()
+        inside, slot_inside = template_token(token, False)
+        first, slot_first = template_token(token, True) if slot_inside else (inside, False)
+        digest = xxhash.xxh64_intdigest(inside.encode("utf-8", "replace"))
+        other = digest if first == inside else xxhash.xxh64_intdigest(first.encode("utf-8", "replace"))
+        out.append(_PACK(digest, other, slot_inside, slot_first, closed and i == len(tokens) - 1))
+    return b"".join(out)
 
 
-_PIECES: dict[str, bytes] = {}
+_PIECES = Remembered(_packed, REMEMBERED)
 
 
 def windows(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, hash and slots (token by window place) of each window with enough plain words."""
-    if len(_PIECES) > REMEMBERED:
-        _PIECES.clear()
-    parts = []
-    for piece in (text or "").split():
-        packed = _PIECES.get(piece)
-        if packed is None:
-            packed = _PIECES[piece] = _packed(piece)
-        parts.append(packed)
-    tokens = np.frombuffer(b"".join(parts), _RECORD)
+    tokens = np.frombuffer(b"".join(map(_PIECES.__getitem__, (text or "").split())), _RECORD)
     count = len(tokens) - WINDOW + 1
     if count < 1:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros((0, WINDOW), bool)

@@ -15,6 +15,7 @@ texts kept aside turns its output into probabilities.
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 from zlib import crc32
@@ -24,7 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import hashed_sample, in_fold, table
+from marketlens.llm.common import Remembered, hashed_sample, in_fold, table
 
 #: Rows for words and for shapes, vector length, non-zero entries of a random vector, neighbours on each side.
 WORD_ROWS, SHAPE_ROWS, LENGTH, ENTRIES, REACH = 8_192, 512, 32, 2, 2
@@ -35,34 +36,28 @@ THRESHOLD = 0.7
 #: Distinct pieces of text a process remembers before it starts afresh: bounds memory, not results.
 REMEMBERED = 1_000_000
 _REPEAT = crc32(b"the piece before, again") % WORD_ROWS
+_PACK = struct.Struct("<HH").pack
 _KINDS = [(re.compile(p), r) for p, r in ((r"[^\W\d_a-zß-öø-ÿ]+", "A"), (r"[^\W\d_A]+", "a"), (r"\d+", "0"),
                                            (r"(.)\1+", r"\1\1"))]
 
 
-def _rows_of(piece: str) -> tuple[int, int]:
-    """The rows of a piece's word (lower case, without punctuation at its ends) and of its shape."""
+def _rows_of(piece: str) -> bytes:
+    """Two 16-bit integers: the rows of a piece's word (lower case, without punctuation at its ends) and of its shape."""
     shape = piece
     for pattern, sign in _KINDS:
         shape = pattern.sub(sign, shape)
     word = piece.lower().strip("!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~")
-    return crc32(word.encode("utf-8", "replace")) % WORD_ROWS, WORD_ROWS + crc32(shape.encode("utf-8", "replace")) % SHAPE_ROWS
+    return _PACK(crc32(word.encode("utf-8", "replace")) % WORD_ROWS,
+                 WORD_ROWS + crc32(shape.encode("utf-8", "replace")) % SHAPE_ROWS)
 
 
-_PIECES: dict[str, tuple[int, int]] = {}
+_PIECES = Remembered(_rows_of, REMEMBERED)
 
 
 def text_rows(text: str | None) -> np.ndarray:
     """For each piece between white space: word row and shape row.  A piece that repeats the one before has a row of its own."""
-    pieces = (text or "").split()
-    known, out = _PIECES, []
-    if len(known) > REMEMBERED:
-        known.clear()
-    for piece in pieces:
-        rows = known.get(piece)
-        if rows is None:
-            rows = known[piece] = _rows_of(piece)
-        out.append(rows)
-    found = np.array(out, dtype=np.int64).reshape(-1, 2)
+    packed = b"".join(map(_PIECES.__getitem__, (text or "").split()))
+    found = np.frombuffer(packed, "<u2").astype(np.int64).reshape(-1, 2)
     again = np.flatnonzero((found[1:] == found[:-1]).all(axis=1)) + 1
     found[again, 0] = _REPEAT
     return found

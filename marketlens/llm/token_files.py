@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marketlens.llm.common import stored, table
+from marketlens.llm.common import Remembered, stored, table
 from marketlens.llm.files import new_file, open_file, write_bytes
 from marketlens.session import new_run_dir
 
@@ -35,7 +35,7 @@ END_ID = 1
 #: Ids in one shard at most, unless a single document has more.
 SHARD_IDS = 8_000_000
 #: Distinct pieces of text that a process remembers before it starts afresh: bounds memory, not results.
-REMEMBERED = 500_000
+REMEMBERED = 1_500_000
 _LENGTHS = np.array([0, 1, 2, 4], dtype=np.uint8)
 _LENGTHS_OF_BYTE = _LENGTHS[(np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3]
 _MASKS = np.array([0, 0xFF, 0xFFFF, 0xFFFFFFFF], dtype=np.uint32)
@@ -100,17 +100,14 @@ class _Pieces:
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
+        self.known = Remembered(self._ids, REMEMBERED)
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian 16-bit integers."""
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = [p for p in {p for pieces in split for p in pieces} if p not in self.known]
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = array("H", found.ids).tobytes()
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
+    def _ids(self, piece: str) -> bytes:
+        return array("H", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+
+    def encode(self, text: str | None) -> bytes:
+        """The ids of a text as little-endian 16-bit integers."""
+        return b"".join(map(self.known.__getitem__, (text or "").replace("\n", " ").split(" ")))
 
 
 _ENCODERS: dict[str, _Pieces] = {}
@@ -139,7 +136,7 @@ def encoded_documents(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID
         for batch in batches:
             for at in range(0, len(batch), 200):
                 part = batch.iloc[at:at + 200]
-                ids = [x + end for x in own.encode([t or "" for t in part["text"]])]
+                ids = [own.encode(t) + end for t in part["text"]]
                 planes = [np.frombuffer(x, np.uint8).reshape(-1, 2).T.tobytes() for x in ids]
                 yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "n_tokens": [len(x) // 2 for x in ids],
                                     "ids": [zlib.compress(p, 1) for p in planes]})
