@@ -25,20 +25,17 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-import re
 from array import array
 
 import numpy as np
 import pandas as pd
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from marketlens.llm.common import Remembered, table
+from marketlens.llm.splitter import Splitter
 
 _END = "\0"  # stands for the end-of-word mark, so that it is one symbol long
-_LATIN = re.compile("[!-~\u00a1-\u024f]*")  # Latin letters, digits, punctuation: normal forms of themselves
 #: Entries after which a per-process table starts afresh: it bounds memory, not results.
 TABLE_ENTRIES = 1_000_000
 
@@ -130,13 +127,6 @@ class Automaton:
         return path
 
 
-def _byte_symbols() -> list[str]:
-    """The printable character that byte-level vocabularies write for each byte value."""
-    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = iter(range(0x100, 0x200))
-    return [chr(b) if b in shown else chr(next(others)) for b in range(256)]
-
-
 class TextEncoder:
     """Encodes and decodes whole texts like the tokenizer that ``spec`` (JSON) describes.
 
@@ -150,29 +140,15 @@ class TextEncoder:
         model = config["model"]
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         self.automaton = Automaton(model["vocab"], merges, model["end_of_word_suffix"] or "")
-        self.rules = Tokenizer.from_str(spec)
-        self.special = {t["content"]: t["id"] for t in config["added_tokens"]}
-        self.labels = {i: s for s, i in [*model["vocab"].items(), *self.special.items()]}
-        self.cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.bytes = dict(zip(range(256), _byte_symbols()))
-        self.pattern = regex.compile(config["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.splitter = Splitter(spec)
+        self.labels = {i: s for s, i in [*model["vocab"].items(), *self.splitter.special.items()]}
         self.known = Remembered(self._piece, TABLE_ENTRIES)
         self.words = Remembered(self.automaton.encode, TABLE_ENTRIES // 2)
 
-    def _split(self, piece: str) -> list[str]:
-        if _LATIN.fullmatch(piece):  # the same rules without the library's bookkeeping
-            words = self.pattern.findall(piece.lower())
-            return words if piece.isascii() else [w.encode().decode("latin-1").translate(self.bytes) for w in words]
-        return [w for w, _ in self.rules.pre_tokenizer.pre_tokenize_str(self.rules.normalizer.normalize_str(piece))]
-
     def _ids(self, piece: str) -> list[int]:
         out = []
-        for k, part in enumerate(self.cut.split(piece) if self.cut else [piece]):
-            if k % 2:
-                out.append(self.special[part])
-                continue
-            for word in self._split(part):
-                out += self.words[word]
+        for part in self.splitter.parts(piece):
+            out += [part] if isinstance(part, int) else self.words[part]
         return out
 
     def _piece(self, piece: str) -> tuple[bytes, str]:

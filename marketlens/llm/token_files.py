@@ -24,10 +24,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from marketlens.llm.common import Remembered, stored, table
 from marketlens.llm.files import new_file, open_file, write_bytes
+from marketlens.llm.splitter import Splitter
 from marketlens.session import new_run_dir
 
 MAGIC = b"MLTOK01\n"
@@ -97,13 +97,15 @@ class _Pieces:
     """
 
     def __init__(self, spec: str):
-        self.tokenizer = Tokenizer.from_str(spec)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.splitter = Splitter(spec)
+        self.model = self.splitter.rules.model
         self.known = Remembered(self._ids, REMEMBERED)
 
     def _ids(self, piece: str) -> bytes:
-        return array("H", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+        ids = array("H")
+        for part in self.splitter.parts(piece):
+            ids.extend([part] if isinstance(part, int) else [t.id for t in self.model.tokenize(part)])
+        return ids.tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text as little-endian 16-bit integers."""
