@@ -37,7 +37,7 @@ from marketlens.llm.splitter import Splitter
 
 _END = "\0"  # stands for the end-of-word mark, so that it is one symbol long
 #: Entries after which a per-process table starts afresh: it bounds memory, not results.
-TABLE_ENTRIES = 1_000_000
+TABLE_ENTRIES = 600_000
 
 
 class Automaton:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import ClassVar
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,13 +11,26 @@ from marketlens.session import new_run_dir
 
 
 class Remembered(dict):
-    """What ``make`` gives for each key, worked out once; starts afresh at ``limit`` keys, which bounds memory."""
+    """What ``make`` gives for each key, worked out once; starts afresh at ``limit`` keys, which bounds memory.
+
+    A worker process may serve one operator after another.  Only the tables of the
+    module at work keep their keys; those of the others are emptied.
+    """
+
+    tables: ClassVar[list[Remembered]] = []
+    at_work: ClassVar[str | None] = None
 
     def __init__(self, make, limit: int):
         super().__init__()
-        self.make, self.limit = make, limit
+        self.make, self.limit, self.owner = make, limit, make.__module__
+        Remembered.tables.append(self)
 
     def __missing__(self, key):
+        if Remembered.at_work != self.owner:
+            Remembered.at_work = self.owner
+            for other in Remembered.tables:
+                if other.owner != self.owner:
+                    other.clear()
         if len(self) >= self.limit:
             self.clear()
         value = self[key] = self.make(key)
