@@ -26,6 +26,7 @@ import hashlib
 import json
 import os
 from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -37,7 +38,7 @@ from marketlens.llm.splitter import Splitter
 
 _END = "\0"  # stands for the end-of-word mark, so that it is one symbol long
 #: Entries after which a per-process table starts afresh: it bounds memory, not results.
-TABLE_ENTRIES = 600_000
+TABLE_ENTRIES = 300_000
 
 
 class Automaton:
@@ -195,12 +196,15 @@ def token_ids(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """``(doc_id, ids array<int>)`` for every row of ``docs(doc_id, text)``; NULL texts have no ids."""
     spec = docs.sparkSession.sparkContext.broadcast(tokenizer_spec(tokenizer_path))
 
-    @F.pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = encoder(spec.value)
-        return pd.Series([own.encode(t).astype(np.int32) for t in texts], dtype=object)
+        for batch in batches:
+            for at in range(0, len(batch), 200):  # the ids of a whole batch would take much memory
+                part = batch.iloc[at:at + 200]
+                yield pd.DataFrame({"doc_id": part["doc_id"].astype("Int64"),
+                                    "ids": [own.encode(t).view(np.int32) for t in part["text"]]})
 
-    return docs.select("doc_id", ids("text").alias("ids"))
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(encode, "doc_id long, ids array<int>")
 
 
 def decoded_texts(encoded: DataFrame, tokenizer_path: str) -> DataFrame:

@@ -31,7 +31,7 @@ UNITS = frozenset("""
     day days week weeks month months year years dollar dollars euro euros cent cents usd eur percent
 """.split())
 #: Distinct pieces of text a process remembers before it starts afresh: bounds memory, not results.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 #: Bits of the filter that drops most windows before the join.
 FILTER_BITS = 22
 _TOKEN = re.compile(r"\d+(?:[.,]\d+)*|[^\W\d_]+(?:['’][^\W\d_]+)?")
