@@ -78,3 +78,24 @@ def drop_conflicting_keys(df: DataFrame, key: str) -> DataFrame:
     """
     rows = distinct_rows(df)
     return rows.join(conflicting_keys(df, key).select(key), key, "left_anti")
+
+
+def unconflicted_columns(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """The key and ``columns`` of :func:`drop_conflicting_keys`, without shuffling the other columns.
+
+    One aggregation per key compares the smallest and the largest row, the other
+    columns standing in as a SHA-256 digest; a key is kept when both are equal.
+    Copies collapse in each map task, so a heavily copied row meets nowhere in
+    bulk.  Rows with a NULL key are told apart by the same digest.
+    """
+    wanted = [c for c in columns if c != key]
+    # Text keeps every digit of a time; absent fields of the object stand for NULL.
+    others = [F.col(c).cast("string").alias(c) for c in df.columns if c != key and c not in wanted]
+    digest = F.sha2(F.to_json(F.struct(*others)), 256) if others else F.lit("")
+    rows = df.select(key, F.struct(*wanted, digest.alias("_digest")).alias("_row"))
+    single = (rows.where(F.col(key).isNotNull()).groupBy(key)
+              .agg(F.min("_row").alias("_row"), F.max("_row").alias("_last"))
+              .where(F.col("_row").eqNullSafe(F.col("_last"))))
+    unkeyed = rows.where(F.col(key).isNull()).distinct()
+    return single.select(key, "_row").unionByName(unkeyed).select(
+        *[F.col(c) if c == key else F.col(f"_row.{c}").alias(c) for c in columns])

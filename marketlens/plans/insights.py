@@ -110,8 +110,7 @@ def review_response_days_by_seller(t: Tables) -> DataFrame:
     the reviewed order.  Days are calendar days from creation to answer, over
     reviews with both dates; the mean has four decimals, rounded half up.
     """
-    reviews = clean_reviews(t).select("review_id", "order_id", "review_creation_date",
-                                      "review_answer_timestamp")
+    reviews = clean_reviews(t, "review_id", "order_id", "review_creation_date", "review_answer_timestamp")
     sellers_of_order = items(t, "seller_id").select("order_id", "seller_id").distinct()
     pairs = reviews.join(sellers_of_order, "order_id").select(
         "seller_id", "review_id", "order_id",

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.period import DEFAULT_END, DEFAULT_START, in_period, month_of, whole_days
-from marketlens.operators.cleaning import distinct_by_key, drop_conflicting_keys
+from marketlens.operators.cleaning import distinct_by_key, unconflicted_columns
 
 Tables = Mapping[str, DataFrame]
 MONEY_SUM = "decimal(22,2)"
@@ -66,9 +66,9 @@ def payments_per_order(t: Tables) -> DataFrame:
     return p.groupBy("order_id").agg(F.sum("payment_value").alias("total_paid"))
 
 
-def clean_reviews(t: Tables) -> DataFrame:
-    """Distinct reviews without any review id that sits on two distinct rows."""
-    return drop_conflicting_keys(t["order_review"], "review_id")
+def clean_reviews(t: Tables, *cols: str) -> DataFrame:
+    """Columns of the distinct reviews, without any review id that sits on two distinct rows."""
+    return unconflicted_columns(t["order_review"], "review_id", cols)
 
 
 def period_filter(start, end):
@@ -119,7 +119,7 @@ def top_customers_in_period(t: Tables, start: dt.date | str = DEFAULT_START,
 
 def avg_review_by_seller(t: Tables) -> DataFrame:
     """Mean review score per seller, weighted by the seller's lines in the order."""
-    pairs = clean_reviews(t).select("order_id", "review_score").join(items(t, "seller_id"), "order_id")
+    pairs = clean_reviews(t, "order_id", "review_score").join(items(t, "seller_id"), "order_id")
     return (pairs.groupBy("seller_id")
             .agg(F.avg(F.col("review_score").cast("decimal(20,0)")).alias("avg_review_score"))
             .orderBy(F.desc_nulls_last("avg_review_score"), F.asc("seller_id")))
