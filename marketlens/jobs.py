@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.period import DEFAULT_END, DEFAULT_START
 from marketlens.model import BI_TABLES, CLUSTER_COLUMNS, SCHEMAS, TABLES
-from marketlens.plans import audit, cleaning, estimates, insights, keys, locations, reports, trends, views
+from marketlens.plans import (audit, catalog, cleaning, delivery_risk, estimates, insights, keys, locations, marts,
+                              repairs, reports, trends, views)
 from marketlens.plans.cleaning import cleaned_sql, with_cleaned
 from marketlens.session import new_run_dir
 from marketlens.sources import sinks
@@ -192,7 +193,7 @@ def primary_key_violations(spark: SparkSession, location: str) -> DataFrame:
 
 def foreign_key_orphans(spark: SparkSession, location: str) -> DataFrame:
     """Child values without a parent in the cleaned tables, per reference."""
-    return keys.foreign_key_orphans(cleaned_tables(spark, location))
+    return keys.foreign_key_orphans(keys.cleaned_keys(load_tables(spark, location)))
 
 
 def add_geolocation_ids(spark: SparkSession, location: str) -> DataFrame:
@@ -320,6 +321,11 @@ def avg_shipping_distance_by_state(spark: SparkSession, location: str) -> DataFr
     return locations.avg_shipping_distance_by_state(_tables(spark, location, *_SHIPPING))
 
 
+def sellers_near_customers(spark: SparkSession, location: str) -> DataFrame:
+    """Sellers within 100 km of each customer zip prefix."""
+    return locations.sellers_near_customers(_tables(spark, location, "shop_customer", "seller", "geo_location"))
+
+
 # -- order health -----------------------------------------------------------------------
 
 def seller_scorecard(spark: SparkSession, location: str) -> DataFrame:
@@ -360,6 +366,48 @@ def delivery_time_anomalies(spark: SparkSession, location: str) -> DataFrame:
     return insights.delivery_time_anomalies(_tables(spark, location, "shop_order"))
 
 
+def late_delivery_risk(spark: SparkSession, location: str) -> DataFrame:
+    """How likely each order since October 2018 was to arrive late, learned from earlier ones."""
+    return delivery_risk.late_delivery_risk(_tables(spark, location, "shop_order"))
+
+
+# -- marts ------------------------------------------------------------------------------
+
+def build_sales_mart(spark: SparkSession, location: str) -> DataFrame:
+    """Write one wide row per sold item line."""
+    t = _tables(spark, location, "order_item", "shop_order", "shop_customer", "seller", "product", "order_review")
+    return new_store(spark, "mart").write("sales_mart", marts.sales_mart(t))
+
+
+def score_buyers(spark: SparkSession, location: str) -> DataFrame:
+    """Score each buyer from 1 to 5 by last purchase, number of orders and money spent."""
+    t = _tables(spark, location, "shop_customer", "shop_order", "order_payment")
+    return marts.with_scores(new_store(spark, "buyers").write("buyers", marts.buyers(t)))
+
+
+# -- repairs ------------------------------------------------------------------------------
+
+def enforce_foreign_keys(spark: SparkSession, location: str) -> DataFrame:
+    """Write the cleaned tables with all references holding; what was cleared or set aside."""
+    t = cleaned_tables(spark, location, "shop_customer", "shop_order", "order_item", "order_review", "product",
+                       "seller", "geo_location")
+    return repairs.enforce_foreign_keys(t, new_store(spark, "references"))
+
+
+def harmonize_city_names(spark: SparkSession, location: str) -> DataFrame:
+    """Write customers, sellers and locations with one name per city; the names found."""
+    return repairs.harmonize_city_names(_tables(spark, location, *repairs.CITY_COLUMNS), new_store(spark, "cities"))
+
+
+def refresh_catalog_reports(spark: SparkSession, location: str) -> DataFrame:
+    """Load the tables into a new database, clean them there and store the eight reports beside them."""
+    folder = new_run_dir(spark, "database")
+    database = "market_" + folder.rsplit("-", 1)[1]
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{folder}'")
+    catalog.save_tables(load_tables(spark, location), database)
+    return catalog.refresh_reports(spark, database)
+
+
 # -- publishing ----------------------------------------------------------------------------
 
 def publish_bi_extract(spark: SparkSession, location: str) -> DataFrame:

@@ -10,12 +10,14 @@ forbids raises before anything is written.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.model import FOREIGN_KEYS, GEO_ID, GEO_ORDER, PRIMARY_KEYS, TABLES
 from marketlens.operators import integrity
+from marketlens.operators.cleaning import distinct_by_key, unconflicted_columns
 from marketlens.operators.dense_ids import add_dense_id
 from marketlens.operators.integrity import ConstraintError
 from marketlens.operators.joins import broadcast_if_small
@@ -47,18 +49,49 @@ def primary_key_violations(t: Tables, keys: Mapping[str, tuple[str, ...]] = PRIM
     return out
 
 
-def foreign_key_orphans(t: Tables, foreign_keys=FOREIGN_KEYS) -> DataFrame:
-    """Per reference: child values without a parent, with their child row count."""
-    parts = [integrity.foreign_key_orphans(t[fk.child], fk.child_column, t[fk.parent], fk.parent_column)
-             .select(F.lit(fk.name).alias("constraint_name"),
-                     F.col("fk_value").cast("string").alias("fk_value"), "row_count")
-             for fk in foreign_keys]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+def cleaned_keys(t: Tables) -> dict[str, DataFrame]:
+    """The cleaned tables reduced to their own keys and the columns that references use."""
+    out = {}
+    for name, df in t.items():
+        keys = PRIMARY_KEYS.get(name, ())
+        used = [fk.child_column for fk in FOREIGN_KEYS if fk.child == name]
+        used += [fk.parent_column for fk in FOREIGN_KEYS if fk.parent == name]
+        columns = list(dict.fromkeys([*keys, *used]))
+        if name == "order_review":
+            out[name] = unconflicted_columns(df, "review_id", columns)
+        elif keys:
+            out[name] = distinct_by_key(df.select(*columns), keys)
+        else:
+            # Locations are only referred to, so their repeats don't count.
+            out[name] = df.select(*columns)
     return out
 
 
+def _union(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
+
+
+def foreign_key_orphans(t: Tables, foreign_keys=FOREIGN_KEYS) -> DataFrame:
+    """Per reference: child values without a parent, with their child row count.
+
+    Each table is read once for all its references: a row gives one (reference,
+    value) pair per reference, and the pairs of all tables are counted and
+    matched together.  Hot values collapse before the shuffle.
+    """
+    used, known = [], []
+    for name in dict.fromkeys(fk.child for fk in foreign_keys):
+        pairs = [F.struct(F.lit(fk.name).alias("constraint_name"), F.col(fk.child_column).cast("string").alias("fk_value"))
+                 for fk in foreign_keys if fk.child == name]
+        used.append(t[name].select(F.explode(F.array(*pairs)).alias("_pair")).select("_pair.*"))
+    for name, column in dict.fromkeys((fk.parent, fk.parent_column) for fk in foreign_keys):
+        names = [F.lit(fk.name) for fk in foreign_keys if (fk.parent, fk.parent_column) == (name, column)]
+        known.append(t[name].select(F.col(column).cast("string").alias("fk_value")).distinct()
+                     .select(F.explode(F.array(*names)).alias("constraint_name"), "fk_value"))
+    counted = (_union(used).where(F.col("fk_value").isNotNull())
+               .groupBy("constraint_name", "fk_value").agg(F.count(F.lit(1)).alias("row_count")))
+    return counted.join(_union(known), ["constraint_name", "fk_value"], "left_anti")
+
+
 def validate_constraints(t: Tables) -> DataFrame:
     """One row per declared key with its number of violations.
 

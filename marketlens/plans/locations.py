@@ -15,7 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.geo import haversine_km
+from marketlens.functions.geo import EARTH_RADIUS_KM, haversine_km
 from marketlens.operators.cleaning import distinct_by_key, distinct_rows
 from marketlens.operators.joins import broadcast_if_small
 from marketlens.plans.reports import customers, items, orders
@@ -81,6 +81,41 @@ def sellers_within_radius_of_zip(t: Tables, prefix: str | None = None,
     return sellers_within_radius(t, centre["centroid_lat"], centre["centroid_lng"], radius_km)
 
 
+def _cell(lat: str, lng: str, size_km: float) -> list:
+    """Cube of side ``size_km`` that holds a point of the globe, as three whole numbers."""
+    phi, theta = F.radians(lat), F.radians(lng)
+    axes = (F.cos(phi) * F.cos(theta), F.cos(phi) * F.sin(theta), F.sin(phi))
+    return [F.floor(axis * F.lit(EARTH_RADIUS_KM / size_km)) for axis in axes]
+
+
+def sellers_near_customers(t: Tables, radius_km: float = 100.0) -> DataFrame:
+    """Per customer zip prefix: the sellers whose rounded distance is at most ``radius_km``.
+
+    Prefixes are matched before sellers.  The globe is cut into cubes as wide as
+    the radius, so a point's neighbours lie in its own or the 26 adjoining cubes
+    (near a pole or the date line too), and an equality join on the cube finds
+    them all.  ``customer_count`` is the number of accounts with the prefix.
+    """
+    size = radius_km + 1.0  # room for rounding
+    centroids = _centroid_lookup(t)
+    c = (customers(t, "customer_zip_code_prefix").groupBy("customer_zip_code_prefix")
+         .agg(F.count(F.lit(1)).alias("customer_count"))
+         .join(_as(centroids, "customer_zip_code_prefix", "c_lat", "c_lng"), "customer_zip_code_prefix"))
+    s = distinct_by_key(t["seller"].select("seller_id", "seller_zip_code_prefix"), ["seller_id"])
+    places = (s.select("seller_zip_code_prefix").distinct()
+              .join(_as(centroids, "seller_zip_code_prefix", "s_lat", "s_lng"), "seller_zip_code_prefix"))
+    around = c
+    for name, cell in zip("xyz", _cell("c_lat", "c_lng", size)):
+        around = around.withColumn(name, F.explode(F.sequence(cell - 1, cell + 1)))
+    for name, cell in zip("xyz", _cell("s_lat", "s_lng", size)):
+        places = places.withColumn(name, cell)
+    near = (around.join(places, ["x", "y", "z"])
+            .withColumn("distance_km", haversine_km("c_lat", "c_lng", "s_lat", "s_lng"))
+            .where(F.col("distance_km") <= F.lit(radius_km)))
+    return near.join(s, "seller_zip_code_prefix").select(
+        "customer_zip_code_prefix", "seller_id", "distance_km", "customer_count")
+
+
 def item_shipping_distance(t: Tables) -> DataFrame:
     """Seller-to-customer distance for every distinct item line; no line is dropped.
 
@@ -179,3 +214,16 @@ FROM d JOIN cu ON d.customer_id = cu.customer_id
 WHERE d.distance_km IS NOT NULL
 GROUP BY cu.customer_state
 """
+
+SELLERS_NEAR_CUSTOMERS_SQL = f"""
+WITH c AS ({_CENTROIDS}),
+cu AS (SELECT customer_zip_code_prefix, COUNT(*) AS customer_count FROM (SELECT DISTINCT * FROM shop_customer)
+       GROUP BY customer_zip_code_prefix),
+s AS (SELECT DISTINCT seller_id, seller_zip_code_prefix FROM seller),
+d AS (SELECT cu.customer_zip_code_prefix, s.seller_id,
+             {_distance_sql('cc.centroid_lat', 'cc.centroid_lng', 'sc.centroid_lat', 'sc.centroid_lng')} AS distance_km,
+             cu.customer_count
+      FROM cu JOIN c cc ON cu.customer_zip_code_prefix = cc.zip_code_prefix, s
+      JOIN c sc ON s.seller_zip_code_prefix = sc.zip_code_prefix)
+SELECT * FROM d WHERE distance_km <= 100
+"""
