@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +37,8 @@ END_ID = 1
 SHARD_IDS = 8_000_000
 #: Distinct pieces of text that a process remembers before it starts afresh: bounds memory, not results.
 REMEMBERED = 1_000_000
+#: Distinct words within those pieces, likewise.
+REMEMBERED_WORDS = 500_000
 _LENGTHS = np.array([0, 1, 2, 4], dtype=np.uint8)
 _LENGTHS_OF_BYTE = _LENGTHS[(np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3]
 _MASKS = np.array([0, 0xFF, 0xFFFF, 0xFFFFFFFF], dtype=np.uint32)
@@ -93,19 +96,21 @@ class _Pieces:
     """Encodes texts piece by piece with the tokenizers library.
 
     The tokenizer drops white space, so no token crosses a blank or line feed
-    and equal pieces have equal ids; each distinct piece is encoded once.
+    and equal pieces have equal ids; each distinct piece is encoded once, and so is
+    each word that pieces share, such as those with and without a comma.
     """
 
     def __init__(self, spec: str):
         self.splitter = Splitter(spec)
         self.model = self.splitter.rules.model
+        self.words = Remembered(self._word_ids, REMEMBERED_WORDS)
         self.known = Remembered(self._ids, REMEMBERED)
 
+    def _word_ids(self, word: str | int) -> bytes:
+        return array("H", [word] if isinstance(word, int) else [t.id for t in self.model.tokenize(word)]).tobytes()
+
     def _ids(self, piece: str) -> bytes:
-        ids = array("H")
-        for part in self.splitter.parts(piece):
-            ids.extend([part] if isinstance(part, int) else [t.id for t in self.model.tokenize(part)])
-        return ids.tobytes()
+        return b"".join([self.words[part] for part in self.splitter.parts(piece)])
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text as little-endian 16-bit integers."""
@@ -123,8 +128,8 @@ def _encoder(spec: str) -> _Pieces:
 
 
 def _ids(packed: bytes) -> np.ndarray:
-    """Ids from their two byte planes (all low bytes, then all high bytes), deflated."""
-    planes = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(2, -1)
+    """Ids from their two byte planes (all low bytes, then all high bytes), compressed."""
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(2, -1)
     return planes[0] | planes[1].astype(np.uint16) << 8
 
 
@@ -134,14 +139,14 @@ def encoded_documents(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID
         spec = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own, end = _encoder(spec.value), array("H", [end_id]).tobytes()
+        own, end, packer = _encoder(spec.value), array("H", [end_id]).tobytes(), zstandard.ZstdCompressor(level=1)
         for batch in batches:
             for at in range(0, len(batch), 200):
                 part = batch.iloc[at:at + 200]
                 ids = [own.encode(t) + end for t in part["text"]]
                 planes = [np.frombuffer(x, np.uint8).reshape(-1, 2).T.tobytes() for x in ids]
                 yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "n_tokens": [len(x) // 2 for x in ids],
-                                    "ids": [zlib.compress(p, 1) for p in planes]})
+                                    "ids": [packer.compress(p) for p in planes]})
 
     return docs.where("doc_id is not null").select("doc_id", "text").mapInPandas(
         encode, "doc_id long, n_tokens long, ids binary")
@@ -152,8 +157,9 @@ def id_ranks(encoded: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(1 << 16, dtype=np.int64)
         for batch in batches:
-            for packed in batch["ids"]:
-                total += np.bincount(_ids(packed), minlength=1 << 16)
+            for at in range(0, len(batch), 200):
+                ids = np.concatenate([_ids(packed) for packed in batch["ids"].iloc[at:at + 200]])
+                total += np.bincount(ids, minlength=1 << 16)
         used = np.flatnonzero(total)
         yield pd.DataFrame({"id": used, "n": total[used]})
 
