@@ -2,10 +2,10 @@
 
 Every job takes ``(spark, location)``, where ``location`` is a folder holding
 the eight tables as ``<name>.parquet``.  Report jobs are lazy: they return the
-plan and the caller decides how to run it.  Jobs that change tables first
-build a cleaned copy of the database in a new folder under the session's
-shared folder (see :mod:`marketlens.session`), change it there with
-stage-and-swap writes, and return what they wrote, as read back.
+plan and the caller decides how to run it.  Jobs that change tables clean them
+on the fly and write the changed ones, each once, to a new folder under the
+session's shared folder (see :mod:`marketlens.session`); they return what they
+wrote, as read back, or its row counts.
 """
 
 from __future__ import annotations
@@ -205,37 +205,36 @@ def add_geolocation_ids(spark: SparkSession, location: str) -> DataFrame:
 
 def delete_customers_cascade(spark: SparkSession, location: str) -> DataFrame:
     """Erase the person owning the most accounts (ties: smallest id), with cascade."""
-    store = cleaned_store(spark, location, "erase-person",
-                          ("shop_customer", "shop_order", "order_item", "order_review", "order_payment"))
-    c = store.read("shop_customer")
+    t = cleaned_tables(spark, location, "shop_customer", "shop_order", "order_item", "order_review", "order_payment")
+    c = t["shop_customer"]
     doomed = c.join(keys.most_accounts_person(c), "customer_unique_id", "left_semi").select("customer_id")
-    return keys.delete_with_cascade(store, "shop_customer", doomed, report=("order_payment",))
+    return keys.delete_with_cascade(new_store(spark, "erase-person"), "shop_customer", doomed,
+                                    report=("order_payment",), live=t)
 
 
 def delete_orders_cascade(spark: SparkSession, location: str) -> DataFrame:
     """Delete orders with status exactly 'canceled', with their items and reviews."""
-    store = cleaned_store(spark, location, "delete-canceled",
-                          ("shop_order", "order_item", "order_review", "order_payment"))
-    return keys.delete_with_cascade(store, "shop_order", F.col("order_status") == "canceled",
-                                    report=("order_payment",))
+    t = cleaned_tables(spark, location, "shop_order", "order_item", "order_review", "order_payment")
+    return keys.delete_with_cascade(new_store(spark, "delete-canceled"), "shop_order",
+                                    F.col("order_status") == "canceled", report=("order_payment",), live=t)
 
 
 def product_delete_blockers(spark: SparkSession, location: str) -> DataFrame:
     """Item lines that forbid deleting the products without a category."""
-    store = cleaned_store(spark, location, "delete-products", ("product", "order_item"))
-    return keys.delete_restricted(store, "product", F.col("product_category_name").isNull(),
-                                  "order_item", "product_id").select("order_id", "order_item_id", "product_id")
+    t = cleaned_tables(spark, location, "product", "order_item")
+    return keys.delete_restricted(new_store(spark, "delete-products"), "product",
+                                  F.col("product_category_name").isNull(), "order_item", "product_id",
+                                  live=t).select("order_id", "order_item_id", "product_id")
 
 
 def seller_delete_blockers(spark: SparkSession, location: str) -> DataFrame:
     """Item lines that forbid deleting sellers without a known location."""
-    store = cleaned_store(spark, location, "delete-sellers", ("seller", "order_item", "geo_location"))
-    prefixes = store.read("geo_location").select(
-        F.col("geolocation_zip_code_prefix").alias("seller_zip_code_prefix")).distinct()
-    located = store.read("seller").join(prefixes, "seller_zip_code_prefix", "left_semi").select("seller_id")
-    unlocated = store.read("seller").join(located, "seller_id", "left_anti").select("seller_id")
-    return (keys.delete_restricted(store, "seller", unlocated, "order_item", "seller_id")
-            .select("order_id", "order_item_id", "seller_id"))
+    t = cleaned_tables(spark, location, "seller", "order_item", "geo_location")
+    prefixes = t["geo_location"].select(F.col("geolocation_zip_code_prefix").alias("seller_zip_code_prefix")).distinct()
+    located = t["seller"].join(prefixes, "seller_zip_code_prefix", "left_semi").select("seller_id")
+    unlocated = t["seller"].join(located, "seller_id", "left_anti").select("seller_id")
+    return keys.delete_restricted(new_store(spark, "delete-sellers"), "seller", unlocated, "order_item", "seller_id",
+                                  live=t).select("order_id", "order_item_id", "seller_id")
 
 
 # Bounds of the region the shop delivers to; points outside are bad data.
@@ -245,50 +244,53 @@ LNG_RANGE = (-75.0, -30.0)
 
 def delete_locations_set_null(spark: SparkSession, location: str) -> DataFrame:
     """Delete location points outside the delivery region; clear prefixes that used them."""
-    store = cleaned_store(spark, location, "delete-locations", ("geo_location", "seller", "shop_customer"))
+    t = cleaned_tables(spark, location, "geo_location", "seller", "shop_customer")
     lat, lng = F.col("geolocation_lat"), F.col("geolocation_lng")
     outside = ~lat.between(*LAT_RANGE) | ~lng.between(*LNG_RANGE)
-    return keys.set_null_cascade(store, "geo_location", outside)
+    return keys.delete_with_cascade(new_store(spark, "delete-locations"), "geo_location", outside, live=t)
 
 
 def rekey_orders(spark: SparkSession, location: str) -> DataFrame:
     """Upper-case the ids of orders purchased before 2017 and carry them to children."""
-    store = cleaned_store(spark, location, "rekey-orders",
-                          ("shop_order", "order_item", "order_review", "order_payment"))
-    old = store.read("shop_order").where(F.col("order_purchase_timestamp") < F.lit("2017-01-01").cast("timestamp_ntz"))
-    return keys.rekey(store, "shop_order", "order_id", keys.upper_case_mapping(old, "order_id"),
-                      report=("order_payment",))
+    t = cleaned_tables(spark, location, "shop_order", "order_item", "order_review", "order_payment")
+    old = t["shop_order"].where(F.col("order_purchase_timestamp") < F.lit("2017-01-01").cast("timestamp_ntz"))
+    return keys.rekey(new_store(spark, "rekey-orders"), "shop_order", "order_id",
+                      keys.upper_case_mapping(old, "order_id"), report=("order_payment",), live=t)
 
 
 def rekey_customers(spark: SparkSession, location: str) -> DataFrame:
     """Upper-case the account ids of the person owning the most accounts."""
-    store = cleaned_store(spark, location, "rekey-customers", ("shop_customer", "shop_order"))
-    c = store.read("shop_customer")
+    t = cleaned_tables(spark, location, "shop_customer", "shop_order")
+    c = t["shop_customer"]
     mine = c.join(keys.most_accounts_person(c), "customer_unique_id", "left_semi")
-    return keys.rekey(store, "shop_customer", "customer_id", keys.upper_case_mapping(mine, "customer_id"))
+    return keys.rekey(new_store(spark, "rekey-customers"), "shop_customer", "customer_id",
+                      keys.upper_case_mapping(mine, "customer_id"), live=t)
 
 
 def rekey_products(spark: SparkSession, location: str) -> DataFrame:
     """Upper-case the ids of products without a category."""
-    store = cleaned_store(spark, location, "rekey-products", ("product", "order_item"))
-    p = store.read("product").where(F.col("product_category_name").isNull())
-    return keys.rekey(store, "product", "product_id", keys.upper_case_mapping(p, "product_id"))
+    t = cleaned_tables(spark, location, "product", "order_item")
+    old = t["product"].where(F.col("product_category_name").isNull())
+    return keys.rekey(new_store(spark, "rekey-products"), "product", "product_id",
+                      keys.upper_case_mapping(old, "product_id"), live=t)
 
 
 def rekey_sellers(spark: SparkSession, location: str) -> DataFrame:
     """Upper-case the id of the seller with the most item lines."""
-    store = cleaned_store(spark, location, "rekey-sellers", ("seller", "order_item"))
-    top = keys.busiest_seller(store.read("order_item"))
-    return keys.rekey(store, "seller", "seller_id", keys.upper_case_mapping(top, "seller_id"))
+    t = cleaned_tables(spark, location, "seller", "order_item")
+    top = keys.busiest_seller(t["order_item"])
+    return keys.rekey(new_store(spark, "rekey-sellers"), "seller", "seller_id",
+                      keys.upper_case_mapping(top, "seller_id"), live=t)
 
 
 def rekey_zip_prefixes(spark: SparkSession, location: str) -> DataFrame:
     """Prefix zip codes that start with '0' with 'X', in locations, sellers and customers."""
-    store = cleaned_store(spark, location, "rekey-zips", ("geo_location", "seller", "shop_customer"))
+    t = cleaned_tables(spark, location, "geo_location", "seller", "shop_customer")
     z = F.col("geolocation_zip_code_prefix")
-    mapping = (store.read("geo_location").where(z.startswith("0")).select(z.alias("old")).distinct()
+    mapping = (t["geo_location"].where(z.startswith("0")).select(z.alias("old")).distinct()
                .select("old", F.concat(F.lit("X"), "old").alias("new")))
-    return keys.rekey(store, "geo_location", "geolocation_zip_code_prefix", mapping, unique=False)
+    return keys.rekey(new_store(spark, "rekey-zips"), "geo_location", "geolocation_zip_code_prefix", mapping,
+                      unique=False, live=t)
 
 
 # -- locations ------------------------------------------------------------------------

@@ -70,18 +70,19 @@ def split_rows(df: DataFrame, where: Column | DataFrame,
 
 def delete_cascade(tables: Mapping[str, DataFrame], table: str, where: Column | DataFrame,
                    key: Sequence[str] | None = None,
-                   foreign_keys: Sequence[ForeignKey] = FOREIGN_KEYS) -> dict[str, DataFrame]:
+                   foreign_keys: Sequence[ForeignKey] = FOREIGN_KEYS,
+                   ) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
     """Delete rows of ``table`` and carry the delete along every reference.
 
     CASCADE references delete the child rows that point at a deleted row, and
     the walk continues from those; SET NULL references clear the child column
     instead.  RESTRICT references are not touched: check them with
     :func:`delete_blockers` before calling.  Returns the changed tables only,
-    all derived from the tables as given.
+    and for each of them the rows that were deleted or cleared, all derived
+    from the tables as given.
     """
-    out: dict[str, DataFrame] = {}
     kept, removed = split_rows(tables[table], where, key)
-    out[table] = kept
+    out, affected = {table: kept}, {table: removed}
     pending = [(table, removed)]
     while pending:
         name, gone = pending.pop()
@@ -94,9 +95,12 @@ def delete_cascade(tables: Mapping[str, DataFrame], table: str, where: Column |
                 child_kept, child_gone = split_rows(child, gone_keys, [fk.child_column])
                 out[fk.child] = child_kept
                 pending.append((fk.child, child_gone))
+                hit = child_gone
             else:
                 out[fk.child] = set_null_where(child, fk.child_column, gone_keys)
-    return out
+                hit = child.join(gone_keys.distinct(), fk.child_column, "left_semi").select(child.columns)
+            affected[fk.child] = affected[fk.child].union(hit) if fk.child in affected else hit
+    return out, affected
 
 
 def set_null_where(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:

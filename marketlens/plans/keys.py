@@ -159,98 +159,83 @@ def prepare_database(t: Tables, store: TableStore) -> DataFrame:
 
 # -- changes across tables ------------------------------------------------------
 
-def delete_with_cascade(store: TableStore, table: str, where: Column | DataFrame,
-                        key=None, report: tuple[str, ...] = ()) -> DataFrame:
-    """Delete rows of a stored table and cascade; stage all changes, then swap.
+def _written(store: TableStore, label: str, df: DataFrame) -> DataFrame:
+    """``df`` written next to the store's tables and read back, for steps that use it several times."""
+    path = store.scratch(label)
+    df.write.parquet(path)
+    return store.spark.read.schema(df.schema).parquet(path)
 
-    Returns rows_changed (rows deleted) and rows_after for the changed
-    tables and for any extra ``report`` tables.
-    """
-    live = store.tables(store.names())
-    changed = integrity.delete_cascade(live, table, where, key)
-    names = list(changed) + [n for n in report if n not in changed]
-    before = count_rows({n: live[n] for n in names})
+
+def _replace(store: TableStore, live: Tables, changed: Tables, affected: Tables, report: tuple[str, ...]) -> DataFrame:
+    """Write the changed tables, each once; rows affected and rows left per table, ``report`` tables included."""
+    others = [n for n in report if n not in changed]
+    before = count_rows({**affected, **{n: live[n] for n in others}})
     store.replace(changed)
-    after = count_rows(store.tables(names))
-    return summary(store.spark, [(n, before[n] - after[n], after[n]) for n in names], SUMMARY)
+    after = count_rows(store.tables(changed))
+    return summary(store.spark, [(n, before[n], after[n]) for n in changed] + [(n, 0, before[n]) for n in others],
+                   SUMMARY)
 
 
-def set_null_cascade(store: TableStore, table: str, where: Column) -> DataFrame:
-    """Delete rows of ``table``; SET NULL references clear the matching child values.
+def delete_with_cascade(store: TableStore, table: str, where: Column | DataFrame, key=None,
+                        report: tuple[str, ...] = (), live: Tables | None = None) -> DataFrame:
+    """Delete rows of a table and carry that along all references; stage all changes, then swap.
 
-    rows_changed is rows deleted for ``table`` and rows cleared for children.
+    CASCADE references lose the child rows, SET NULL references have their
+    column cleared.  The tables are those of the store, or ``live``, such as
+    cleaned tables that were not written yet; only changed tables are written.
+    Returns rows_changed (rows deleted or cleared) and rows_after for the
+    changed tables and for any extra ``report`` tables.
     """
-    live = store.tables(store.names())
-    changed = integrity.delete_cascade(live, table, where)
-    cleared = {}
-    for fk in FOREIGN_KEYS:
-        if fk.parent == table and fk.on_delete == "SET NULL":
-            gone = live[table].where(where).select(F.col(fk.parent_column).alias(fk.child_column))
-            cleared[fk.child] = live[fk.child].join(gone.distinct(), fk.child_column, "left_semi")
-    before = count_rows({table: live[table]})
-    hits = count_rows(cleared)
-    store.replace(changed)
-    after = count_rows(store.tables(changed))
-    rows = [(table, before[table] - after[table], after[table])]
-    rows += [(n, hits[n], after[n]) for n in cleared]
-    return summary(store.spark, rows, SUMMARY)
+    live = live or store.tables(store.names())
+    if isinstance(where, DataFrame):
+        where = _written(store, f"{table}_deleted_keys", where)
+    changed, affected = integrity.delete_cascade(live, table, where, key)
+    return _replace(store, live, changed, affected, report)
 
 
 def delete_restricted(store: TableStore, table: str, where: Column | DataFrame, child: str,
-                      child_column: str) -> DataFrame:
+                      child_column: str, live: Tables | None = None) -> DataFrame:
     """Delete rows of ``table`` unless child rows still refer to them (RESTRICT).
 
-    ``where`` is a condition or a DataFrame of the table's key values.
+    ``where`` is a condition or a DataFrame of the table's key values; ``live``
+    as in :func:`delete_with_cascade`.
     Returns the blocking child rows; only when there are none is the table
     rewritten without the deleted rows.  The blockers are written next to the
     store, so the returned rows stay readable after a rewrite.
     """
-    live = store.tables(store.names())
+    live = live or store.tables(store.names())
     key = PRIMARY_KEYS[table][0]
     kept, doomed = integrity.split_rows(live[table], where, [key])
-    blockers = integrity.delete_blockers(live[child], child_column, doomed.select(key), key)
-    path = store.scratch(f"{table}_delete_blockers")
-    blockers.write.parquet(path)
-    found = store.spark.read.parquet(path)
+    found = _written(store, f"{table}_delete_blockers",
+                     integrity.delete_blockers(live[child], child_column, doomed.select(key), key))
     if found.isEmpty():
         store.replace({table: kept})
     return found
 
 
 def rekey(store: TableStore, parent: str, key: str, mapping: DataFrame,
-          report: tuple[str, ...] = (), unique: bool = True) -> DataFrame:
+          report: tuple[str, ...] = (), unique: bool = True, live: Tables | None = None) -> DataFrame:
     """Apply an old -> new mapping to a parent key and every reference to it.
 
-    ``mapping`` has columns ``old`` and ``new``.  If a new key would equal
-    another row's key, or an old key has two new ones, nothing is written and
-    :class:`ConstraintError` is raised; ``unique=False`` skips that check for a parent column that is
-    not a key (such as the zip prefix of locations).  Returns rows_changed
-    (rows whose value changed) and rows_after.
+    ``mapping`` has columns ``old`` and ``new``; ``live`` as in
+    :func:`delete_with_cascade`.  If a new key would equal another row's key,
+    or an old key has two new ones, nothing is written and
+    :class:`ConstraintError` is raised; ``unique=False`` skips that check for a
+    parent column that is not a key (such as the zip prefix of locations).
+    Returns rows_changed (rows whose value changed) and rows_after.
     """
-    live = store.tables(store.names())
-    mapping = mapping.where(F.col("old") != F.col("new")).distinct()
-    path = store.scratch(f"{parent}_key_mapping")
-    mapping.write.parquet(path)
-    mapping = store.spark.read.parquet(path)
+    live = live or store.tables(store.names())
+    mapping = _written(store, f"{parent}_key_mapping", mapping.where(F.col("old") != F.col("new")).distinct())
     if not mapping.groupBy("old").count().where("count > 1").isEmpty():
         raise ConstraintError(f"the mapping gives a value of {parent}.{key} more than one new value")
-    new_parent = integrity.apply_mapping(live[parent], key, mapping)
+    columns = {parent: key} | {fk.child: fk.child_column for fk in FOREIGN_KEYS
+                               if fk.parent == parent and fk.parent_column == key}
+    changed = {n: integrity.apply_mapping(live[n], c, mapping) for n, c in columns.items()}
     if unique:
-        integrity.check_new_keys_unique(new_parent, key, mapping)
-    changed = {parent: new_parent}
-    columns = {parent: key}
-    for fk in FOREIGN_KEYS:
-        if fk.parent == parent and fk.parent_column == key:
-            changed[fk.child] = integrity.apply_mapping(live[fk.child], fk.child_column, mapping)
-            columns[fk.child] = fk.child_column
-    for name in report:
-        columns.setdefault(name, None)
-    old_keys = broadcast_if_small(mapping.select("old").distinct())
-    hits = count_rows({n: live[n].join(old_keys.withColumnRenamed("old", c), c, "left_semi")
-                       for n, c in columns.items() if c is not None})
-    store.replace(changed)
-    after = count_rows(store.tables(columns))
-    return summary(store.spark, [(n, hits.get(n, 0), after[n]) for n in columns], SUMMARY)
+        integrity.check_new_keys_unique(changed[parent], key, mapping)
+    old_keys = broadcast_if_small(mapping.select("old"))
+    affected = {n: live[n].join(old_keys.withColumnRenamed("old", c), c, "left_semi") for n, c in columns.items()}
+    return _replace(store, live, changed, affected, report)
 
 
 def upper_case_mapping(df: DataFrame, key: str) -> DataFrame:

@@ -71,7 +71,7 @@ def test_restricted_delete_is_refused_and_writes_nothing(spark, hand_store):
 
 def test_deleting_a_point_clears_every_prefix_that_used_it(spark, hand_store):
     lat, lng = F.col("geolocation_lat"), F.col("geolocation_lng")
-    keys.set_null_cascade(hand_store, "geo_location", (lat == 0) & (lng == D("-0.1")))
+    keys.delete_with_cascade(hand_store, "geo_location", (lat == 0) & (lng == D("-0.1")))
     customers = {r.customer_id: r.customer_zip_code_prefix for r in hand_store.read("shop_customer").collect()}
     sellers = {r.seller_id: r.seller_zip_code_prefix for r in hand_store.read("seller").collect()}
     assert customers == {"c1": None, "c2": None, "c3": "200", "c4": None}

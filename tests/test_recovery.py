@@ -22,7 +22,7 @@ class Stopped(Exception):
 CHANGES = {
     "cascade": lambda spark, store: keys.delete_with_cascade(
         store, "shop_customer", spark.createDataFrame([("c1",)], "customer_id string")),
-    "set null": lambda spark, store: keys.set_null_cascade(store, "geo_location", F.col("geolocation_lng") == D("-0.1")),
+    "set null": lambda spark, store: keys.delete_with_cascade(store, "geo_location", F.col("geolocation_lng") == D("-0.1")),
     "re-key": lambda spark, store: keys.rekey(
         store, "shop_order", "order_id", spark.createDataFrame([("o1", "o9")], "old string, new string")),
 }
