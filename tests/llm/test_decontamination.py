@@ -27,10 +27,18 @@ def test_copies_and_changed_copies_are_found(spark, benchmark):
     filler = "nothing to see in this harmless sentence about gardens. " * 300
     rows = found(spark, benchmark, [COPY, filler + CHANGED + filler, ITEMS[1][1].upper(), filler, MIXED,
                                     "12 34 56 78 90 12", "too short", None, "", " ".join(COPY.split()[:12]), COPY * 50])
-    assert set(rows) == {(0, 1), (1, 1), (2, 2), (10, 1)}
+    assert set(rows) == {(0, 1), (1, 1), (2, 2), (5, 5), (10, 1)}
     assert rows[0, 1].changed_slots == 0 and rows[0, 1].share == 1 and rows[1, 1].changed_slots >= 3
 
 
+def test_copies_in_other_capitals_or_after_a_heading_are_found(spark):
+    items = [(1, "The ferry from Lisbon carries forty passengers and leaves the old harbour every morning before the "
+                 "first bus reaches the bridge."), (2, "What is the capital of France?")]
+    rows = found(spark, spark.createDataFrame(items, "item_id long, text string"),
+                 [items[0][1].lower(), items[0][1].upper(), "Question\n" + items[1][1], "What is the capital of this firm?"])
+    assert {key: (r.share, r.changed_slots) for key, r in rows.items()} == {(0, 1): (1, 0), (1, 1): (1, 0), (2, 2): (1, 0)}
+
+
 def test_odd_texts_and_empty_tables(odd_docs, no_docs, benchmark):
     assert contaminated(odd_docs, benchmark).count() == 0
     assert contaminated(no_docs, benchmark).count() == 0
