@@ -8,7 +8,8 @@ became the same value in the document.
 
 Capitals mark a name, so a copy in other capitals gives another template.
 Windows of the plain lower-cased tokens are therefore compared as well; either
-kind is enough to find a question.
+kind is enough to find a question.  A question of fewer than five tokens is
+one such window by itself and found wherever its tokens stand together.
 """
 
 from __future__ import annotations
@@ -79,11 +80,11 @@ def _records(text: str | None) -> np.ndarray:
     return np.frombuffer(b"".join(map(_PIECES.__getitem__, (text or "").split())), _RECORD)
 
 
-def _combined(hashes: np.ndarray) -> np.ndarray:
-    """One hash for each window of token hashes."""
-    count = max(len(hashes) - WINDOW + 1, 0)
+def _combined(hashes: np.ndarray, size: int = WINDOW) -> np.ndarray:
+    """One hash for each window of ``size`` token hashes."""
+    count = max(len(hashes) - size + 1, 0)
     total = np.zeros(count, np.uint64)
-    for place in range(WINDOW if count else 0):
+    for place in range(size if count else 0):
         total = total * np.uint64(0x9E3779B97F4A7C15) + hashes[place:place + count]
     return total ^ (total >> np.uint64(32))
 
@@ -99,21 +100,23 @@ def template_windows(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.nda
     return starts, _combined(np.where(first, tokens["first"], tokens["inside"]))[starts], held[starts]
 
 
-def plain_windows(tokens: np.ndarray) -> np.ndarray:
-    """The hash of each window of lower-cased tokens."""
-    return _combined(tokens["plain"]) ^ _PLAIN
+def plain_windows(tokens: np.ndarray, size: int) -> np.ndarray:
+    """The hash of each window of ``size`` lower-cased tokens."""
+    return _combined(tokens["plain"], size) ^ _PLAIN
 
 
 def _window_rows(rows: DataFrame, key: str, wanted: DataFrame | None = None) -> DataFrame:
     """``(key, plain, place, hash, n, slots)`` for the windows of ``rows(key, text)``: all, or those whose hash may be in ``wanted``.
 
-    ``n`` counts the text's windows of this kind; ``slots`` has the value behind each placeholder, NULL for plain words.
-    With ``wanted``, equal plain windows of a text give one row, without a place.
+    ``plain`` is the number of tokens in a plain window, 0 for a template.  ``n`` counts the text's windows of this
+    kind; ``slots`` has the value behind each placeholder, NULL for plain words.  With ``wanted``, plain windows have the
+    sizes found there, and equal ones of a text give one row, without a place.
     """
-    mask = None
+    mask, sizes = None, []
     if wanted is not None:
         bits = np.zeros(1 << FILTER_BITS, bool)
-        found = wanted.select(F.shiftrightunsigned("hash", 64 - FILTER_BITS).alias("bit")).distinct().toPandas()
+        found = wanted.select("plain", F.shiftrightunsigned("hash", 64 - FILTER_BITS).alias("bit")).distinct().toPandas()
+        sizes = [int(size) for size in found["plain"].unique() if size]
         bits[found["bit"].to_numpy(np.int64)] = True
         mask = rows.sparkSession.sparkContext.broadcast(np.packbits(bits))
 
@@ -124,26 +127,28 @@ def _window_rows(rows: DataFrame, key: str, wanted: DataFrame | None = None) ->
             for row, text in zip(batch[key], batch["text"]):
                 records = _records(text)
                 starts, hashes, held = template_windows(records)
-                plain = plain_windows(records)
                 if bits is None:
-                    chosen = range(len(starts))
-                    out.extend((row, True, at, value, len(plain), None) for at, value in enumerate(plain.view(np.int64).tolist()))
+                    chosen, size = range(len(starts)), min(WINDOW, len(records))
+                    plain = plain_windows(records, size) if size else records["plain"]
+                    out.extend((row, size, at, value, len(plain), None) for at, value in enumerate(plain.view(np.int64).tolist()))
                 else:
                     chosen = np.flatnonzero(bits[(hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)])
-                    met = np.unique(plain[bits[(plain >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]])
-                    out.extend((row, True, None, value, len(plain), None) for value in met.view(np.int64).tolist())
+                    for size in sizes:
+                        plain = plain_windows(records, size)
+                        met = np.unique(plain[bits[(plain >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]])
+                        out.extend((row, size, None, value, len(plain), None) for value in met.view(np.int64).tolist())
                 if not len(chosen):
                     continue
                 tokens = _TOKEN.findall(text) if held[chosen].any() else None
                 for i in chosen:
                     at = int(starts[i])
                     slots = [tokens[at + k].lower() if held[i, k] else None for k in range(WINDOW)] if tokens else None
-                    out.append((row, False, at, int(hashes[i].view(np.int64)), len(starts), slots))
+                    out.append((row, 0, at, int(hashes[i].view(np.int64)), len(starts), slots))
             frame = pd.DataFrame(out, columns=[key, "plain", "place", "hash", "n", "slots"])
             yield frame.astype({"place": "Int64"})
 
     return rows.where(F.col(key).isNotNull()).select(key, "text").mapInPandas(
-        find, f"{key} long, plain boolean, place long, hash long, n long, slots array<string>")
+        find, f"{key} long, plain int, place long, hash long, n long, slots array<string>")
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFrame:
@@ -152,14 +157,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) ->
     ``docs(doc_id, text)`` and ``benchmark(item_id, text)``; ``share`` is the part
     of the item's windows found, at least the given one, by templates or by plain
     tokens, whichever finds more; ``changed_slots`` counts values that differ.
-    NULL, empty and short texts (under five tokens) match nothing.  Rows that
-    share an id count as one text.
+    NULL and empty texts match nothing.  Rows that share an id count as one text.
     """
     items = stored(_window_rows(benchmark, "item_id"), "benchmark-windows").select(
         "item_id", "plain", F.col("place").alias("item_place"), "hash", "n", F.col("slots").alias("item_slots"))
     sizes = items.groupBy("item_id").agg(
-        F.max(F.when(F.col("plain"), F.col("n"))).alias("plain_windows"),
-        F.max(F.when(~F.col("plain"), F.col("n"))).alias("template_windows"))
+        F.max(F.when(F.col("plain") > 0, F.col("n"))).alias("plain_windows"),
+        F.max(F.when(F.col("plain") == 0, F.col("n"))).alias("template_windows"))
     met = _window_rows(docs, "doc_id", items).drop("n").join(broadcast_if_small(items, 500_000), ["hash", "plain"])
     values = F.filter(F.transform(F.arrays_zip("item_slots", "slots"), lambda s: F.struct(
         s["item_slots"].alias("was"), s["slots"].alias("now"))), lambda s: s["was"].isNotNull())
@@ -171,7 +175,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) ->
     consistent = F.size(F.array_distinct(F.transform("values", lambda s: s["was"]))) == F.size("values")
     changed = F.size(F.filter("values", lambda s: s["was"] != s["now"]))
     places = copies.select("doc_id", "item_id", F.explode("places").alias("place"), changed.alias("changed"), F.when(
-        F.col("plain"), "plain").when(consistent, "template").otherwise("inconsistent").alias("kind"))
+        F.col("plain") > 0, "plain").when(consistent, "template").otherwise("inconsistent").alias("kind"))
 
     def of(kind: str, column: str) -> Column:
         return F.when(F.col("kind") == kind, F.col(column))

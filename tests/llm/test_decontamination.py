@@ -27,7 +27,7 @@ def test_copies_and_changed_copies_are_found(spark, benchmark):
     filler = "nothing to see in this harmless sentence about gardens. " * 300
     rows = found(spark, benchmark, [COPY, filler + CHANGED + filler, ITEMS[1][1].upper(), filler, MIXED,
                                     "12 34 56 78 90 12", "too short", None, "", " ".join(COPY.split()[:12]), COPY * 50])
-    assert set(rows) == {(0, 1), (1, 1), (2, 2), (5, 5), (10, 1)}
+    assert set(rows) == {(0, 1), (1, 1), (2, 2), (5, 5), (6, 6), (10, 1)}
     assert rows[0, 1].changed_slots == 0 and rows[0, 1].share == 1 and rows[1, 1].changed_slots >= 3
 
 
@@ -39,6 +39,14 @@ def test_copies_in_other_capitals_or_after_a_heading_are_found(spark):
     assert {key: (r.share, r.changed_slots) for key, r in rows.items()} == {(0, 1): (1, 0), (1, 1): (1, 0), (2, 2): (1, 0)}
 
 
+def test_questions_of_few_words_or_mostly_numbers_are_found_whole(spark):
+    items = [(1, "What is 2+2?"), (2, "12 km, 5 km, 7 km: mean?"), (3, "Name Peru's capital")]
+    rows = found(spark, spark.createDataFrame(items, "item_id long, text string"),
+                 ["A quiz. what is 2 + 2? Four, of course.", "Now: 12 km, 5 km, 7 km: mean? It is 8 km.", "NAME PERU'S CAPITAL",
+                  "What is 2+3? And what is 22?", "12 km, 6 km, 8 km: mean?", "Name the capital of Peru", "What is"])
+    assert {key: r.share for key, r in rows.items()} == {(0, 1): 1, (1, 2): 1, (2, 3): 1}
+
+
 def test_odd_texts_and_empty_tables(odd_docs, no_docs, benchmark):
     assert contaminated(odd_docs, benchmark).count() == 0
     assert contaminated(no_docs, benchmark).count() == 0
