@@ -29,22 +29,28 @@ def drop_poor(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     return docs.where(quality.quality(spark, model) >= quality.THRESHOLD)
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Keep one document of each near-duplicate group: that with the smallest doc_id.
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_key`` of each row's own, stored so that it stays the same; doc_ids may repeat or be NULL."""
+    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "corpus-keyed")
+
 
-    Of rows that share this doc_id one is kept; rows without a doc_id can't be
-    told apart from each other and all stay.
-    """
-    groups = simhash.near_duplicates(docs)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns).union(
-        docs.where("doc_id is null"))
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
+    """Keep one row of each near-duplicate group: that with the smallest doc_id, one without a doc_id only if all lack it."""
+    keyed = with_row_key(docs)
+    groups = simhash.near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("row_key"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
+    kept = groups.join(keyed.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(
+        first.alias("first")).select("first.row_key")
+    return keyed.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Keep the documents that hold no benchmark item or variant of one."""
-    found = decontamination.contaminated(docs, table(spark, location, "benchmark")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    keyed = with_row_key(docs)
+    found = decontamination.contaminated(
+        keyed.select(F.col("row_key").alias("doc_id"), "text"), table(spark, location, "benchmark"))
+    return keyed.join(found.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:

@@ -21,6 +21,22 @@ def test_each_stage_keeps_its_columns_and_promises(spark, data_root):
     assert corpus_pipeline.run(spark, location).count() == docs.count()
 
 
+def test_rows_with_a_shared_or_no_doc_id_are_judged_by_their_own_text(spark, data_root):
+    location = os.path.join(data_root, "sf0.001")
+    leak = table(spark, location, "benchmark").where("length(text) > 60").first().text
+    # Made-up documents.
+    bread = "Knead the dough well, let it rest under a cloth for an hour and bake it until the crust is brown."
+    boats = "Small boats left the bay before dawn, and by noon their crews had sold the whole catch on the pier."
+    docs = spark.createDataFrame([(1, bread), (1, boats), (None, bread), (2, boats), (None, leak), (3, leak), (3, "Clean.")],
+                                 "doc_id long, text string")
+
+    def rows(stage):
+        return sorted(((r.doc_id or 0, r.text) for r in stage(spark, docs, location).collect()))
+
+    assert rows(corpus_pipeline.drop_near_duplicates) == sorted([(1, bread), (1, boats), (3, leak), (3, "Clean.")])
+    assert rows(corpus_pipeline.drop_benchmark_leaks) == sorted([(1, bread), (1, boats), (0, bread), (2, boats), (3, "Clean.")])
+
+
 def test_odd_rows_pass_all_stages(spark, data_root, odd_docs, no_docs):
     location = os.path.join(data_root, "sf0.001")
     for docs in (odd_docs.unionByName(odd_docs.limit(2).selectExpr("cast(null as long) doc_id", "text", "fp", "n_tokens")), no_docs):
