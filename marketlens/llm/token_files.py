@@ -7,6 +7,9 @@ A shard holds the ids of a run of documents in ascending doc_id order::
     control bytes: 2 bits per id, four ids to a byte, lowest bits first
     id data: each id's frequency rank in 0, 1, 2 or 4 bytes, as its control bits say
 
+Documents without a doc_id have shards of their own, after the others: these start
+with "MLTOK0N\\n" and have no doc_ids.
+
 The most frequent id has rank 0 and takes no data byte, the next 255 take one.
 Control bytes stand apart from the data, so a reader finds the length of every
 id by a table lookup and gathers all ids at once, without a loop over them.
@@ -32,6 +35,8 @@ from marketlens.llm.splitter import Splitter
 from marketlens.session import new_run_dir
 
 MAGIC = b"MLTOK01\n"
+#: Starts a shard of documents that have no doc_id.
+MAGIC_WITHOUT_IDS = b"MLTOK0N\n"
 END_ID = 1
 #: Ids in one shard at most, unless a single document has more.
 SHARD_IDS = 8_000_000
@@ -70,20 +75,23 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
     return out & _MASKS[codes]
 
 
-def write_shard(path: str, doc_ids: np.ndarray, sizes: np.ndarray, ranks: np.ndarray) -> int:
+def write_shard(path: str, doc_ids: np.ndarray | None, sizes: np.ndarray, ranks: np.ndarray) -> int:
+    """Write a shard; ``doc_ids`` is None if its documents have none."""
     control, data = pack(ranks)
-    head = np.array([len(doc_ids), len(ranks), len(data)], dtype="<u8")
-    return write_bytes(path, [MAGIC, head.tobytes(), np.asarray(doc_ids, "<i8").tobytes(),
+    head = np.array([len(sizes), len(ranks), len(data)], dtype="<u8")
+    magic, ids = (MAGIC_WITHOUT_IDS, b"") if doc_ids is None else (MAGIC, np.asarray(doc_ids, "<i8").tobytes())
+    return write_bytes(path, [magic, head.tobytes(), ids,
                               np.asarray(sizes, "<u8").tobytes(), control, data])
 
 
-def read_shard(path: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Document ids, their numbers of ids, and all ranks of a shard."""
+def read_shard(path: str) -> tuple[np.ndarray | None, np.ndarray, np.ndarray]:
+    """Document ids (None if the documents have none), their numbers of ids, and all ranks of a shard."""
     with open_file(path) as file:
-        if file.read(len(MAGIC)) != MAGIC:
+        magic = file.read(len(MAGIC))
+        if magic not in (MAGIC, MAGIC_WITHOUT_IDS):
             raise ValueError(f"{path} is not a token shard")
         docs, count, size = np.frombuffer(file.read(24), "<u8").tolist()
-        doc_ids = np.frombuffer(file.read(8 * docs), "<i8")
+        doc_ids = np.frombuffer(file.read(8 * docs), "<i8") if magic == MAGIC else None
         sizes = np.frombuffer(file.read(8 * docs), "<u8").astype(np.int64)
         control = file.read(-(-count // 4))
         data = file.read(size)
@@ -134,7 +142,10 @@ def _ids(packed: bytes) -> np.ndarray:
 
 
 def encoded_documents(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> DataFrame:
-    """``(doc_id, n_tokens, ids binary)`` of every document, the end id appended."""
+    """``(doc_id, without_id, n_tokens, ids binary)`` of every document, the end id appended.
+
+    Where ``without_id`` holds, the document has no doc_id, and a number of its own stands there instead.
+    """
     with open(tokenizer_path, encoding="utf-8") as file:
         spec = docs.sparkSession.sparkContext.broadcast(file.read())
 
@@ -145,11 +156,12 @@ def encoded_documents(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID
                 part = batch.iloc[at:at + 200]
                 ids = [own.encode(t) + end for t in part["text"]]
                 planes = [np.frombuffer(x, np.uint8).reshape(-1, 2).T.tobytes() for x in ids]
-                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "n_tokens": [len(x) // 2 for x in ids],
-                                    "ids": [packer.compress(p) for p in planes]})
+                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "without_id": part["without_id"].to_numpy(),
+                                    "n_tokens": [len(x) // 2 for x in ids], "ids": [packer.compress(p) for p in planes]})
 
-    return docs.where("doc_id is not null").select("doc_id", "text").mapInPandas(
-        encode, "doc_id long, n_tokens long, ids binary")
+    return docs.select(F.coalesce("doc_id", F.monotonically_increasing_id()).alias("doc_id"),
+                       F.col("doc_id").isNull().alias("without_id"), "text").mapInPandas(
+        encode, "doc_id long, without_id boolean, n_tokens long, ids binary")
 
 
 def id_ranks(encoded: DataFrame) -> np.ndarray:
@@ -178,8 +190,8 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
 
     Returns the shards as ``(shard, path, documents, n_tokens, start)``, in order of
     doc_id; ``start`` is the number of ids in earlier shards.  NULL and empty
-    texts hold just the end id; rows without a doc_id are left out; rows that
-    share a doc_id are written one after the other.  ``folder/ranks.bin`` holds
+    texts hold just the end id; rows without a doc_id come last, in shards of
+    their own; rows that share a doc_id are written one after the other.  ``folder/ranks.bin`` holds
     the ids in order of frequency.  The vocabulary must fit 16 bits.
     """
     encoded = stored(encoded_documents(docs, tokenizer_path, end_id), "token-ids")
@@ -189,28 +201,29 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[tuple[int, int, np.ndarray]] = []
-        size = 0
+        size, without = 0, False
 
         def flush() -> pd.DataFrame:
             path = new_file(folder, ".tok")
-            write_shard(path, [h[0] for h in held], [h[1] for h in held], np.concatenate([h[2] for h in held]))
-            return pd.DataFrame({"first_id": [held[0][0]], "last_id": [held[-1][0]], "path": [path],
+            write_shard(path, None if without else [h[0] for h in held], [h[1] for h in held], np.concatenate([h[2] for h in held]))
+            return pd.DataFrame({"without_id": [without], "first_id": [held[0][0]], "last_id": [held[-1][0]], "path": [path],
                                  "documents": [len(held)], "n_tokens": [size]})
 
         for batch in batches:
-            for doc_id, n, packed in zip(batch["doc_id"], batch["n_tokens"], batch["ids"]):
-                if held and size + n > shard_ids:
+            for doc_id, lacks, n, packed in zip(batch["doc_id"], batch["without_id"], batch["n_tokens"], batch["ids"]):
+                if held and (size + n > shard_ids or lacks != without):
                     yield flush()
                     held, size = [], 0
+                without = lacks
                 held.append((doc_id, n, shared.value[_ids(packed)]))
                 size += n
         if held:
             yield flush()
 
-    ordered = encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = encoded.repartitionByRange("without_id", "doc_id").sortWithinPartitions("without_id", "doc_id")
     shards = stored(ordered.mapInPandas(
-        write, "first_id long, last_id long, path string, documents long, n_tokens long"), "token-shards")
-    by_id = Window.orderBy("first_id", "last_id", "path")  # one row per shard
+        write, "without_id boolean, first_id long, last_id long, path string, documents long, n_tokens long"), "token-shards")
+    by_id = Window.orderBy("without_id", "first_id", "last_id", "path")  # one row per shard
     return shards.select(
         (F.row_number().over(by_id) - 1).alias("shard"), "path", "documents", "n_tokens",
         F.coalesce(F.sum("n_tokens").over(by_id.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("start"))
@@ -222,9 +235,9 @@ def read_token_files(shards: DataFrame, folder: str) -> DataFrame:
         doc_ids, sizes, ranks = read_shard(path)
         ends = np.cumsum(sizes)
         values = ids[ranks].astype(np.int32)
-        for at in range(0, len(doc_ids), 500):
+        for at in range(0, len(sizes), 500):
             some = slice(at, at + 500)
-            yield pd.DataFrame({"doc_id": doc_ids[some], "start": (start + ends - sizes)[some], "n_tokens": sizes[some],
+            yield pd.DataFrame({"doc_id": None if doc_ids is None else doc_ids[some], "start": (start + ends - sizes)[some], "n_tokens": sizes[some],
                                 "ids": [values[b - n:b] for b, n in zip(ends[some], sizes[some])]})
     return _from_shards(shards, folder, read, "doc_id long, start long, n_tokens long, ids array<int>")
 

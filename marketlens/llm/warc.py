@@ -27,6 +27,8 @@ _DICTIONARY_FRAME = 0x184D2A5D
 _FRAME = b"\x28\xb5\x2f\xfd"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _RECORD = "urn:page:"
+#: Before the number of a record whose page has no id.
+_WITHOUT_ID = "without-id:"
 #: Pages the dictionary is trained on at most, bytes taken of each, and the dictionary's size.
 DICTIONARY_PAGES, DICTIONARY_PAGE_BYTES, DICTIONARY_BYTES = 1_000, 16_384, 65_536
 #: Compressed bytes after which a new archive is begun.
@@ -44,7 +46,7 @@ def _fields(first: str, fields: dict[str, str]) -> bytes:
     return "\r\n".join([first, *clean, "", ""]).encode("utf-8", "replace")
 
 
-def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
+def record(page_id: int | str, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
     """A response record, or a revisit record if ``refers_to`` names a page with the same payload."""
     http = _fields("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)})
     block = http if refers_to is not None else http + payload
@@ -120,17 +122,18 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
     The payload is the html in UTF-8; NULL html is an empty payload and a NULL
     url leaves the target out.  Among equal payloads of at least
     ``min_revisit_bytes`` bytes, the page with the largest id is the response.
-    Rows that repeat that page's id are responses too.  Rows without a page_id
-    are left out.
+    Rows that repeat that page's id are responses too.  The record of a row without
+    a page_id says so and has a number of its own; no other record refers to it.
     """
-    pages = pages.where("page_id is not null").select(
+    pages = pages.select(
         "page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     shared = pages.sparkSession.sparkContext.broadcast(train_dictionary(pages))
     keyed = pages.withColumn("digest", F.sha1(F.encode("html", "UTF-8")))
     repeated = keyed.where(F.octet_length("html") >= min_revisit_bytes).groupBy("digest").agg(
         F.max("page_id").alias("kept"), F.count(F.lit(1)).alias("n")).where("n > 1")
     planned = keyed.join(repeated, "digest", "left").select(
-        "page_id", "url", "html", F.when(F.col("kept") != F.col("page_id"), F.col("kept")).alias("refers_to"))
+        F.coalesce("page_id", F.monotonically_increasing_id()).alias("page_id"), F.col("page_id").isNull().alias("without_id"),
+        "url", "html", F.when(F.col("page_id").isNull() | (F.col("kept") != F.col("page_id")), F.col("kept")).alias("refers_to"))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         content = shared.value
@@ -145,9 +148,10 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
             return pd.DataFrame({"path": [path], "records": [len(frames)]})
 
         for batch in batches:
-            for page_id, url, html, refers_to in zip(batch["page_id"], batch["url"], batch["html"], batch["refers_to"]):
+            for page_id, lacks, url, html, refers_to in zip(
+                    batch["page_id"], batch["without_id"], batch["url"], batch["html"], batch["refers_to"]):
                 frames.append(writer.compress(
-                    record(page_id, url, html.encode(), None if pd.isna(refers_to) else int(refers_to))))
+                    record(f"{_WITHOUT_ID}{page_id}" if lacks else page_id, url, html.encode(), None if pd.isna(refers_to) else int(refers_to))))
                 size += len(frames[-1])
                 if size >= ARCHIVE_BYTES:
                     yield flush()
@@ -161,7 +165,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
 def read_archives(archives: DataFrame) -> DataFrame:
     """Every record of ``archives(path, records)``: ids, url, payload facts and the payload itself.
 
-    ``html`` is NULL for revisits; ``payload_bytes`` and ``payload_digest`` describe the full payload.
+    ``page_id`` is NULL for pages without one; ``html`` is NULL for revisits; ``payload_bytes`` and ``payload_digest`` describe the full payload.
     """
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -173,7 +177,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
                         ids = [fields[k].strip("<>").removeprefix(_RECORD) if k in fields else None
                                for k in ("warc-record-id", "warc-refers-to")]
                         kind = fields["warc-type"]
-                        rows.append((int(ids[0]), fields.get("warc-target-uri"), int(http["content-length"]),
+                        rows.append((None if ids[0].startswith(_WITHOUT_ID) else int(ids[0]), fields.get("warc-target-uri"), int(http["content-length"]),
                                      fields["warc-payload-digest"].removeprefix("sha1:"), kind,
                                      ids[1] and int(ids[1]), payload.decode() if kind == "response" else None))
                         size, seen = size + len(data), seen + 1
@@ -192,7 +196,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
 def _frame(rows: list[tuple]) -> pd.DataFrame:
     out = pd.DataFrame(rows, columns=["page_id", "url", "payload_bytes", "payload_digest", "record_type",
                                       "refers_to", "html"])
-    return out.astype({"refers_to": "Int64"})
+    # From the rows, as a column with gaps would pass through floats and round large ids.
+    return out.assign(page_id=pd.array([r[0] for r in rows], "Int64"), refers_to=pd.array([r[5] for r in rows], "Int64"))
 
 
 def pages_through_archives(spark: SparkSession, location: str) -> DataFrame:

@@ -43,6 +43,18 @@ def test_documents_come_back_from_many_shards(odd_docs, tokenizer_path, tmp_path
         (d, s, n, zlib.crc32(np.array(ids, "<u4").tobytes())) for d, s, n, ids in want]
 
 
+def test_documents_without_an_id_come_back_last(spark, tokenizer_path, tmp_path):
+    rows = [(None, "one two three"), (2**62 + 1, "four"), (None, "five"), (-1, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
+    folder = str(tmp_path / "tokens")
+    shards = write_token_files(docs, tokenizer_path, folder)
+    library = Tokenizer.from_file(tokenizer_path)
+    got = sorted(read_token_files(shards, folder).collect(), key=lambda r: r.start)
+    assert [r.doc_id for r in got] == [-1, 2**62 + 1, None, None]
+    assert sorted(r.ids for r in got) == sorted(library.encode(t or "", add_special_tokens=False).ids + [1] for _, t in rows)
+    assert [r.doc_id for r in token_file_digests(shards, folder).orderBy("start").collect()] == [r.doc_id for r in got]
+
+
 def test_no_documents(no_docs, tokenizer_path, tmp_path):
     folder = str(tmp_path / "tokens")
     assert token_file_digests(write_token_files(no_docs, tokenizer_path, folder), folder).count() == 0

@@ -12,7 +12,7 @@ def pages(spark):
     # Made-up pages: equal, empty and NULL payloads, line ends in a url, a long page, a repeated row.
     rows = [(1, "http://a/", "<p>x</p>", "r"), (2, None, "<p>x</p>", "r"), (5, "http://b/\r\nX: 1", "<p>x</p>", "r"),
             (3, "u", None, "r"), (4, "u", "", "r"), (6, "u", "é\r\n\r\n" * 50_000, "r"), (7, "u", "\x00", "r"),
-            (5, "http://b/", "<p>x</p>", "r"), (None, "u", "lost", "r")]
+            (5, "http://b/", "<p>x</p>", "r"), (None, "u", "no id", "r"), (None, "u", "<p>x</p>", "r")]
     return spark.createDataFrame(rows, "page_id long, url string, html string, record_type string")
 
 
@@ -21,12 +21,13 @@ def test_pages_come_back(pages, tmp_path):
            for r in warc.read_archives(warc.write_archives(pages, str(tmp_path))).collect()}
     assert got == {(1, 8, "revisit", 5, None), (2, 8, "revisit", 5, None), (5, 8, "response", None, "<p>x</p>"),
                    (3, 0, "revisit", 4, None), (4, 0, "response", None, ""),
-                   (6, 300_000, "response", None, "é\r\n\r\n" * 50_000), (7, 1, "response", None, "\x00")}
+                   (6, 300_000, "response", None, "é\r\n\r\n" * 50_000), (7, 1, "response", None, "\x00"),
+                   (None, 5, "response", None, "no id"), (None, 8, "revisit", 5, None)}
 
 
 def test_small_payloads_are_never_revisits(pages, tmp_path):
     rows = warc.read_archives(warc.write_archives(pages, str(tmp_path), min_revisit_bytes=9)).collect()
-    assert len(rows) == 8 and {r.record_type for r in rows} == {"response"}
+    assert len(rows) == 10 and {r.record_type for r in rows} == {"response"}
 
 
 def test_no_pages(pages, tmp_path):
