@@ -14,9 +14,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.operators.joins import broadcast_if_small
+
 
 def distinct_rows(df: DataFrame) -> DataFrame:
     """One copy of each distinct row."""
@@ -68,16 +70,23 @@ def conflicting_keys(df: DataFrame, key: str) -> DataFrame:
             .where(F.col("row_count") > 1))
 
 
+def _digest(df: DataFrame, columns: Sequence[str]) -> Column:
+    """SHA-256 of columns; text keeps every digit of a time, and absent fields of the object stand for NULL."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in columns])), 256)
+
+
 def drop_conflicting_keys(df: DataFrame, key: str) -> DataFrame:
     """Distinct rows minus every row of a key that is on two or more of them.
 
     No survivor is kept for a conflicting key and no tie is broken; an exact
-    copy still survives as one row, and NULL keys stay.  The conflicting keys
-    are found by aggregation and removed with an anti-join, which reuses the
-    distinct rows' shuffle.
+    copy still survives as one row, and NULL keys stay.  Conflicts are found by
+    comparing the smallest and largest digest of each key's rows, so whole rows
+    are shuffled once, for the removal of copies.
     """
-    rows = distinct_rows(df)
-    return rows.join(conflicting_keys(df, key).select(key), key, "left_anti")
+    digests = df.where(F.col(key).isNotNull()).select(key, _digest(df, [c for c in df.columns if c != key]).alias("_digest"))
+    conflicts = (digests.groupBy(key).agg(F.min("_digest").alias("_first"), F.max("_digest").alias("_last"))
+                 .where("_first <> _last").select(key))
+    return distinct_rows(df.join(broadcast_if_small(conflicts), key, "left_anti").select(df.columns))
 
 
 def unconflicted_columns(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -89,9 +98,8 @@ def unconflicted_columns(df: DataFrame, key: str, columns: Sequence[str]) -> Dat
     bulk.  Rows with a NULL key are told apart by the same digest.
     """
     wanted = [c for c in columns if c != key]
-    # Text keeps every digit of a time; absent fields of the object stand for NULL.
-    others = [F.col(c).cast("string").alias(c) for c in df.columns if c != key and c not in wanted]
-    digest = F.sha2(F.to_json(F.struct(*others)), 256) if others else F.lit("")
+    others = [c for c in df.columns if c != key and c not in wanted]
+    digest = _digest(df, others) if others else F.lit("")
     rows = df.select(key, F.struct(*wanted, digest.alias("_digest")).alias("_row"))
     single = (rows.where(F.col(key).isNotNull()).groupBy(key)
               .agg(F.min("_row").alias("_row"), F.max("_row").alias("_last"))

@@ -27,21 +27,33 @@ def save_tables(tables: Mapping[str, DataFrame], database: str) -> None:
         df.write.saveAsTable(f"{database}.{name}")
 
 
+def _finish_replacement(spark: SparkSession, database: str, name: str, present: set[str]) -> None:
+    """Move in the cleaned copy of a table that a stopped run had moved aside.
+
+    Only that run left both a ``_before_`` and a ``_cleaned_`` table: a finished
+    one has renamed its copy, and one that stopped earlier moved nothing aside.
+    """
+    staged = {n.removeprefix(f"{name}_cleaned_") for n in present if n.startswith(f"{name}_cleaned_")}
+    stopped = {run for run in staged if f"{name}_before_{run}" in present} or staged
+    if len(stopped) > 1:
+        raise ValueError(f"{database}.{name} is missing and several copies could replace it: {sorted(stopped)}")
+    for run in stopped:
+        spark.sql(f"ALTER TABLE {database}.{name}_cleaned_{run} RENAME TO {database}.{name}")
+
+
 def clean_catalog_tables(spark: SparkSession, database: str, names=TABLES) -> None:
     """Replace the tables of a database by their cleaned rows, under the same names.
 
     All cleaned tables are written before the first is replaced.  A replaced table
-    stays as ``<name>_before_<run>`` until its owner drops it; a table that was
-    clean already is left alone.  If a run stops between the two renames of a
-    table, the next one finishes them.
+    stays as ``<name>_before_<run>`` until its owner drops it, as does what a
+    stopped run had staged; a table that was clean already is left alone.  If a
+    run stops between the two renames of a table, the next one finishes them.
     """
     run = uuid.uuid4().hex[:8]
-    present = {r.name for r in spark.catalog.listTables(database)}
+    present = {r.name for r in spark.catalog.listTables(database) if not r.isTemporary}
     for name in names:
         if name not in present:
-            done = sorted(n for n in present if n.startswith(f"{name}_cleaned_"))
-            if done:
-                spark.sql(f"ALTER TABLE {database}.{done[-1]} RENAME TO {database}.{name}")
+            _finish_replacement(spark, database, name, present)
     tables = load_catalog_tables(spark, database, names)
     for name in names:
         cleaned(tables, name).write.saveAsTable(f"{database}.{name}_cleaned_{run}")

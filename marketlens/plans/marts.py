@@ -68,7 +68,8 @@ def with_scores(people: DataFrame, scored: Mapping[str, str] = SCORED, groups: i
         score = F.lit(1)
         if n:
             ranked = add_dense_id(people.select(column), "_place", [F.asc_nulls_first(column)])
-            value_at = {r["_place"]: r[column] for r in ranked.where(F.col("_place").isin(steps)).collect()}
+            # As text: a time taken to Python and back would pass through the machine's time zone.
+            value_at = dict(ranked.where(F.col("_place").isin(steps)).select("_place", F.col(column).cast("string")).collect())
             for k in range(1, groups):
                 above = F.col(column) > F.lit(value_at[-(-k * n // groups)]).cast(people.schema[column].dataType)
                 score = score + F.when(above, 1).otherwise(0)

@@ -86,7 +86,7 @@ CITY_COLUMNS = {"shop_customer": ("customer_city", "customer_state"),
 
 def city_key(name: str) -> str:
     """What spellings of one city share: no case, accents or outer white space."""
-    plain = "".join(c for c in unicodedata.normalize("NFD", name.strip()) if not unicodedata.combining(c))
+    plain = "".join(c for c in unicodedata.normalize("NFD", name.strip()) if not unicodedata.category(c).startswith("M"))
     return unicodedata.normalize("NFD", plain.casefold())
 
 

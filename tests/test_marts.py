@@ -1,6 +1,7 @@
 """Wide tables, buyer scores, delivery risk and nearby sellers."""
 
 import os
+import time
 
 import pytest
 
@@ -35,6 +36,17 @@ def test_buyer_scores_by_hand(spark):
     assert marts.with_scores(got.where("false").drop(*marts.SCORED)).count() == 0
 
 
+def test_buyer_scores_do_not_depend_on_the_machines_time_zone(spark, monkeypatch):
+    people = marts.buyers(hand_tables(spark))
+    expected = rows(marts.with_scores(people).orderBy("customer_unique_id"))
+    with monkeypatch.context() as m:
+        m.setenv("TZ", "America/Sao_Paulo")
+        time.tzset()
+        got = rows(marts.with_scores(people).orderBy("customer_unique_id"))
+    time.tzset()
+    assert got == expected
+
+
 def test_nearby_sellers_across_the_date_line_and_the_pole(spark):
     t = hand_tables(spark)
     places = spark.createDataFrame(

@@ -69,6 +69,27 @@ def test_catalog_refresh_is_repeatable_and_survives_a_stop(spark, tmp_path):
     assert spark.table("shop_refresh.seller").count() == 3
 
 
+def test_catalog_recovery_takes_the_copy_of_the_stopped_run_despite_views_and_leftovers(spark, tmp_path):
+    spark.sql(f"CREATE DATABASE shop_stopped LOCATION '{tmp_path}'")
+    t = hand_tables(spark)
+    catalog.save_tables(t, "shop_stopped")
+    t["seller"].createOrReplaceTempView("seller")
+    # Staged by a run that stopped before it moved anything; its name sorts last.
+    t["seller"].where("seller_id = 's1'").write.saveAsTable("shop_stopped.seller_cleaned_zz")
+    t["seller"].where("seller_id <> 's1'").write.saveAsTable("shop_stopped.seller_cleaned_aa")
+    spark.sql("ALTER TABLE shop_stopped.seller RENAME TO shop_stopped.seller_before_aa")
+    catalog.clean_catalog_tables(spark, "shop_stopped")
+    assert spark.table("shop_stopped.seller").count() == 2
+    spark.sql("ALTER TABLE shop_stopped.seller RENAME TO shop_stopped.elsewhere")
+    spark.sql("CREATE TABLE shop_stopped.seller_cleaned_bb AS SELECT * FROM shop_stopped.elsewhere")
+    with pytest.raises(ValueError):  # nothing tells which of two copies is the right one
+        catalog.clean_catalog_tables(spark, "shop_stopped")
+
+
+def test_city_key_drops_every_combining_mark():
+    assert repairs.city_key("Sa\u0303o\u034f José ") == "sao jose"  # U+034F has no combining class
+
+
 def test_order_sync_by_hand(spark):
     t = hand_tables(spark)
     store = jobs.new_store(spark, "sync")
