@@ -501,7 +501,7 @@ def review_conflicts_stream(spark: SparkSession, location: str) -> DataFrame:
     streams.review_conflicts_stream(_stream(spark, location, "order_review"), store, checkpoint)
     if not store.exists("review_conflicts"):
         return cleaning.duplicate_review_ids(_tables(spark, location, "order_review")).limit(0)
-    return store.read("review_conflicts")
+    return streams.latest(store, "review_conflicts", ["review_id"])
 
 
 def audit_order_inserts_stream(spark: SparkSession, location: str) -> DataFrame:

@@ -2,9 +2,10 @@
 
 Each inserted order becomes a record: table name, operation, key, a JSON
 payload of its main fields and the acting user.  The log is a Parquet folder
-partitioned by batch id.  Appending a batch overwrites only that batch's
-partition and numbers its records after the largest id of earlier batches,
-so replaying a batch gives the same rows, and ids stay dense 1..n.
+that batches are appended to, a folder for every thousand batches, so that many
+small ones neither rewrite the log nor leave a folder each.  Records are
+numbered after the largest id of earlier batches in an order of their own, so a
+batch that is repeated adds only what a stop left out, and ids stay dense 1..n.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from marketlens.sources.store import TableStore
 
 LOG_COLUMNS = ("id", "table_name", "operation", "record_id", "new_data", "actor", "logged_at")
 RECORD_COLUMNS = ("table_name", "operation", "record_id", "new_data", "actor")
+#: Batches that share a folder.
+SPAN = 1_000
 
 
 def audit_records(rows: DataFrame, table: str = "orders", key: str = "order_id",
@@ -31,67 +34,78 @@ def audit_records(rows: DataFrame, table: str = "orders", key: str = "order_id",
 
 
 class AuditLog:
+    """The log at ``path``; one writer at a time."""
+
+    SCHEMA = ("id bigint, table_name string, operation string, record_id string, new_data string, actor string, "
+              "logged_at timestamp, batch_id bigint, span bigint")
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self._store = TableStore(spark, self.path.rsplit("/", 1)[0])
+        self._last: tuple[int, int] | None = None  # the last batch written here, and its largest id
 
-    def _exists(self) -> bool:
-        return self._store._exists(f"{self.path}/_SUCCESS") or self._store._exists(self.path)
+    def _records(self) -> DataFrame:
+        if not self._store._exists(self.path):
+            return self.spark.createDataFrame([], self.SCHEMA)
+        return self.spark.read.schema(self.SCHEMA).parquet(self.path)
 
     def read(self) -> DataFrame:
-        if not self._exists():
-            schema = ("id bigint, table_name string, operation string, record_id string, "
-                      "new_data string, actor string, logged_at timestamp")
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(self.path).select(*LOG_COLUMNS)
-
-    def _batch_ids(self) -> list[int]:
-        """Batch ids present in the log, from its partition folders (no data read)."""
+        return self._records().select(*LOG_COLUMNS)
+
+    def batch(self, batch_id: int) -> DataFrame:
+        """The records of one batch; only the folder of its span is read."""
+        own = (F.col("span") == batch_id // SPAN) & (F.col("batch_id") == batch_id)
+        return self._records().where(own).select(*LOG_COLUMNS)
+
+    def _spans(self) -> list[int]:
+        """The spans present in the log, from its folders (no data read)."""
         fs, Path = self._store._fs, self._store._Path
         if not fs.exists(Path(self.path)):
             return []
         names = [s.getPath().getName() for s in fs.listStatus(Path(self.path))]
-        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id="))
+        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("span="))
 
     def next_id(self, batch_id: int) -> int:
         """One more than the largest id of batches before ``batch_id``.
 
-        Ids grow with the batch id, so only the latest earlier batch is read.
+        Ids grow with the batch id, so the latest earlier records tell.
         """
-        earlier = [b for b in self._batch_ids() if b < batch_id]
-        if not earlier:
-            return 1
-        top = self.spark.read.parquet(f"{self.path}/batch_id={earlier[-1]}").agg(F.max("id")).first()[0]
-        return (top or 0) + 1
-
-    def has_batch(self, batch_id: int) -> bool:
-        return self._store._exists(f"{self.path}/batch_id={int(batch_id)}")
+        if self._last and self._last[0] < batch_id:
+            return self._last[1] + 1
+        for span in reversed([s for s in self._spans() if s <= batch_id // SPAN]):
+            earlier = (F.col("span") == span) & (F.col("batch_id") < batch_id)
+            top = self._records().where(earlier).agg(F.max("id")).first()[0]
+            if top is not None:
+                return top + 1
+        return 1
 
     def append(self, records: DataFrame, batch_id: int) -> None:
-        """Append one batch of records; replaying the same batch changes nothing.
+        """Append one batch of records; repeating it changes nothing.
 
-        A batch's partition appears whole at commit (dynamic partition
-        overwrite moves it in place), so a batch id already present was fully
-        written and is skipped if it holds the same records (whoever acted).
-        Refuses the whole batch if the id was used for other records, or if a
-        table name, operation or record id is NULL.
+        What a stopped attempt has written is kept and completed.  Refuses the
+        whole batch if the id was used for other records (whoever acted), or if
+        a table name, operation or record id is NULL.
         """
-        if self.has_batch(batch_id):
-            if self._summary(self.batch(batch_id)) != self._summary(records):
-                raise ConstraintError(f"batch {batch_id} of the audit log holds other records")
+        kept = self.batch(batch_id)
+        if self._summary(kept) == self._summary(records):
             return
         bad = records.where(F.col("table_name").isNull() | F.col("operation").isNull()
                             | F.col("record_id").isNull()).limit(1).count()
         if bad:
             raise ConstraintError("audit records need a table name, an operation and a record id")
+        first = self.next_id(batch_id)
         numbered = add_dense_id(records.select(*RECORD_COLUMNS), "id",
-                                ["record_id", "table_name", "operation", "new_data", "actor"],
-                                start=self.next_id(batch_id))
+                                ["record_id", "table_name", "operation", "new_data", "actor"], start=first)
+        if not kept.isEmpty():
+            same = ["id", "table_name", "operation", "record_id"]
+            if not kept.join(numbered, same, "left_anti").isEmpty():
+                raise ConstraintError(f"batch {batch_id} of the audit log holds other records")
+            numbered = numbered.join(kept, same, "left_anti").select("id", *RECORD_COLUMNS)
         (numbered.withColumn("logged_at", F.current_timestamp())
-         .withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.path))
+         .withColumn("batch_id", F.lit(batch_id).cast("long")).withColumn("span", F.lit(batch_id // SPAN).cast("long"))
+         .write.mode("append").partitionBy("span").parquet(self.path))
+        self._last = (batch_id, first + records.count() - 1)
 
     @staticmethod
     def _summary(records: DataFrame) -> tuple:
@@ -99,9 +113,6 @@ class AuditLog:
         hashed = F.xxhash64("table_name", "operation", "record_id", "new_data").cast("decimal(38,0)")
         return tuple(records.agg(F.count(F.lit(1)), F.sum(hashed)).first())
 
-    def batch(self, batch_id: int) -> DataFrame:
-        return self.spark.read.parquet(self.path).where(F.col("batch_id") == batch_id).select(*LOG_COLUMNS)
-
 
 def insert_orders_with_audit(store: TableStore, batch: DataFrame, log: AuditLog, batch_id: int,
                              table: str = "shop_order", key: str = "order_id") -> DataFrame:

@@ -6,8 +6,9 @@ checkpoint folder and grows with the distinct keys, which the RocksDB state
 store provider keeps on disk.  For keyed tables, whose equal-key rows are
 copies, only the key is kept; tables without such a key keep whole rows.  Aggregates run in update mode: each
 micro-batch emits only the keys whose value changed, and ``foreachBatch``
-merges them into a result table by stage-and-swap, which is idempotent, so
-a micro-batch replayed after a failure changes nothing.  Progress and state
+merges them into a small result table by stage-and-swap, or appends them to
+one that grows.  Both are idempotent, so a micro-batch replayed after a failure
+changes nothing.  Progress and state
 live in the checkpoint, so a restart resumes where the stream stopped.
 """
 
@@ -26,12 +27,10 @@ from marketlens.sources.store import TableStore
 MONEY_SUM = "decimal(22,2)"
 
 
-def _merge_into(store: TableStore, name: str, keys: Sequence[str],
-                keep: Callable[[DataFrame], DataFrame] | None = None):
-    """A foreachBatch function upserting changed rows into ``store[name]`` by key."""
+def _merge_into(store: TableStore, name: str, keys: Sequence[str]):
+    """A foreachBatch function upserting changed rows into ``store[name]`` by key, for results that stay small."""
     def merge(updates: DataFrame, batch_id: int) -> None:
-        updates = updates.persist()
-        changed = keep(updates) if keep else updates
+        changed = updates = updates.persist()
         if store.exists(name):
             current = store.read(name)
             changed = changed.select(*current.columns)
@@ -95,15 +94,38 @@ def avg_delivery_days_by_state_stream(orders: DataFrame, customers: DataFrame, s
                 .foreachBatch(_merge_into(store, name, ["state"])), available_now)
 
 
+def latest(store: TableStore, name: str, keys: Sequence[str]) -> DataFrame:
+    """The last value of each key in a table that :func:`_append_changes` writes."""
+    rows = store.read(name)
+    values = [c for c in rows.columns if c not in (*keys, "batch_id")]
+    return (rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_last"))
+            .select(*keys, *[F.col(f"_last.{c}").alias(c) for c in values]))
+
+
+def _append_changes(store: TableStore, name: str, keep: Callable[[DataFrame], DataFrame]):
+    """A foreachBatch function appending changed rows to ``store[name]``, each marked with its batch.
+
+    Nothing is rewritten, so a batch costs what it changes.  One that is repeated
+    adds equal rows of the same batch, which :func:`latest` reads as one.
+    """
+    def append(updates: DataFrame, batch_id: int) -> None:
+        changed = keep(updates).withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
+        if not changed.isEmpty():
+            changed.write.mode("append").parquet(store.path(name))
+        changed.unpersist()
+    return append
+
+
 def review_conflicts_stream(reviews: DataFrame, store: TableStore, checkpoint: str,
                             available_now: bool = True, name: str = "review_conflicts"):
-    """Review ids found on two or more distinct review rows, as reviews arrive."""
+    """Review ids found on two or more distinct review rows, as reviews arrive.
+
+    :func:`latest` reads the result, which can grow with the reviews.
+    """
     counts = (reviews.dropDuplicates().where(F.col("review_id").isNotNull())
               .groupBy("review_id").agg(F.count(F.lit(1)).alias("row_count")))
     return _run(counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-                .foreachBatch(_merge_into(store, name, ["review_id"],
-                                          keep=lambda u: u.where(F.col("row_count") > 1))),
-                available_now)
+                .foreachBatch(_append_changes(store, name, lambda u: u.where(F.col("row_count") > 1))), available_now)
 
 
 def audit_stream(orders: DataFrame, log: AuditLog, checkpoint: str, available_now: bool = True,

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from marketlens import jobs
 from marketlens.operators.integrity import ConstraintError
+from marketlens.plans import audit
 from marketlens.plans.audit import AuditLog, audit_records, insert_orders_with_audit
 from tests.helpers import hand_tables
 
@@ -33,6 +34,27 @@ def test_log_ids_are_dense_across_batches_and_replays_add_nothing(spark, tmp_pat
     assert all(r.logged_at is not None for r in got)
 
 
+def test_many_small_batches_share_folders_and_a_stopped_one_is_completed(spark, monkeypatch):
+    monkeypatch.setattr(audit, "SPAN", 3)
+    orders = hand_tables(spark)["shop_order"]
+    path = f"{jobs.new_store(spark, 'log-small').root}/audit_log.parquet"
+    log = AuditLog(spark, path)
+    for i in range(1, 5):
+        log.append(audit_records(orders.where(f"order_id = 'o{i}'")), batch_id=i)
+    assert log._spans() == [0, 1]
+    # As after a stop while the files of batch 5 were moved in: one of its two records is there.
+    part = audit_records(orders.where("order_id = 'o1'")).select(
+        F.lit(5).cast("long").alias("id"), "*", F.current_timestamp().alias("logged_at"),
+        F.lit(5).cast("long").alias("batch_id"), F.lit(1).cast("long").alias("span"))
+    part.write.mode("append").partitionBy("span").parquet(path)
+    for _ in range(2):
+        AuditLog(spark, path).append(audit_records(orders.where("order_id IN ('o1', 'o5')")), batch_id=5)
+    got = sorted((r.id, r.record_id) for r in log.read().collect())
+    assert got == [(1, "o1"), (2, "o2"), (3, "o3"), (4, "o4"), (5, "o1"), (6, "o5")]
+    with pytest.raises(ConstraintError):
+        log.append(audit_records(orders.where("order_id = 'o2'")), batch_id=5)
+
+
 def test_batch_with_null_record_id_is_refused(spark):
     orders = hand_tables(spark)["shop_order"].withColumn("order_id", F.lit(None).cast("string"))
     log = AuditLog(spark, f"{jobs.new_store(spark, 'log-null').root}/audit_log.parquet")

@@ -104,3 +104,12 @@ def test_replayed_micro_batch_changes_nothing(spark):
     merge(update, 1)
     merge(update, 1)
     assert sorted(tuple(r) for r in store.read("totals").collect()) == [("s1", 10), ("s2", 7), ("s3", 1)]
+
+
+def test_review_conflicts_append_only_what_changed(spark):
+    store = jobs.new_store(spark, "conflicts")
+    append = streams._append_changes(store, "c", lambda u: u.where("row_count > 1"))
+    for batch, rows_ in enumerate([[("a", 2), ("b", 1)], [("b", 1)], [("a", 3), ("c", 2)], [("a", 3), ("c", 2)]]):
+        append(spark.createDataFrame(rows_, "review_id string, row_count long"), min(batch, 2))  # the last is repeated
+    assert store.read("c").where("batch_id = 0").count() == 1
+    assert sorted(map(tuple, streams.latest(store, "c", ["review_id"]).collect())) == [("a", 3), ("c", 2)]
