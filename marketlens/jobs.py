@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.period import DEFAULT_END, DEFAULT_START
 from marketlens.model import BI_TABLES, CLUSTER_COLUMNS, SCHEMAS, TABLES
-from marketlens.plans import (audit, catalog, cleaning, delivery_risk, estimates, insights, keys, locations, marts,
-                              repairs, reports, trends, views)
+from marketlens.plans import (audit, baskets, catalog, cleaning, comments, delivery_risk, estimates, insights, keys,
+                              locations, marts, repairs, reports, summaries, trends, views, waiting)
 from marketlens.plans.cleaning import cleaned_sql, with_cleaned
 from marketlens.session import new_run_dir
 from marketlens.sources import sinks
@@ -373,6 +373,31 @@ def late_delivery_risk(spark: SparkSession, location: str) -> DataFrame:
     return delivery_risk.late_delivery_risk(_tables(spark, location, "shop_order"))
 
 
+def delivery_time_curves(spark: SparkSession, location: str) -> DataFrame:
+    """Share of orders still waited for after each number of days, per customer state."""
+    return waiting.delivery_time_curves(_tables(spark, location, "shop_order", "shop_customer"))
+
+
+# -- what customers buy and say --------------------------------------------------------------
+
+def products_bought_together(spark: SparkSession, location: str) -> DataFrame:
+    """Sets of products that at least two orders, and one in 100,000, have in common."""
+    return baskets.products_bought_together(_tables(spark, location, "order_item"), new_store(spark, "baskets"))
+
+
+def search_review_comments(spark: SparkSession, location: str) -> DataFrame:
+    """Index all review comments and find the ten best for each standing search."""
+    store = new_store(spark, "comments")
+    comments.index_comments(_tables(spark, location, "order_review"), store)
+    return comments.search_comments(store)
+
+
+def people_and_spend_for_any_months(spark: SparkSession, location: str) -> DataFrame:
+    """Estimated buyers and median order total for every span of months, from monthly summaries."""
+    return summaries.people_and_spend_for_any_months(
+        _tables(spark, location, "shop_order", "shop_customer", "order_payment"), new_store(spark, "summaries"))
+
+
 # -- marts ------------------------------------------------------------------------------
 
 def build_sales_mart(spark: SparkSession, location: str) -> DataFrame:
