@@ -9,7 +9,8 @@ became the same value in the document.
 Capitals mark a name, so a copy in other capitals gives another template.
 Windows of the plain lower-cased tokens are therefore compared as well; either
 kind is enough to find a question.  A question of fewer than five tokens is
-one such window by itself and found wherever its tokens stand together.
+one such window by itself.  Its words are common ones, so they must fill a whole
+sentence or line, and a single word the whole text.
 """
 
 from __future__ import annotations
@@ -40,6 +41,7 @@ REMEMBERED = 600_000
 #: Bits of the filter that drops most windows before the join.
 FILTER_BITS = 22
 _TOKEN = re.compile(r"\d+(?:[.,]\d+)*|[^\W\d_]+(?:['’][^\W\d_]+)?")
+_SENTENCE = re.compile(r"""(?<=[.!?:])["')\]}»”’]*\s+|\n+""")
 _RECORD = np.dtype([("inside", "<u8"), ("first", "<u8"), ("plain", "<u8"), ("slot_inside", "?"), ("slot_first", "?"), ("ends", "?")])
 _PACK = struct.Struct("<QQQ???").pack
 #: Keeps the hashes of plain windows apart from those of templates.
@@ -105,6 +107,12 @@ def plain_windows(tokens: np.ndarray, size: int) -> np.ndarray:
     return _combined(tokens["plain"], size) ^ _PLAIN
 
 
+def short_texts(text: str, size: int) -> np.ndarray:
+    """The hashes of the sentences and lines of exactly ``size`` tokens; for one token, that of the text if it has no other."""
+    parts = [text] if size == 1 else _SENTENCE.split(text)
+    return np.array([plain_windows(r, size)[0] for r in map(_records, parts) if len(r) == size], np.uint64)
+
+
 def _window_rows(rows: DataFrame, key: str, wanted: DataFrame | None = None) -> DataFrame:
     """``(key, plain, place, hash, n, slots)`` for the windows of ``rows(key, text)``: all, or those whose hash may be in ``wanted``.
 
@@ -136,6 +144,8 @@ def _window_rows(rows: DataFrame, key: str, wanted: DataFrame | None = None) ->
                     for size in sizes:
                         plain = plain_windows(records, size)
                         met = np.unique(plain[bits[(plain >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]])
+                        if size < WINDOW and len(met):
+                            met = np.intersect1d(met, short_texts(text, size))
                         out.extend((row, size, None, value, len(plain), None) for value in met.view(np.int64).tolist())
                 if not len(chosen):
                     continue

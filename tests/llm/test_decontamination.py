@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from marketlens.llm.decontamination import contaminated
@@ -47,6 +49,37 @@ def test_questions_of_few_words_or_mostly_numbers_are_found_whole(spark):
     assert {key: r.share for key, r in rows.items()} == {(0, 1): 1, (1, 2): 1, (2, 3): 1}
 
 
+def test_one_word_is_found_only_as_a_whole_text(spark):
+    items = spark.createDataFrame([(1, "Yes"), (2, "the end")], "item_id long, text string")
+    rows = found(spark, items, ["Yes", " yes! ", "Yes. I agree.", "Yes\nNo", "She said yes", "So it goes. The end.", "in the end it was", "a\nTHE END\nb"])
+    assert set(rows) == {(0, 1), (1, 1), (5, 2), (7, 2)}
+
+
+def test_random_texts_match_a_plain_comparison(spark):
+    rng = random.Random(8)
+    words = ["red", "sea", "old", "map", "sun"]
+    items = [" ".join(rng.choices(words, k=rng.choice([1, 2, 3, 4, 5, 6, 9, 12]))) for _ in range(40)]
+    texts = ["\n".join(". ".join(" ".join(rng.choices(words, k=rng.randint(1, 7))) for _ in range(rng.randint(1, 3)))
+                       for _ in range(rng.choice([1, 1, 2, 9]))) for _ in range(80)]
+    texts += [f"{rng.choice(texts)} {item} {rng.choice(texts)}" for item in items[::2]]
+    expected = set()
+    for d, text in enumerate(texts):
+        plain = text.replace(".", "").split()
+        for i, item in enumerate(items):
+            asked = item.split()
+            if len(asked) == 1:
+                hit = plain == asked
+            elif len(asked) < 5:
+                hit = any(part.replace(".", "").split() == asked for line in text.split("\n") for part in line.split(". "))
+            else:
+                places = range(len(asked) - 4)
+                windows = {tuple(plain[k:k + 5]) for k in range(len(plain) - 4)}
+                hit = sum(tuple(asked[k:k + 5]) in windows for k in places) >= 0.8 * len(places)
+            expected |= {(d, i)} if hit else set()
+    assert len(expected) > 20
+    assert set(found(spark, spark.createDataFrame(list(enumerate(items)), "item_id long, text string"), texts)) == expected
+
+
 def test_odd_texts_and_empty_tables(odd_docs, no_docs, benchmark):
     assert contaminated(odd_docs, benchmark).count() == 0
     assert contaminated(no_docs, benchmark).count() == 0
