@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.period import DEFAULT_END, DEFAULT_START
 from marketlens.model import BI_TABLES, CLUSTER_COLUMNS, SCHEMAS, TABLES
-from marketlens.plans import (audit, baskets, catalog, cleaning, comments, delivery_risk, estimates, insights, keys,
-                              locations, marts, repairs, reports, summaries, trends, views, waiting)
+from marketlens.plans import (audit, baskets, catalog, cleaning, comments, delivery_risk, demand, estimates, insights,
+                              keys, locations, marts, repairs, reports, summaries, trends, views, waiting)
 from marketlens.plans.cleaning import cleaned_sql, with_cleaned
 from marketlens.session import new_run_dir
 from marketlens.sources import sinks
@@ -385,6 +385,13 @@ def products_bought_together(spark: SparkSession, location: str) -> DataFrame:
     return baskets.products_bought_together(_tables(spark, location, "order_item"), new_store(spark, "baskets"))
 
 
+def forecast_category_demand(spark: SparkSession, location: str) -> DataFrame:
+    """Items sold per category in the coming months, and how well the same method did in the last three."""
+    store = new_store(spark, "demand")
+    t = _tables(spark, location, "order_item", "shop_order", "product")
+    return demand.category_demand(store.write("monthly_demand", demand.monthly_demand(t)))
+
+
 def search_review_comments(spark: SparkSession, location: str) -> DataFrame:
     """Index all review comments and find the ten best for each standing search."""
     store = new_store(spark, "comments")
