@@ -28,7 +28,8 @@ def test_rows_with_a_shared_or_no_doc_id_are_judged_by_their_own_text(spark, dat
     bread = "Knead the dough well, let it rest under a cloth for an hour and bake it until the crust is brown."
     boats = "Small boats left the bay before dawn, and by noon their crews had sold the whole catch on the pier."
     docs = spark.createDataFrame([(1, bread), (1, boats), (None, bread), (2, boats), (None, leak), (3, leak), (3, "Clean.")],
-                                 "doc_id long, text string")
+                                 "doc_id long, text string").selectExpr("*", "'own' AS row_key")
+    assert {r.row_key for r in corpus_pipeline.drop_near_duplicates(spark, docs, location).collect()} == {"own"}
 
     def rows(stage):
         return sorted(((r.doc_id or 0, r.text) for r in stage(spark, docs, location).collect()))
