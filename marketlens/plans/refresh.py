@@ -54,7 +54,8 @@ def report_parts(signed: DataFrame, t: Tables) -> DataFrame:
 def _value(total: str, entries: str) -> Column:
     # Narrow types leave the quotient enough decimals to be rounded once.
     mean = F.col(total).cast("decimal(24,2)") / F.col(entries).cast("decimal(12,0)")
-    return F.when(F.col(entries) > 0, F.when(F.col("report") == "delivery_days_by_state", mean).otherwise(F.col(total))).cast(VALUE)
+    value = F.when(F.col("report") == "delivery_days_by_state", mean.cast(VALUE)).otherwise(F.col(total).cast(VALUE))
+    return F.when(F.col(entries) > 0, value)
 
 
 def store_reports(store: TableStore, orders: DataFrame, t: Tables) -> None:

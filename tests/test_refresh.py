@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from marketlens import jobs
-from marketlens.plans import refresh
+from marketlens.plans import refresh, reports
 from tests.helpers import frame, hand_tables, rows, ts, unordered
 
 
@@ -36,3 +36,12 @@ def test_refresh_by_hand(spark, monkeypatch):
     empty = frame(spark, "shop_order", [])
     assert {r.new_value for r in refresh.refresh_reports(store, new, empty, t, 3).collect()} == {None}
     assert refresh.stored_reports(store).isEmpty()
+
+
+def test_stored_means_equal_the_report(spark, sf001):
+    t = jobs.load_tables(spark, sf001, ["shop_order", "shop_customer", "order_item", "order_payment"])
+    store = jobs.new_store(spark, "stored-reports")
+    refresh.store_reports(store, t["shop_order"], t)
+    stored = refresh.stored_reports(store)
+    days = stored.where("report = 'delivery_days_by_state'").drop("report")
+    assert unordered(rows(days)) == unordered(rows(reports.avg_delivery_days_by_state(t)))
