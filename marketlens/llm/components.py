@@ -30,7 +30,10 @@ def _large_star(edges: DataFrame, count: int) -> DataFrame:
     part = F.when(F.col("parts").isNotNull(), F.pmod(F.xxhash64("v"), "parts")).otherwise(0).cast("int").alias("part")
     least = nodes.join(crowded, "u", "left").select(
         "u", "m", F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)).alias("part"))
-    return near.where("v > u").join(crowded, "u", "left").select("u", "v", part).join(least, ["u", "part"]).select(
+    # One key of both columns: with two, rows could still be dealt by the node alone, as they already are on one side.
+    spot = F.struct("u", "part").alias("spot")
+    return near.where("v > u").join(crowded, "u", "left").select("u", "v", part).select("v", spot).join(
+        least.select("m", spot), "spot").select(
         F.col("v").alias("u"), F.col("m").alias("v"))
 
 
