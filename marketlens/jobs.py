@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.period import DEFAULT_END, DEFAULT_START
 from marketlens.model import BI_TABLES, CLUSTER_COLUMNS, SCHEMAS, TABLES
-from marketlens.plans import (audit, baskets, catalog, cleaning, comments, delivery_risk, demand, estimates, insights,
+from marketlens.plans import (affinity, audit, baskets, catalog, cleaning, comments, delivery_risk, demand, estimates, insights,
                               keys, locations, marts, repairs, reports, summaries, trends, views, waiting)
 from marketlens.plans.cleaning import cleaned_sql, with_cleaned
 from marketlens.session import new_run_dir
@@ -385,6 +385,18 @@ def products_bought_together(spark: SparkSession, location: str) -> DataFrame:
     return baskets.products_bought_together(_tables(spark, location, "order_item"), new_store(spark, "baskets"))
 
 
+def rank_sellers_by_shared_buyers(spark: SparkSession, location: str) -> DataFrame:
+    """How central each seller is among the sellers it shares buyers with."""
+    t = _tables(spark, location, "order_item", "shop_order", "shop_customer")
+    return affinity.rank_sellers_by_shared_buyers(t, new_store(spark, "seller-ranks"))
+
+
+def suggest_products(spark: SparkSession, location: str, before="2018-10-01") -> DataFrame:
+    """Ten products for every buyer to buy next, learned from the orders before a date."""
+    t = _tables(spark, location, "order_item", "shop_order", "shop_customer")
+    return affinity.suggest_products(t, new_store(spark, "suggestions"), before)
+
+
 def forecast_category_demand(spark: SparkSession, location: str) -> DataFrame:
     """Items sold per category in the coming months, and how well the same method did in the last three."""
     store = new_store(spark, "demand")
