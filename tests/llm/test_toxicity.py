@@ -53,3 +53,36 @@ def test_odd_texts_have_scores(spark, odd_docs):
     model = toxicity.fit(odd_docs, labels)
     scores = {r.doc_id: r.s for r in odd_docs.select("doc_id", toxicity.toxicity(spark, model).alias("s")).collect()}
     assert all(0 <= s <= 1 for s in scores.values()) and scores[0] == scores[1] == scores[2]
+
+
+def test_sums_over_all_texts_equal_plain_loops(spark, odd_docs, texts):
+    docs = texts.select("text").union(odd_docs.select("text"))
+    plain = [toxicity.features_of(toxicity.words_of(r.text)) for r in docs.collect()]
+    features = sorted(set().union(*plain))[::7]
+    assert toxicity.texts_with_features(docs, features).tolist() == [sum(f in p for p in plain) for f in features] + [len(plain)]
+
+    rng = np.random.default_rng(3)
+    value = rng.normal(size=len(features) + 1)
+    numbers = [[i for i, f in enumerate(features) if f in p] for p in plain]
+    expected = np.zeros(len(features) + 2)
+    for found in numbers:
+        logit = value[-1] + sum(value[i] for i in found)
+        chance = 1 / (1 + np.exp(-logit))
+        expected[[*found, -2]] += chance
+        expected[-1] += np.log1p(np.exp(logit))
+    encoded = spark.createDataFrame([(n,) for n in numbers], "numbers array<int>").repartition(3)
+    assert np.allclose(toxicity.clean_means(encoded, value), expected / len(plain))
+
+
+def test_sums_over_all_texts_correct_an_unlike_sample():
+    # The sample says that the feature is as frequent among unlabelled texts as among toxic ones.
+    toxic = [np.array([0])] * 50
+    misleading, everyone = [np.array([0])] * 100, [np.array([0])] * 25 + [np.array([], dtype=int)] * 75
+    whole = toxicity.train_nnpu(toxic + everyone, np.repeat([True, False], [50, 100]), 0.2, 1)
+    value = None
+    for _ in range(8):
+        means = None if value is None else toxicity.Texts(everyone).clean_sums(value) / 100
+        weights, bias = toxicity.train_nnpu(toxic + misleading[:60] + everyone[60:], np.repeat([True, False], [50, 100]), 0.2, 1,
+                                            start=value, everyone=means)
+        value = np.append(weights, bias)
+    assert np.allclose(value.sum(), whole[0].sum() + whole[1], atol=0.1)
