@@ -28,6 +28,8 @@ from marketlens.llm.common import hashed_sample, in_fold, stored, table
 TOXIC_EXAMPLES, FEATURES = 10_000, 2_000
 #: Unlabelled texts that stand for all between two sums over all, and how often these are taken.
 STAND_INS, CORRECTIONS = 20_000, 2
+#: Training steps in all; many more fit the examples too closely.
+STEPS = 800
 #: A feature must occur in at least so many toxic examples.
 MIN_EXAMPLES = 3
 #: Lengths of word beginnings, in bytes of UTF-8.
@@ -98,7 +100,7 @@ class Texts:
         return np.concatenate([slopes, [chance.sum(), np.logaddexp(0, logit).sum()]])
 
 
-def train_nnpu(docs: list[np.ndarray], toxic: np.ndarray, prior: float, words: int, steps: int = 800,
+def train_nnpu(docs: list[np.ndarray], toxic: np.ndarray, prior: float, words: int, steps: int = STEPS,
                rate: float = 0.1, decay: float = 1e-4, start: np.ndarray | None = None,
                everyone: np.ndarray | None = None) -> tuple[np.ndarray, float]:
     """Weights and bias that minimise the non-negative risk.
@@ -208,10 +210,11 @@ def fit(docs: DataFrame, labels: DataFrame) -> Classifier:
     sides = [[np.array(r["numbers"], dtype=np.int64) for r in side.select("numbers").collect()] for side in (
         examples.select(numbers_of_words("words").alias("numbers")), hashed_sample(encoded, "doc_id", STAND_INS, 2))]
     sample, is_toxic = sides[0] + sides[1], np.repeat([True, False], [len(s) for s in sides])
-    weights, bias = train_nnpu(sample, is_toxic, prior, len(features))
+    steps = STEPS // (CORRECTIONS + 1)
+    weights, bias = train_nnpu(sample, is_toxic, prior, len(features), steps)
     for _ in range(CORRECTIONS):
         value = np.append(weights, bias)
-        weights, bias = train_nnpu(sample, is_toxic, prior, len(features), start=value, everyone=clean_means(encoded, value))
+        weights, bias = train_nnpu(sample, is_toxic, prior, len(features), steps, start=value, everyone=clean_means(encoded, value))
     return Classifier(dict(zip(features, weights.tolist())), bias)
 
 
