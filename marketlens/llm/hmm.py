@@ -234,15 +234,22 @@ def log_likelihoods(texts: list[np.ndarray], model: Model) -> np.ndarray:
     return out
 
 
+#: What :func:`text_scores` adds to its rows.
+SCORES = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def text_scores(docs: DataFrame, counts: DataFrame, words: Vocabulary, model: Model) -> DataFrame:
     """``docs`` with ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score`` in place of ``text``.
 
     ``counts(word, n)`` are the training counts that ``words`` was made from.
     ``base_score`` is the log10 probability under smoothed word frequencies,
     ``score`` that under the model.  NULL and empty texts consist of their end.
+    Columns of ``docs`` that are called like one of these are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast((words, model))
-    keys = [c for c in docs.columns if c != "text"]
+    names = {f"column_{i}": c for i, c in enumerate(docs.columns) if c not in ("text", *SCORES)}
+    keys = list(names)
+    docs = docs.select("text", *[F.col(f"`{c}`").alias(k) for k, c in names.items()])
     kinds = {f.name: f.dataType.simpleString() for f in docs.schema.fields}
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -268,15 +275,16 @@ def text_scores(docs: DataFrame, counts: DataFrame, words: Vocabulary, model: Mo
                 out = pd.DataFrame(rows, columns=["n_tokens", "n_known", "base", "chance", "others", "key"])
                 yield pd.concat([part[keys].reset_index(drop=True), out], axis=1)
 
-    scored = stored(docs.mapInPandas(score, ", ".join(f"`{k}` {kinds[k]}" for k in keys) + (
-        ", n_tokens long, n_known long, base double, chance double, "
+    scored = stored(docs.mapInPandas(score, "".join(f"{k} {kinds[k]}, " for k in keys) + (
+        "n_tokens long, n_known long, base double, chance double, "
         "others array<struct<word:binary,times:long>>, key long")), "text-scores")
     # Words outside the shared counts: look them up in the whole table, then add them up by text.
     found = scored.select("key", F.inline("others")).join(counts, "word").groupBy("key").agg(
         F.sum("times").alias("more"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("logs"))
     zero = lambda name: F.coalesce(F.col(name), F.lit(0))
     return scored.join(found, "key", "left").select(
-        *keys, "n_tokens", (F.col("n_known") + zero("more")).alias("n_known"), F.lit(words.tokens).cast("long").alias("train_tokens"),
+        *[F.col(k).alias(c) for k, c in names.items()], "n_tokens", (F.col("n_known") + zero("more")).alias("n_known"),
+        F.lit(words.tokens).cast("long").alias("train_tokens"),
         (F.col("base") + zero("logs") - F.col("n_tokens") * float(np.log10(words.tokens + words.distinct + 1))).alias("base_score"),
         (F.col("chance") + zero("logs")).alias("score"))
 

@@ -86,3 +86,15 @@ def test_no_texts_to_learn_from(odd_docs, no_docs):
     rows = scores(no_docs, odd_docs)
     assert {(r.n_known, r.train_tokens) for r in rows} == {(0, 0)} and all(math.isfinite(r.score) for r in rows)
     assert scores(odd_docs, no_docs) == []
+
+
+def test_columns_of_clashing_names(spark, odd_docs):
+    training = odd_docs.select("text")
+    counts = hmm.count_words(training)
+    words = hmm.vocabulary(counts, training.count())
+    model = hmm.first_model(words)
+    names = ["key", "others", "base", "chance", "more", "logs", "column_0", "a.b"]
+    docs = spark.createDataFrame([("the cat", *names, -1.0)], ["text", *names, "score"])
+    (row,) = hmm.text_scores(docs, counts, words, model).collect()
+    (plain,) = hmm.text_scores(docs.select("text"), counts, words, model).collect()
+    assert list(row.asDict()) == [*names, *hmm.SCORES] and tuple(row) == (*names, *plain)
