@@ -85,19 +85,32 @@ def suggest_products(t: Tables, store: TableStore, before: dt.date | str, n: int
     places = store.write("products", add_dense_id(buyers, "place", [F.desc("buyers"), "product_id"]).withColumn(
         "chance", F.col("buyers") / people))
 
-    known = places.select("product_id", "buyers")
-    by_chance = Window.partitionBy("product_id").orderBy(F.desc("chance"), "other")
-    companions = store.write("companions", pairs_in_common(bought, person, "product_id").join(known, "product_id").join(
-        places.select(F.col("product_id").alias("other"), F.col("chance").alias("usual")), "other").select(
-        "product_id", "other", ((F.col("groups") + EVERYONE * F.col("usual")) / (F.col("buyers") + EVERYONE)).alias("chance")).withColumn(
-        "nth", F.row_number().over(by_chance)).where(F.col("nth") <= COMPANIONS).drop("nth"))
-    alike = bought.join(broadcast_if_small(companions), "product_id").select(person, F.col("other").alias("product_id"), "chance")
-    # Among the first n + k products there are n that a buyer of k products hasn't bought.
-    usual = bought.groupBy(person).agg(F.count(F.lit(1)).alias("k")).select(
-        person, F.explode(F.sequence(F.lit(1).cast("long"), F.col("k") + n)).alias("place")).join(
-        broadcast_if_small(places.select("place", "product_id", "chance")), "place").select(person, "product_id", "chance")
-
-    best = Window.partitionBy(person).orderBy(F.desc("chance"), "product_id")
-    return (alike.union(usual).groupBy(person, "product_id").agg(F.max("chance").alias("chance"))
-            .join(bought, [person, "product_id"], "left_anti")
-            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n).select(person, "rank", "product_id"))
+    known = places.select("product_id", "buyers", F.col("place").alias("own"))
+    by_chance = Window.partitionBy("own").orderBy(F.desc("chance"), "other")
+    chance = (F.col("groups") + EVERYONE * F.col("usual")) / (F.col("buyers") + EVERYONE)
+    companions = pairs_in_common(bought, person, "product_id").join(known, "product_id").join(
+        places.select(F.col("product_id").alias("other"), F.col("chance").alias("usual"), "place"), "other").select(
+        "own", "other", "place", "usual", chance.alias("chance")).withColumn(
+        "nth", F.row_number().over(by_chance)).where(F.col("nth") <= COMPANIONS)
+    # Best first: the least of (-chance, place).
+    offer = F.struct((-F.greatest("chance", "usual")).alias("unlikely"), "place")
+    companions = store.write("companions", companions.groupBy("own").agg(F.sort_array(F.collect_list(offer)).alias("companions")))
+
+    # What a person bought comes together once; all that follows stays with the person.
+    baskets = bought.join(broadcast_if_small(places.select("product_id", "place")), "product_id").groupBy(person).agg(
+        F.collect_list("place").alias("mine")).withColumn("enough", F.size("mine") + n)
+    # Among the first n + k products of any list there are n that a buyer of k products hasn't bought.
+    most = bought.groupBy(person).agg(F.count(F.lit(1)).alias("k")).agg(F.coalesce(F.max("k"), F.lit(0))).first()[0]
+    usual = places.where(F.col("place") <= most + n).agg(
+        F.sort_array(F.collect_list(F.struct((-F.col("chance")).alias("unlikely"), "place"))).alias("usual"))
+    none = F.array().cast(companions.schema["companions"].dataType)
+    offers = baskets.select(person, "mine", "enough", F.posexplode("mine").alias("at", "own")).join(
+        broadcast_if_small(companions, 200_000), "own", "left").join(F.broadcast(usual)).select(
+        person, "mine", F.explode(F.concat(
+            F.slice(F.coalesce("companions", none), F.lit(1), F.col("enough")),
+            F.when(F.col("at") == 0, F.slice("usual", F.lit(1), F.col("enough"))).otherwise(none))).alias("offer"))
+
+    best = Window.partitionBy(person).orderBy("unlikely", "place")
+    ranked = offers.where(~F.array_contains("mine", F.col("offer.place"))).groupBy(person, F.col("offer.place").alias("place")).agg(
+        F.min("offer.unlikely").alias("unlikely")).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
+    return ranked.join(broadcast_if_small(places.select("place", "product_id")), "place").select(person, "rank", "product_id")

@@ -83,3 +83,5 @@ def test_suggestions_end_with_the_products(spark):
     assert got == []
     got = affinity.suggest_products(t, jobs.new_store(spark, "suggestions"), "2020-03-01").collect()
     assert [tuple(r) for r in got] == [("u2", 1, "p2")]
+    plan = affinity.suggest_products(t, jobs.new_store(spark, "suggestions"), "2020-03-01")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1  # by person, before any product is suggested
