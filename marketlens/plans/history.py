@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.period import as_date
@@ -28,6 +28,33 @@ def _loads(store: TableStore) -> list[tuple[dt.date, str]]:
     return [tuple(r) for r in store.read(LOADED).orderBy(AT).collect()]
 
 
+def states_in(rows: DataFrame, calendar: Sequence[dt.date]) -> DataFrame:
+    """The states in ``rows(state, place, since)`` with their dates; places count the days of ``calendar`` from 1.
+
+    A set bit tells that an extract shows a state.  So the rows of a state melt into
+    one before they are shuffled, and its runs of successive extracts can be read
+    from that row alone.
+    """
+    place, size = F.col("place"), len(calendar)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(63))
+    words = [F.bit_or(F.when(F.shiftright(place, 6) == w, bit)).alias(f"seen_{w}") for w in range(size // 64 + 1)]
+    seen = F.array(*[F.coalesce(F.col(f"seen_{w}"), F.lit(0).cast("long")) for w in range(len(words))])
+
+    def shown(at: Column) -> Column:
+        return F.coalesce(F.getbit(F.get("seen", F.shiftright(at, 6)), at.bitwiseAND(63)), F.lit(0)) == 1
+
+    def day(at: Column) -> Column:
+        return F.get(F.array(*[F.lit(d) for d in calendar]), at - 1)
+
+    places = F.sequence(F.lit(1), F.lit(size))
+    runs = F.arrays_zip(F.filter(places, lambda p: shown(p) & ~shown(p - 1)).alias("first"),
+                        F.filter(places, lambda p: shown(p) & ~shown(p + 1)).alias("last"))
+    return rows.groupBy("state").agg(*words, F.min("since").alias("since")).select("state", "since", seen.alias("seen")).select(
+        "state", "since", F.explode(runs).alias("run")).select(
+        "state.*", F.when(F.col("run.first") == 1, F.col("since")).otherwise(day(F.col("run.first"))).alias("valid_from"),
+        day(F.col("run.last") + 1).alias("valid_to"))
+
+
 def add_extracts(store: TableStore, extracts: DataFrame, dates: Sequence[dt.date | str], key: str = "order_id") -> None:
     """Add one or more full extracts, told apart by their ``extract_date``, to the history in ``store``.
 
@@ -49,23 +76,11 @@ def add_extracts(store: TableStore, extracts: DataFrame, dates: Sequence[dt.date
     days = F.array(*[F.lit(d) for d in calendar])
     columns = [c for c in extracts.columns if c != AT]
     state = F.struct(*columns).alias("state")
-    rows = extracts.where(F.col(AT).isin(new)).distinct().select(
-        F.col(key).alias("key"), state, F.array_position(days, F.col(AT)).cast("int").alias("place"), F.lit(None).cast("date").alias("since"))
+    rows = extracts.where(F.col(AT).isin(new)).select(
+        state, F.array_position(days, F.col(AT)).cast("int").alias("place"), F.lit(None).cast("date").alias("since"))
     if loads:
-        rows = rows.unionByName(store.read(CURRENT).select(
-            F.col(key).alias("key"), state, F.lit(1).alias("place"), F.col("valid_from").alias("since")))
-
-    # A run of successive extracts with equal rows is one state.
-    order = Window.partitionBy("key").orderBy("place")
-    goes_on = (F.lag("place").over(order) == F.col("place") - 1) & F.lag("state").over(order).eqNullSafe(F.col("state"))
-    runs = rows.withColumn("starts", F.when(goes_on, 0).otherwise(1)).withColumn("run", F.sum("starts").over(order))
-
-    def day(place: Column) -> Column:
-        return F.get(days, place - 1)
-
-    states = runs.groupBy("key", "run").agg(
-        F.any_value("state").alias("state"), F.coalesce(F.min("since"), day(F.min("place"))).alias("valid_from"),
-        day(F.max("place") + 1).alias("valid_to")).select("state.*", "valid_from", "valid_to")
+        rows = rows.unionByName(store.read(CURRENT).select(state, F.lit(1).alias("place"), F.col("valid_from").alias("since")))
+    states = states_in(rows, calendar)
     folder = store.scratch("past_order_states")
     all_states = store.scratch("order_states")
     states.write.parquet(all_states)

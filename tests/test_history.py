@@ -51,3 +51,14 @@ def test_an_empty_extract_ends_every_state_and_a_stopped_load_changes_nothing(sp
     assert history.history(store).where("valid_to IS NULL").count() == 3
     history.add_extracts(store, extracts(spark, DAYS[:1]).where("false"), DAYS[1:2])
     assert history.as_known_on(store, DAYS[1]).isEmpty() and history.as_known_on(store, DAYS[0]).count() == 3
+
+
+def test_many_extracts_meet_in_one_row_per_state(spark):
+    calendar = [dt.date(2020, 1, 1) + dt.timedelta(days=i) for i in range(130)]
+    shown = [*range(2, 64), *range(65, 130)]
+    rows_ = spark.createDataFrame([(("a",), p, None) for p in shown] + [(("b",), 1, dt.date(2019, 5, 1)), (("b",), 130, None)],
+                                  "state struct<order_id: string>, place int, since date")
+    got = history.states_in(rows_, calendar)
+    assert got._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert unordered(rows(got)) == unordered([
+        ("a", calendar[1], calendar[63]), ("a", calendar[64], calendar[129]), ("b", dt.date(2019, 5, 1), calendar[1]), ("b", calendar[129], None)])
