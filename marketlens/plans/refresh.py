@@ -34,21 +34,28 @@ def order_parts(old: DataFrame, new: DataFrame) -> DataFrame:
     return changed.select(F.inline(both)).where("row IS NOT NULL").select("row.*", "sign")
 
 
-def report_parts(signed: DataFrame, t: Tables) -> DataFrame:
-    """``(report, line_key, total, entries)``: what signed orders add to each report line."""
+def report_parts(store: TableStore, signed: DataFrame, t: Tables) -> DataFrame:
+    """``(report, line_key, total, entries)``: what signed orders add to each report line.
+
+    The orders are written with their buyers first, since every report reads them.
+    """
     def lines(name: str, rows: DataFrame, key: str, value: str | Column) -> DataFrame:
         value = F.col(value) if isinstance(value, str) else value
         return rows.groupBy(F.col(key).alias("line_key")).agg(
             F.sum(value * F.col("sign")).cast("decimal(38,2)").alias("total"), F.sum("sign").alias("entries")).select(
             F.lit(name).alias("report"), "line_key", "total", "entries")
 
-    buyers = signed.join(customers(t, "customer_unique_id", "customer_state"), "customer_id")
     carrier, delivered = "order_delivered_carrier_date", "order_delivered_customer_date"
-    arrived = buyers.where(F.col(carrier).isNotNull() & F.col(delivered).isNotNull())
+    accounts = customers(t, "customer_unique_id", "customer_state").withColumn("known", F.lit(True))
+    path = store.scratch("signed_orders")
+    signed.join(accounts, "customer_id", "left").select(
+        "order_id", "sign", "known", "customer_unique_id", "customer_state", whole_days(delivered, carrier).alias("days")).write.parquet(path)
+    signed = store.spark.read.parquet(path)
+    buyers = signed.where("known")
     return reduce(DataFrame.unionByName, [
         lines("sales_by_seller", signed.join(items(t, "seller_id", "price"), "order_id"), "seller_id", "price"),
         lines("spending_by_person", buyers.join(payments_per_order(t), "order_id"), "customer_unique_id", "total_paid"),
-        lines("delivery_days_by_state", arrived, "customer_state", whole_days(delivered, carrier))])
+        lines("delivery_days_by_state", buyers.where("days IS NOT NULL"), "customer_state", "days")])
 
 
 def _value(total: str, entries: str) -> Column:
@@ -60,7 +67,7 @@ def _value(total: str, entries: str) -> Column:
 
 def store_reports(store: TableStore, orders: DataFrame, t: Tables) -> None:
     """Work out and store the reports over all orders of a table."""
-    store.write(TOTALS, report_parts(orders.select(*ORDER_COLUMNS).distinct().withColumn("sign", F.lit(1)), t))
+    store.write(TOTALS, report_parts(store, orders.select(*ORDER_COLUMNS).distinct().withColumn("sign", F.lit(1)), t))
 
 
 def stored_reports(store: TableStore) -> DataFrame:
@@ -79,7 +86,7 @@ def refresh_reports(store: TableStore, old: DataFrame, new: DataFrame, t: Tables
         done = store.read(CHANGES)
         if not done.where(F.col("batch_id") == batch_id).isEmpty():
             return done.where("report IS NOT NULL").drop("batch_id")
-    parts = report_parts(order_parts(old, new), t).select(
+    parts = report_parts(store, order_parts(old, new), t).select(
         F.col("report").alias("_report"), F.col("line_key").alias("_key"), F.col("total").alias("more"), F.col("entries").alias("more_entries"))
     same = (F.col("report") == F.col("_report")) & F.col("line_key").eqNullSafe(F.col("_key"))
     zero = F.lit(0)

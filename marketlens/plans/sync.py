@@ -42,12 +42,16 @@ def sync_orders(store: TableStore, extract: DataFrame, log: AuditLog, batch_id:
     item lines and reviews deleted along.
     """
     live = store.tables(["shop_order", *CHILDREN])
-    extract = extract.select(*live["shop_order"].columns).distinct()
+    # Staged and written once: several steps read them.
+    store.stage("shop_order", extract.select(*live["shop_order"].columns).distinct())
+    extract = store.read_staged("shop_order")
     if not primary_key_violations(extract, ["order_id"]).isEmpty():
         raise ConstraintError("the extract holds an order id on two different rows, or none")
-    changes = order_changes(live["shop_order"], extract)
+    path = store.scratch("order_differences")
+    order_changes(live["shop_order"], extract).write.parquet(path)
+    changes = store.spark.read.parquet(path)
     deleted = changes.where("operation = 'DELETE'").select(F.col("record_id").alias("order_id"))
-    staged = {"shop_order": extract}
+    staged = {}
     for name, count in CHILDREN.items():
         staged[name], gone = split_rows(live[name], deleted, ["order_id"])
         lost = gone.groupBy(F.col("order_id").alias("record_id")).agg(F.count(F.lit(1)).alias(count))
@@ -61,5 +65,5 @@ def sync_orders(store: TableStore, extract: DataFrame, log: AuditLog, batch_id:
         store.stage(name, df)
     log.append(changes.select(F.lit("orders").alias("table_name"), "operation", "record_id", "new_data",
                               F.expr("current_user()").alias("actor")), batch_id)
-    store.swap_all(staged)
+    store.swap_all(["shop_order", *staged])
     return changes

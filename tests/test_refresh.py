@@ -45,3 +45,10 @@ def test_stored_means_equal_the_report(spark, sf001):
     stored = refresh.stored_reports(store)
     days = stored.where("report = 'delivery_days_by_state'").drop("report")
     assert unordered(rows(days)) == unordered(rows(reports.avg_delivery_days_by_state(t)))
+
+
+def test_orders_meet_their_buyers_once(spark):
+    t = hand_tables(spark)
+    parts = refresh.report_parts(jobs.new_store(spark, "parts"), t["shop_order"].withColumn("sign", F.lit(1)), t)
+    assert "customer_id#" not in parts._jdf.queryExecution().executedPlan().toString()
+    assert {r.report for r in parts.collect()} == {"sales_by_seller", "spending_by_person", "delivery_days_by_state"}
